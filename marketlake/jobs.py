@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.plans import business, customers, experience, operations, sellers, silver
+from marketlake.operators import checks, geo
+from marketlake.plans import (
+    analytics,
+    business,
+    customers,
+    estimates,
+    experience,
+    operations,
+    quality,
+    sellers,
+    silver,
+)
 from marketlake.plans.layers import Layers
 from marketlake.sources import bronze as bronze_layer
 
@@ -287,3 +298,258 @@ def check_on_time_rate_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sellers whose on-time rate lies outside 0 to 100."""
     return sellers.check_on_time_rate_range(Layers(spark, source_dir).gold_sellers_performance())
 
+
+
+# ---------------------------------------------------------------- checks and audits
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sellers whose state is NULL."""
+    return checks.check_not_null(Layers(spark, source_dir).sources.sellers, "seller_state")
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review ids found in more than one review row."""
+    return checks.check_unique(Layers(spark, source_dir).sources.order_reviews, "review_id")
+
+
+def check_relationship(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sellers whose state is not a state code of the lookup."""
+    layers = Layers(spark, source_dir)
+    return checks.check_relationship(
+        layers.sources.sellers, "seller_state", layers.regions, "state_code"
+    )
+
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the four checked marts, then run the thirteen declared checks on the stored marts."""
+    layers = Layers(spark, source_dir)
+    store = layers.store("quality")
+    marts = {
+        "gold_business_overview": layers.gold_business_overview(),
+        "gold_operations": layers.gold_operations(),
+        "gold_sellers_performance": layers.gold_sellers_performance(),
+        "gold_customer_experience": layers.gold_customer_experience(),
+    }
+    stored = {name: store.write(mart, "gold", name) for name, mart in marts.items()}
+    return quality.quality_report(stored, layers.regions)
+
+
+def source_referential_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orphan rows and values of every link between raw sources."""
+    return quality.source_referential_integrity(Layers(spark, source_dir).sources)
+
+
+def source_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total, distinct and exactly repeated rows of every raw source."""
+    return quality.source_duplicate_rows(Layers(spark, source_dir).sources)
+
+
+def order_status_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders per status whose timestamps contradict it."""
+    return quality.order_status_consistency(Layers(spark, source_dir).sources.shop_orders)
+
+
+def order_value_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose payments differ from their items' price plus freight."""
+    s = Layers(spark, source_dir).sources
+    return quality.order_value_reconciliation(s.shop_orders, s.order_items, s.order_payments)
+
+
+def raw_orders_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Split raw orders into a validated table and a quarantine table with reasons.
+
+    Both come from one scan and one write, partitioned by outcome; returns the quarantined rows.
+    """
+    layers = Layers(spark, source_dir)
+    s = layers.sources
+    validated = quality.validate_orders(s.shop_orders, s.customers).withColumn(
+        "outcome", F.when(F.col("reasons") == "", "clean").otherwise("quarantine")
+    )
+    store = layers.store("validation")
+    path = store.path("validation", "shop_orders")
+    validated.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    quarantined = spark.read.parquet(f"{path}/outcome=quarantine")
+    return quarantined.select("order_id", "order_status", "reasons")
+
+
+def source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Newest timestamp per timed source, fresh within 24 hours of the latest purchase."""
+    s = Layers(spark, source_dir).sources
+    as_of = s.shop_orders.agg(F.max("order_purchase_timestamp")).scalar()
+    return quality.source_freshness(s, as_of, 24)
+
+
+def payments_deduplicated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments with exact repeated rows removed."""
+    return quality.payments_deduplicated(Layers(spark, source_dir).sources.order_payments)
+
+
+def category_translation_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category names used by products that have no English translation."""
+    s = Layers(spark, source_dir).sources
+    return quality.category_translation_coverage(s.products, s.category_translation, s.order_items)
+
+
+def shared_review_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review ids attached to more than one order."""
+    return quality.shared_review_ids(Layers(spark, source_dir).sources.order_reviews)
+
+
+# ---------------------------------------------------------------- analyses
+
+
+def revenue_rollup_region_state_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid order value per month by region and state with subtotals."""
+    layers = Layers(spark, source_dir)
+    return analytics.revenue_rollup_region_state_month(layers.sequenced, layers.enriched)
+
+
+def top_sellers_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten highest-revenue sellers of each month."""
+    s = Layers(spark, source_dir).sources
+    return analytics.top_sellers_per_month(s.order_items, s.shop_orders, 10)
+
+
+def category_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item revenue, orders and share of the month per category."""
+    layers = Layers(spark, source_dir)
+    return analytics.category_monthly_revenue(layers.details, layers.sources.shop_orders)
+
+
+def payment_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments, orders, value and share per month and payment type."""
+    s = Layers(spark, source_dir).sources
+    return analytics.payment_type_mix(s.order_payments, s.shop_orders)
+
+
+def customer_order_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days and hours between each person's consecutive orders."""
+    return analytics.customer_order_gaps(Layers(spark, source_dir).sequenced)
+
+
+def purchase_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly first-purchase cohorts and their buyers in later months."""
+    return analytics.purchase_cohort_retention(Layers(spark, source_dir).sequenced)
+
+
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and money tiles per person, as of the latest purchase."""
+    layers = Layers(spark, source_dir)
+    as_of = layers.sources.shop_orders.agg(F.max("order_purchase_timestamp")).scalar()
+    return analytics.customer_rfm_scores(layers.sequenced, layers.enriched, as_of)
+
+
+def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, purchase span and paid value per person."""
+    layers = Layers(spark, source_dir)
+    return analytics.customer_lifetime_value(layers.sequenced, layers.enriched)
+
+
+def seller_shipping_sla(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items handed to the carrier after the shipping limit, per seller."""
+    s = Layers(spark, source_dir).sources
+    return analytics.seller_shipping_sla(s.order_items, s.shop_orders)
+
+
+def shipping_lane_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items, freight and delivery days per seller-state to customer-state lane."""
+    s = Layers(spark, source_dir).sources
+    return analytics.shipping_lane_metrics(s.order_items, s.sellers, s.shop_orders, s.customers)
+
+
+def order_status_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders per purchase month and status."""
+    return analytics.order_status_by_month(Layers(spark, source_dir).sources.shop_orders)
+
+
+def seller_rolling_review_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly and trailing three-month review score per seller."""
+    layers = Layers(spark, source_dir)
+    s = layers.sources
+    return analytics.seller_rolling_review_score(s.order_items, s.shop_orders, layers.ratings)
+
+
+def rolling_30d_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily orders and revenue with a trailing 30-day revenue."""
+    return analytics.rolling_30d_revenue(Layers(spark, source_dir).enriched)
+
+
+def review_answer_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews, answered share and answer-time percentiles per review month."""
+    return analytics.review_answer_times(Layers(spark, source_dir).sources.order_reviews)
+
+
+def review_comment_terms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty most frequent message terms per star score."""
+    return analytics.review_comment_terms(Layers(spark, source_dir).sources.order_reviews)
+
+
+def review_delay_after_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from delivery to the first review of each reviewed, delivered order."""
+    s = Layers(spark, source_dir).sources
+    return analytics.review_delay_after_delivery(s.shop_orders, s.order_reviews)
+
+
+def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five best-selling products of each category."""
+    return analytics.top_products_per_category(Layers(spark, source_dir).details, 5)
+
+
+def category_pair_baskets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many orders hold each pair of categories."""
+    return analytics.category_pair_baskets(Layers(spark, source_dir).details)
+
+
+def zip_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One representative point per zip prefix."""
+    return geo.zip_centroids(Layers(spark, source_dir).sources.geolocation)
+
+
+def distance_band_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery days and late share by seller-to-customer distance band."""
+    s = Layers(spark, source_dir).sources
+    return analytics.distance_band_delivery(
+        s.geolocation, s.order_items, s.sellers, s.customers, s.shop_orders
+    )
+
+
+def city_name_standardization(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A canonical city name per zip prefix for every spelling seen."""
+    s = Layers(spark, source_dir).sources
+    return analytics.city_name_standardization(s.customers, s.sellers, s.geolocation)
+
+
+def delivery_hub_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eight delivery hubs at the centres of delivered-order demand."""
+    s = Layers(spark, source_dir).sources
+    return estimates.delivery_hubs(s.geolocation, s.customers, s.shop_orders)
+
+
+def approx_distinct_buyers_by_state_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buyers per state and month."""
+    s = Layers(spark, source_dir).sources
+    return estimates.approx_distinct_buyers_by_state_month(s.shop_orders, s.customers)
+
+
+def approx_seller_revenue_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate percentiles of seller revenue."""
+    s = Layers(spark, source_dir).sources
+    return estimates.approx_seller_revenue_percentiles(s.order_items, s.shop_orders)
+
+
+def approx_delivery_days_percentiles_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of delivery days per region."""
+    layers = Layers(spark, source_dir)
+    return estimates.approx_delivery_days_percentiles_by_region(layers.sequenced, layers.enriched)
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products holding at least 0.1% of all item rows."""
+    return estimates.approx_top_products(Layers(spark, source_dir).sources.order_items)
+
+
+def stratified_order_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A seeded ten-percent sample of orders within each customer state."""
+    s = Layers(spark, source_dir).sources
+    return estimates.stratified_order_sample(s.shop_orders, s.customers, 0.1, 42)
