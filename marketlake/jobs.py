@@ -18,12 +18,14 @@ from marketlake.plans import (
     estimates,
     experience,
     operations,
+    pipeline,
     quality,
     sellers,
     silver,
 )
 from marketlake.plans.layers import Layers
 from marketlake.sources import bronze as bronze_layer
+from marketlake.streaming import jobs as streams
 
 
 def _sorted_gold(stored: DataFrame, columns: list[str], *order) -> DataFrame:
@@ -553,3 +555,80 @@ def stratified_order_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     """A seeded ten-percent sample of orders within each customer state."""
     s = Layers(spark, source_dir).sources
     return estimates.stratified_order_sample(s.shop_orders, s.customers, 0.1, 42)
+
+
+# ---------------------------------------------------------------- full and incremental builds
+
+
+def refresh_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the lookup, bronze, silver and gold in order; return each table's row count."""
+    layers = Layers(spark, source_dir)
+    return pipeline.refresh_layers(layers.sources, layers.store("refresh"))
+
+
+def incremental_orders_enriched_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the enriched orders table by upserting one purchase month at a time.
+
+    Months are applied in a shuffled order and the first month is applied twice, showing that
+    batch order does not matter and that re-applying a batch changes nothing.
+    """
+    layers = Layers(spark, source_dir)
+    orders, payments = layers.sources.shop_orders, layers.sources.order_payments
+    month = F.date_format("order_purchase_timestamp", "yyyy-MM")
+    months = sorted(r[0] for r in orders.select(month).distinct().collect())
+    order = sorted(months, key=lambda m: hash_month(m))
+    table = layers.store("incremental").path("silver", "silver_orders_enriched")
+    exists = False
+    for m in order + order[:1]:
+        batch = orders.filter(month == m)
+        pipeline.merge_orders_batch(spark, table, batch, payments, exists)
+        exists = True
+    return pipeline.read_enriched_table(spark, table)
+
+
+def hash_month(label: str) -> int:
+    """A fixed pseudo-random rank of a month label, to apply batches out of calendar order."""
+    return int.from_bytes(label.encode("utf-8"), "big") * 2654435761 % 1000003
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_workspace(layers: Layers, name: str) -> streams.StreamWorkspace:
+    return streams.StreamWorkspace(layers.store("stream").root, name)
+
+
+def stream_monthly_order_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly orders, delivered orders and paid value kept current from an order stream."""
+    layers = Layers(spark, source_dir)
+    return streams.stream_monthly_order_metrics(
+        spark, source_dir, layers.sources.order_payments, _stream_workspace(layers, "monthly")
+    )
+
+
+def stream_seller_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items, revenue and freight per seller and shipping-limit day from an item stream."""
+    layers = Layers(spark, source_dir)
+    return streams.stream_seller_daily_revenue(
+        spark, source_dir, _stream_workspace(layers, "seller_daily")
+    )
+
+
+def stream_late_delivery_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One alert per late delivered order, appended exactly once."""
+    layers = Layers(spark, source_dir)
+    return streams.stream_late_delivery_alerts(spark, source_dir, _stream_workspace(layers, "alerts"))
+
+
+def stream_review_daily_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily review volume and scores from a review stream, repeats counted once."""
+    layers = Layers(spark, source_dir)
+    return streams.stream_review_daily_scores(
+        spark, source_dir, _stream_workspace(layers, "review_daily")
+    )
+
+
+def stream_payments_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streamed payment rows landed exactly once, repeats dropped."""
+    layers = Layers(spark, source_dir)
+    return streams.stream_payments_dedup(spark, source_dir, _stream_workspace(layers, "payments"))

@@ -1,0 +1,151 @@
+"""Building the stored layers: the full refresh, and incremental upserts of enriched orders.
+
+``refresh_layers`` stores the lookup, then all nine bronze tables, then reads bronze back to
+build the four silver tables, then reads silver back to build the five marts. Each layer is
+fully written before the next one reads it, every table is replaced in full, and the result is
+the stored row count of each table. The build is deterministic, so a rerun (also after a stop
+part-way) leaves identical tables.
+
+``merge_orders_batch`` keeps ``silver_orders_enriched`` current from batches of new or changed
+orders and payments. The table is partitioned by purchase month; a batch replaces only the
+months it touches, with the stored rows of those months minus the batch's orders plus the
+batch's freshly enriched orders, so applying a batch again changes nothing.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketlake.functions.expressions import month_label
+from marketlake.plans import business, customers, experience, operations, sellers, silver
+from marketlake.sources.bronze import bronze_copy, load_state_regions
+from marketlake.sources.readers import SourceFolder
+from marketlake.sources.schemas import BRONZE_TABLES
+from marketlake.sources.store import TableStore, shared_folder
+
+SILVER_TABLES = [
+    "silver_orders_enriched",
+    "silver_order_items_details",
+    "silver_reviews_aggregated",
+    "silver_customer_orders_sequenced",
+]
+GOLD_TABLES = [
+    "gold_business_overview",
+    "gold_customer_behaviour",
+    "gold_operations",
+    "gold_sellers_performance",
+    "gold_customer_experience",
+]
+
+
+def build_silver(bronze: dict[str, DataFrame], regions: DataFrame) -> dict[str, DataFrame]:
+    """The four silver tables from stored bronze tables and the stored lookup."""
+    return {
+        "silver_orders_enriched": silver.silver_orders_enriched(
+            bronze["bronze_orders"], bronze["bronze_order_payments"]
+        ),
+        "silver_order_items_details": silver.silver_order_items_details(
+            bronze["bronze_order_items"],
+            bronze["bronze_products"],
+            bronze["bronze_category_translation"],
+            bronze["bronze_sellers"],
+        ),
+        "silver_reviews_aggregated": silver.silver_reviews_aggregated(
+            bronze["bronze_order_reviews"]
+        ),
+        "silver_customer_orders_sequenced": silver.silver_customer_orders_sequenced(
+            bronze["bronze_customers"], bronze["bronze_orders"], regions
+        ),
+    }
+
+
+def build_gold(stored_silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The five marts from stored silver tables."""
+    enriched = stored_silver["silver_orders_enriched"]
+    details = stored_silver["silver_order_items_details"]
+    ratings = stored_silver["silver_reviews_aggregated"]
+    sequenced = stored_silver["silver_customer_orders_sequenced"]
+    return {
+        "gold_business_overview": business.gold_business_overview(enriched, details),
+        "gold_customer_behaviour": customers.gold_customer_behaviour(sequenced, enriched),
+        "gold_operations": operations.gold_operations(sequenced, enriched, details),
+        "gold_sellers_performance": sellers.gold_sellers_performance(details, enriched, ratings),
+        "gold_customer_experience": experience.gold_customer_experience(details, ratings, enriched),
+    }
+
+
+def refresh_layers(sources: SourceFolder, store: TableStore) -> DataFrame:
+    """Store seed, bronze, silver and gold in dependency order; one row count per table."""
+    stored: list[tuple[str, str]] = []
+    store.write(load_state_regions(sources.spark, sources.path("state_regions")), "seed", "state_regions")
+    stored.append(("seed", "state_regions"))
+    regions = store.read("seed", "state_regions")
+
+    bronze = {}
+    for source, table in BRONZE_TABLES.items():
+        bronze[table] = store.write(bronze_copy(sources.table(source), source), "bronze", table)
+        stored.append(("bronze", table))
+
+    stored_silver = {}
+    for table, df in build_silver(bronze, regions).items():
+        stored_silver[table] = store.write(df, "silver", table)
+        stored.append(("silver", table))
+
+    for table, df in build_gold(stored_silver).items():
+        store.write(df, "gold", table)
+        stored.append(("gold", table))
+
+    counts = [
+        store.read(layer, table).agg(
+            F.lit(layer).alias("layer"),
+            F.lit(table).alias("table_name"),
+            F.count(F.lit(1)).alias("row_count"),
+        )
+        for layer, table in stored
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+# ---------------------------------------------------------------- incremental enriched orders
+
+MONTH_COLUMN = "purchase_month"
+
+
+def enriched_batch(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Enriched rows of a batch of orders, from the batch's orders and their payments."""
+    own_payments = payments.join(orders.select("order_id"), "order_id", "left_semi")
+    return silver.silver_orders_enriched(orders, own_payments).withColumn(
+        MONTH_COLUMN, month_label(F.col("purchased_at"))
+    )
+
+
+def merge_orders_batch(
+    spark: SparkSession, table_path: str, orders: DataFrame, payments: DataFrame, exists: bool
+) -> None:
+    """Upsert one batch of orders (with their payments) by order id into the stored table.
+
+    Only the purchase months present in the batch are rewritten. The replacement rows are
+    checkpointed before the write, because they are computed from the partitions being replaced.
+    """
+    fresh = enriched_batch(orders, payments)
+    if exists:
+        months = fresh.select(MONTH_COLUMN).distinct()
+        current = spark.read.parquet(table_path).join(months, MONTH_COLUMN, "left_semi")
+        kept = current.join(fresh.select("order_id"), "order_id", "left_anti")
+        fresh = kept.unionByName(fresh)
+    shared_folder(spark)
+    staged = fresh.checkpoint(eager=True)
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(MONTH_COLUMN)
+        .parquet(table_path)
+    )
+
+
+def read_enriched_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored enriched orders without the partition column."""
+    return spark.read.parquet(table_path).select(*silver.ENRICHED_COLUMNS)
