@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.learning import models
 from marketlake.operators import checks, geo
 from marketlake.plans import (
     analytics,
@@ -632,3 +633,34 @@ def stream_payments_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streamed payment rows landed exactly once, repeats dropped."""
     layers = Layers(spark, source_dir)
     return streams.stream_payments_dedup(spark, source_dir, _stream_workspace(layers, "payments"))
+
+
+# ---------------------------------------------------------------- predictions
+
+
+def _purchase_features(layers: Layers) -> DataFrame:
+    s = layers.sources
+    return models.purchase_features(
+        s.shop_orders, s.order_items, s.customers, s.sellers, s.products, s.geolocation
+    )
+
+
+def late_delivery_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that each later delivered order arrives after its estimated date."""
+    layers = Layers(spark, source_dir)
+    return models.late_delivery_model(_purchase_features(layers), layers.sources.shop_orders)
+
+
+def delivery_days_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted delivery days of each later delivered order."""
+    layers = Layers(spark, source_dir)
+    return models.delivery_days_model(_purchase_features(layers), layers.sources.shop_orders)
+
+
+def review_score_low_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that each later rated order gets a mean review score of 2 or less."""
+    layers = Layers(spark, source_dir)
+    s = layers.sources
+    return models.review_score_low_model(
+        _purchase_features(layers), s.shop_orders, s.order_payments, s.order_reviews
+    )
