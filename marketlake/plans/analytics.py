@@ -22,6 +22,7 @@ from marketlake.functions.expressions import (
     percentage,
     round_double,
 )
+from marketlake.functions.sql_text import cents_sql, days_sql, half_up_sql, with_silver
 from marketlake.operators.geo import Box, great_circle_km, zip_centroids
 from marketlake.operators.percentiles import lower_percentiles
 from marketlake.operators.ranking import distributed_ntile, top_k_per_group
@@ -667,3 +668,332 @@ def city_name_standardization(
     return spellings.join(best, "zip_code_prefix").select(
         "zip_code_prefix", "city", "city_key", "occurrences", "canonical_city", "spelling_groups"
     )
+
+
+# ---------------------------------------------------------------- the same queries in plain SQL
+
+
+def _month_of(column: str) -> str:
+    return f"strftime(timezone('UTC', {column}), '%Y-%m')"
+
+
+def _month_index_sql(column: str) -> str:
+    return f"(year({column}) * 12 + month({column}) - 1)"
+
+
+def _month_label_sql(index: str) -> str:
+    return f"printf('%04d-%02d', {index} // 12, {index} % 12 + 1)"
+
+
+# Paid order value per month by region and state, with subtotals.
+REVENUE_ROLLUP_REGION_STATE_MONTH_SQL = with_silver(
+    """,
+base AS (
+    SELECT strftime(s.purchased_at, '%Y-%m') AS m, s.customer_region AS r, s.customer_state AS st,
+           s.order_id, e.total_order_value AS v
+    FROM sequenced s JOIN enriched e USING (order_id)
+)
+SELECT m AS order_month, 'state' AS level, r AS customer_region, st AS customer_state,
+       CAST(count(DISTINCT order_id) AS BIGINT) AS orders, CAST(sum(v) AS DECIMAL(28,2)) AS revenue
+FROM base GROUP BY m, r, st
+UNION ALL
+SELECT m, 'region', r, NULL, CAST(count(DISTINCT order_id) AS BIGINT), CAST(sum(v) AS DECIMAL(28,2))
+FROM base GROUP BY m, r
+UNION ALL
+SELECT m, 'month', NULL, NULL, CAST(count(DISTINCT order_id) AS BIGINT), CAST(sum(v) AS DECIMAL(28,2))
+FROM base GROUP BY m"""
+)
+
+# The ten highest-revenue sellers of each month over delivered orders.
+TOP_SELLERS_PER_MONTH_SQL = f"""
+WITH sm AS (
+    SELECT {_month_of('o.order_purchase_timestamp')} AS order_month, i.seller_id,
+           CAST(sum(i.price) AS DECIMAL(28,2)) AS revenue
+    FROM order_items i JOIN shop_orders o USING (order_id)
+    WHERE o.order_status = 'delivered' GROUP BY 1, 2
+)
+SELECT order_month, CAST(rank AS INTEGER) AS rank, seller_id, revenue FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_month ORDER BY revenue DESC, seller_id) AS rank
+    FROM sm) WHERE rank <= 10"""
+
+# Item revenue, orders and share of the month per category.
+CATEGORY_MONTHLY_REVENUE_SQL = with_silver(
+    f""",
+cm AS (
+    SELECT {_month_of('o.order_purchase_timestamp')} AS order_month, d.product_category_english,
+           CAST(sum(d.price) AS DECIMAL(28,2)) AS revenue,
+           CAST(count(DISTINCT d.order_id) AS BIGINT) AS orders
+    FROM details d JOIN shop_orders o USING (order_id)
+    WHERE o.order_status = 'delivered' GROUP BY 1, 2
+)
+SELECT order_month, product_category_english, revenue, orders,
+       {half_up_sql(cents_sql('revenue'), cents_sql('sum(revenue) OVER (PARTITION BY order_month)'), factor=100)}
+           AS share_percentage
+FROM cm"""
+)
+
+# Payments, orders, value and share per month and payment type.
+PAYMENT_TYPE_MIX_SQL = f"""
+WITH pm AS (
+    SELECT {_month_of('o.order_purchase_timestamp')} AS order_month, p.payment_type,
+           CAST(count(*) AS BIGINT) AS payments, CAST(count(DISTINCT p.order_id) AS BIGINT) AS orders,
+           CAST(sum(p.payment_value) AS DECIMAL(28,2)) AS value,
+           sum(p.payment_installments) AS inst, count(p.payment_installments) AS inst_n
+    FROM order_payments p JOIN shop_orders o USING (order_id) GROUP BY 1, 2
+)
+SELECT order_month, payment_type, payments, orders, value,
+       {half_up_sql(cents_sql('value'), cents_sql('sum(value) OVER (PARTITION BY order_month)'), factor=100)}
+           AS value_share_percentage,
+       {half_up_sql('inst', 'inst_n')} AS avg_installments
+FROM pm"""
+
+# Days and whole hours since each person's previous order.
+CUSTOMER_ORDER_GAPS_SQL = with_silver(
+    """
+SELECT c.customer_unique_id, c.order_id, c.customer_order_sequence, p.order_id AS previous_order_id,
+       CAST(date_diff('day', CAST(p.purchased_at AS DATE), CAST(c.purchased_at AS DATE)) AS INTEGER)
+           AS days_since_previous,
+       CAST((epoch_us(c.purchased_at) - epoch_us(p.purchased_at)) // 3600000000 AS BIGINT)
+           AS hours_since_previous
+FROM sequenced c JOIN sequenced p
+  ON c.customer_unique_id = p.customer_unique_id
+ AND c.customer_order_sequence = p.customer_order_sequence + 1"""
+)
+
+# First-purchase cohorts and their active members per later month.
+PURCHASE_COHORT_RETENTION_SQL = with_silver(
+    f""",
+pm AS (SELECT DISTINCT customer_unique_id, {_month_index_sql('purchased_at')} AS mi FROM sequenced),
+co AS (
+    SELECT customer_unique_id, {_month_index_sql('purchased_at')} AS ci
+    FROM sequenced WHERE customer_order_sequence = 1
+),
+sz AS (SELECT ci, count(*) AS n FROM co GROUP BY ci)
+SELECT {_month_label_sql('co.ci')} AS cohort_month, CAST(pm.mi - co.ci AS INTEGER) AS month_offset,
+       CAST(sz.n AS BIGINT) AS cohort_size, CAST(count(*) AS BIGINT) AS active_customers,
+       {half_up_sql('count(*)', 'sz.n', factor=100)} AS retention_percentage
+FROM pm JOIN co USING (customer_unique_id) JOIN sz USING (ci)
+GROUP BY co.ci, pm.mi - co.ci, sz.n"""
+)
+
+# Recency, frequency and money tiles per person over delivered orders.
+CUSTOMER_RFM_SCORES_SQL = with_silver(
+    """,
+check_time AS (SELECT max(timezone('UTC', order_purchase_timestamp)) AS t FROM shop_orders),
+pp AS (
+    SELECT s.customer_unique_id, max(s.purchased_at) AS last, count(*) AS f,
+           CAST(coalesce(sum(e.total_order_value), 0) AS DECIMAL(28,2)) AS m
+    FROM sequenced s JOIN enriched e USING (order_id)
+    WHERE e.order_status = 'delivered' GROUP BY s.customer_unique_id
+),
+r AS (
+    SELECT customer_unique_id,
+           CAST(date_diff('day', CAST(last AS DATE), CAST((SELECT t FROM check_time) AS DATE)) AS INTEGER)
+               AS recency_days,
+           CAST(f AS BIGINT) AS frequency, m AS monetary
+    FROM pp
+)
+SELECT customer_unique_id, recency_days, frequency, monetary,
+       CAST(ntile(5) OVER (ORDER BY recency_days DESC, customer_unique_id) AS INTEGER) AS r_score,
+       CAST(ntile(5) OVER (ORDER BY frequency, customer_unique_id) AS INTEGER) AS f_score,
+       CAST(ntile(5) OVER (ORDER BY monetary, customer_unique_id) AS INTEGER) AS m_score
+FROM r"""
+)
+
+# Orders, purchase span and paid value per person.
+CUSTOMER_LIFETIME_VALUE_SQL = with_silver(
+    f"""
+SELECT s.customer_unique_id, CAST(count(*) AS BIGINT) AS orders,
+       min(s.purchased_at) AS first_purchase_at, max(s.purchased_at) AS last_purchase_at,
+       CAST(sum(e.total_order_value) AS DECIMAL(28,2)) AS total_value,
+       {half_up_sql(cents_sql('sum(e.total_order_value)'), 'count(e.total_order_value) * 100')}
+           AS avg_order_value,
+       CAST(date_diff('day', CAST(min(s.purchased_at) AS DATE), CAST(max(s.purchased_at) AS DATE))
+            AS INTEGER) AS active_days,
+       CAST(count(DISTINCT s.customer_state) AS BIGINT) AS states
+FROM sequenced s JOIN enriched e USING (order_id)
+GROUP BY s.customer_unique_id"""
+)
+
+_LATE_US = (
+    "epoch_us(timezone('UTC', o.order_delivered_carrier_date)) - "
+    "epoch_us(timezone('UTC', i.shipping_limit_date))"
+)
+
+# Items handed to the carrier after the shipping limit, per seller.
+SELLER_SHIPPING_SLA_SQL = f"""
+WITH x AS (
+    SELECT i.seller_id, CAST(count(*) AS BIGINT) AS shipped_items,
+           CAST(count(CASE WHEN o.order_delivered_carrier_date > i.shipping_limit_date THEN 1 END)
+                AS BIGINT) AS late_items,
+           sum(CASE WHEN o.order_delivered_carrier_date > i.shipping_limit_date THEN {_LATE_US} END)
+               AS late_us
+    FROM order_items i JOIN shop_orders o USING (order_id)
+    WHERE o.order_delivered_carrier_date IS NOT NULL GROUP BY i.seller_id
+)
+SELECT seller_id, shipped_items, late_items,
+       {half_up_sql('late_items', 'shipped_items', factor=100)} AS late_percentage,
+       {half_up_sql('late_us', 'late_items * 3600000000')} AS avg_late_hours
+FROM x"""
+
+_DAYS = days_sql("o.order_purchase_timestamp", "o.order_delivered_customer_date")
+
+# Items, freight and delivery days per seller-state to customer-state lane.
+SHIPPING_LANE_METRICS_SQL = f"""
+SELECT s.seller_state, c.customer_state, CAST(count(*) AS BIGINT) AS items,
+       {half_up_sql(cents_sql('sum(i.freight_value)'), 'count(i.freight_value) * 100')} AS avg_freight,
+       {half_up_sql(cents_sql('sum(i.freight_value)'), cents_sql('sum(i.price)'), factor=100)}
+           AS freight_ratio_percentage,
+       {half_up_sql(f"sum(CASE WHEN o.order_status = 'delivered' THEN {_DAYS} END)",
+                    f"count(CASE WHEN o.order_status = 'delivered' THEN {_DAYS} END)")}
+           AS avg_delivery_days
+FROM order_items i JOIN sellers s USING (seller_id) JOIN shop_orders o USING (order_id)
+JOIN customers c ON o.customer_id = c.customer_id
+GROUP BY s.seller_state, c.customer_state"""
+
+# Orders per purchase month and status.
+ORDER_STATUS_BY_MONTH_SQL = (
+    f"SELECT {_month_of('order_purchase_timestamp')} AS order_month, "
+    + ", ".join(
+        f"CAST(count(CASE WHEN order_status = '{s}' THEN 1 END) AS BIGINT) AS {s}"
+        for s in ORDER_STATUSES
+    )
+    + ", CAST(count(CASE WHEN order_status IS NULL OR order_status NOT IN ("
+    + ", ".join(f"'{s}'" for s in ORDER_STATUSES)
+    + ")THEN 1 END) AS BIGINT) AS other, CAST(count(*) AS BIGINT) AS total "
+    + "FROM shop_orders GROUP BY 1"
+)
+
+# Daily orders and revenue with a trailing 30-day revenue, every day present.
+ROLLING_30D_REVENUE_SQL = with_silver(
+    """,
+d AS (
+    SELECT CAST(purchased_at AS DATE) AS day, count(*) AS orders, sum(total_order_value) AS revenue
+    FROM enriched GROUP BY 1
+),
+cal AS (
+    SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM d
+),
+filled AS (
+    SELECT cal.day, CAST(coalesce(d.orders, 0) AS BIGINT) AS orders,
+           CAST(coalesce(d.revenue, 0) AS DECIMAL(28,2)) AS revenue
+    FROM cal LEFT JOIN d USING (day)
+)
+SELECT day, orders, revenue,
+       CAST(sum(revenue) OVER (ORDER BY day ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
+            AS DECIMAL(28,2)) AS trailing_30d_revenue
+FROM filled"""
+)
+
+# Reviews, answered reviews and answer-hour percentiles per review month.
+REVIEW_ANSWER_TIMES_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM order_reviews),
+x AS (
+    SELECT {_month_of('review_creation_date')} AS review_month, review_answer_timestamp AS a,
+           epoch_us(timezone('UTC', review_answer_timestamp))
+               - epoch_us(timezone('UTC', review_creation_date)) AS us
+    FROM r
+),
+y AS (
+    SELECT review_month, us, row_number() OVER (PARTITION BY review_month ORDER BY us) AS rn,
+           count(*) OVER (PARTITION BY review_month) AS n
+    FROM x WHERE us IS NOT NULL
+),
+p AS (
+    SELECT review_month,
+           max(CASE WHEN rn = (n * 1 + 1) // 2 THEN us END) AS p50,
+           max(CASE WHEN rn = (n * 9 + 9) // 10 THEN us END) AS p90
+    FROM y GROUP BY review_month
+),
+c AS (
+    SELECT review_month, CAST(count(*) AS BIGINT) AS reviews, CAST(count(a) AS BIGINT) AS answered
+    FROM x GROUP BY review_month
+)
+SELECT c.review_month, c.reviews, c.answered,
+       {half_up_sql('p.p50', '3600000000')} AS median_answer_hours,
+       {half_up_sql('p.p90', '3600000000')} AS p90_answer_hours
+FROM c LEFT JOIN p USING (review_month)"""
+
+# Days from delivery to the first review of each delivered, reviewed order.
+REVIEW_DELAY_AFTER_DELIVERY_SQL = f"""
+WITH r AS (
+    SELECT order_id, min(review_creation_date) AS f, count(*) AS n
+    FROM (SELECT DISTINCT * FROM order_reviews) GROUP BY order_id
+)
+SELECT o.order_id, timezone('UTC', o.order_delivered_customer_date) AS delivered_at,
+       timezone('UTC', r.f) AS first_review_at,
+       {days_sql('o.order_delivered_customer_date', 'r.f')} AS days_after_delivery,
+       CAST(r.n AS BIGINT) AS reviews
+FROM shop_orders o JOIN r USING (order_id)
+WHERE o.order_delivered_customer_date IS NOT NULL"""
+
+# The five best-selling products of each category.
+TOP_PRODUCTS_PER_CATEGORY_SQL = with_silver(
+    """,
+pc AS (
+    SELECT product_category_english, product_id, CAST(count(*) AS BIGINT) AS item_rows,
+           CAST(sum(price) AS DECIMAL(28,2)) AS revenue
+    FROM details WHERE product_category_english IS NOT NULL GROUP BY 1, 2
+)
+SELECT product_category_english, CAST(rank AS INTEGER) AS rank, product_id, item_rows, revenue FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_category_english
+                                 ORDER BY item_rows DESC, revenue DESC, product_id) AS rank
+    FROM pc) WHERE rank <= 5"""
+)
+
+# Orders holding each pair of categories.
+CATEGORY_PAIR_BASKETS_SQL = with_silver(
+    """,
+oc AS (
+    SELECT DISTINCT order_id, product_category_english AS c
+    FROM details WHERE product_category_english IS NOT NULL
+)
+SELECT a.c AS category_a, b.c AS category_b, CAST(count(*) AS BIGINT) AS orders
+FROM oc a JOIN oc b ON a.order_id = b.order_id AND a.c < b.c
+GROUP BY a.c, b.c"""
+)
+
+_IN_BOX = (
+    "geolocation_lat BETWEEN -35 AND 6 AND geolocation_lng BETWEEN -75 AND -30"
+)
+
+# One representative point per zip prefix.
+ZIP_CENTROIDS_SQL = f"""
+WITH g AS (SELECT DISTINCT * FROM geolocation WHERE {_IN_BOX}),
+pts AS (
+    SELECT geolocation_zip_code_prefix AS z, count(*) AS points,
+           avg(geolocation_lat) AS lat, avg(geolocation_lng) AS lng
+    FROM (SELECT DISTINCT geolocation_zip_code_prefix, geolocation_lat, geolocation_lng FROM g)
+    GROUP BY 1
+),
+ct AS (SELECT geolocation_zip_code_prefix AS z, count(DISTINCT geolocation_city) AS cities FROM g GROUP BY 1),
+st AS (
+    SELECT z, s FROM (
+        SELECT geolocation_zip_code_prefix AS z, geolocation_state AS s,
+               row_number() OVER (PARTITION BY geolocation_zip_code_prefix
+                                  ORDER BY count(*) DESC, geolocation_state) AS rn
+        FROM g GROUP BY 1, 2) WHERE rn = 1
+)
+SELECT z AS zip_code_prefix, CAST(points AS BIGINT) AS points, lat, lng,
+       CAST(cities AS BIGINT) AS cities, s AS state
+FROM pts JOIN ct USING (z) JOIN st USING (z)"""
+
+SQL_STATEMENTS = {
+    "revenue_rollup_region_state_month": REVENUE_ROLLUP_REGION_STATE_MONTH_SQL,
+    "top_sellers_per_month": TOP_SELLERS_PER_MONTH_SQL,
+    "category_monthly_revenue": CATEGORY_MONTHLY_REVENUE_SQL,
+    "payment_type_mix": PAYMENT_TYPE_MIX_SQL,
+    "customer_order_gaps": CUSTOMER_ORDER_GAPS_SQL,
+    "purchase_cohort_retention": PURCHASE_COHORT_RETENTION_SQL,
+    "customer_rfm_scores": CUSTOMER_RFM_SCORES_SQL,
+    "customer_lifetime_value": CUSTOMER_LIFETIME_VALUE_SQL,
+    "seller_shipping_sla": SELLER_SHIPPING_SLA_SQL,
+    "shipping_lane_metrics": SHIPPING_LANE_METRICS_SQL,
+    "order_status_by_month": ORDER_STATUS_BY_MONTH_SQL,
+    "rolling_30d_revenue": ROLLING_30D_REVENUE_SQL,
+    "review_answer_times": REVIEW_ANSWER_TIMES_SQL,
+    "review_delay_after_delivery": REVIEW_DELAY_AFTER_DELIVERY_SQL,
+    "top_products_per_category": TOP_PRODUCTS_PER_CATEGORY_SQL,
+    "category_pair_baskets": CATEGORY_PAIR_BASKETS_SQL,
+    "zip_centroids": ZIP_CENTROIDS_SQL,
+}

@@ -294,3 +294,138 @@ def shared_review_ids(reviews: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list("order_id")).alias("order_ids"))
     )
     return counted.join(lists, "review_id").select("review_id", "orders", "order_ids", "scores")
+
+
+# ---------------------------------------------------------------- the same queries in plain SQL
+
+
+def _link_sql(child: str, column: str, parent: str, parent_column: str) -> str:
+    return f"""
+SELECT '{child}' AS child_table, '{column}' AS child_column, '{parent}' AS parent_table,
+       '{parent_column}' AS parent_column,
+       CAST(count(c.{column}) AS BIGINT) AS child_rows,
+       CAST(count(CASE WHEN c.{column} IS NOT NULL AND k.v IS NULL THEN 1 END) AS BIGINT) AS orphan_rows,
+       CAST(count(DISTINCT CASE WHEN c.{column} IS NOT NULL AND k.v IS NULL THEN c.{column} END)
+            AS BIGINT) AS orphan_values,
+       CAST(count(CASE WHEN c.{column} IS NULL THEN 1 END) AS BIGINT) AS null_rows
+FROM {child} c LEFT JOIN (SELECT DISTINCT {parent_column} AS v FROM {parent}) k ON c.{column} = k.v"""
+
+
+# Orphan rows and values of every link between raw sources.
+SOURCE_REFERENTIAL_INTEGRITY_SQL = "\nUNION ALL".join(_link_sql(*link) for link in SOURCE_LINKS)
+
+# Total, distinct and repeated rows of every raw source.
+SOURCE_DUPLICATE_ROWS_SQL = "\nUNION ALL".join(
+    f"""
+SELECT '{name}' AS source_table, CAST(count(*) AS BIGINT) AS total_rows,
+       CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS BIGINT) AS distinct_rows,
+       CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS BIGINT)
+           AS duplicate_rows
+FROM {name}"""
+    for name in SOURCE_SCHEMAS
+)
+
+# Orders per status whose timestamps contradict it.
+ORDER_STATUS_CONSISTENCY_SQL = """
+SELECT order_status, CAST(count(*) AS BIGINT) AS orders,
+       CAST(count(CASE WHEN order_delivered_customer_date IS NULL THEN 1 END) AS BIGINT) AS missing_delivery,
+       CAST(count(order_delivered_customer_date) AS BIGINT) AS has_delivery,
+       CAST(count(CASE WHEN order_approved_at IS NULL THEN 1 END) AS BIGINT) AS missing_approval,
+       CAST(count(CASE WHEN order_delivered_carrier_date < order_purchase_timestamp THEN 1 END)
+            AS BIGINT) AS carrier_before_purchase,
+       CAST(count(CASE WHEN order_delivered_customer_date < order_purchase_timestamp THEN 1 END)
+            AS BIGINT) AS delivered_before_purchase
+FROM shop_orders GROUP BY order_status"""
+
+# Orders whose payments differ from their items' price plus freight.
+ORDER_VALUE_RECONCILIATION_SQL = """
+WITH i AS (SELECT order_id, sum(price + freight_value) AS t FROM order_items GROUP BY order_id),
+     p AS (SELECT order_id, sum(payment_value) AS t FROM order_payments GROUP BY order_id),
+     x AS (
+        SELECT o.order_id, CAST(coalesce(i.t, 0) AS DECIMAL(28,2)) AS items_total,
+               CAST(coalesce(p.t, 0) AS DECIMAL(28,2)) AS payments_total
+        FROM shop_orders o LEFT JOIN i USING (order_id) LEFT JOIN p USING (order_id))
+SELECT order_id, items_total, payments_total,
+       CAST(payments_total - items_total AS DECIMAL(28,2)) AS difference
+FROM x WHERE items_total <> payments_total"""
+
+# Raw orders breaking at least one rule, with the reasons in alphabetical order.
+RAW_ORDERS_QUARANTINE_SQL = """
+WITH flagged AS (
+    SELECT o.order_id, o.order_status, concat_ws(',',
+        CASE WHEN o.order_delivered_carrier_date < o.order_purchase_timestamp
+             THEN 'carrier_before_purchase' END,
+        CASE WHEN o.order_status <> 'delivered' AND o.order_delivered_customer_date IS NOT NULL
+             THEN 'date_on_undelivered' END,
+        CASE WHEN o.order_delivered_customer_date < o.order_purchase_timestamp
+             THEN 'delivered_before_purchase' END,
+        CASE WHEN o.order_status = 'delivered' AND o.order_delivered_customer_date IS NULL
+             THEN 'delivered_without_date' END,
+        CASE WHEN c.customer_id IS NULL THEN 'unknown_customer' END) AS reasons
+    FROM shop_orders o
+    LEFT JOIN (SELECT DISTINCT customer_id FROM customers) c ON o.customer_id = c.customer_id)
+SELECT order_id, order_status, reasons FROM flagged WHERE reasons <> ''"""
+
+# Newest timestamp per timed source, fresh within 24 hours of the latest purchase.
+SOURCE_FRESHNESS_SQL = "WITH check_time AS (SELECT max(order_purchase_timestamp) AS t FROM shop_orders)" + (
+    "\nUNION ALL".join(
+        f"""
+SELECT '{name}' AS source_table, '{column}' AS time_column,
+       timezone('UTC', max({column})) AS latest, CAST(count(*) AS BIGINT) AS row_count,
+       coalesce(max({column}) >= (SELECT t FROM check_time) - INTERVAL 24 HOUR, false) AS is_fresh
+FROM {name}"""
+        for name, column in FRESHNESS_COLUMNS
+    )
+)
+
+# Payments with exact repeated rows removed.
+PAYMENTS_DEDUPLICATED_SQL = """
+SELECT DISTINCT order_id, payment_sequential, payment_type, payment_installments, payment_value
+FROM order_payments"""
+
+# Untranslated category names with their product and item counts.
+CATEGORY_TRANSLATION_COVERAGE_SQL = """
+WITH u AS (
+    SELECT p.product_id, p.product_category_name FROM products p
+    WHERE p.product_category_name IS NOT NULL AND NOT EXISTS (
+        SELECT 1 FROM category_translation t WHERE t.product_category_name = p.product_category_name))
+SELECT u.product_category_name, CAST(count(DISTINCT u.product_id) AS BIGINT) AS products,
+       CAST(count(i.product_id) AS BIGINT) AS item_rows
+FROM u LEFT JOIN order_items i USING (product_id)
+GROUP BY u.product_category_name"""
+
+# Review ids attached to two or more orders.
+SHARED_REVIEW_IDS_SQL = """
+SELECT review_id, CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
+       list_sort(list(DISTINCT order_id)) AS order_ids,
+       CAST(count(DISTINCT review_score) AS BIGINT) AS scores
+FROM order_reviews GROUP BY review_id HAVING count(DISTINCT order_id) >= 2"""
+
+# Sellers whose state is NULL.
+CHECK_NOT_NULL_SQL = "SELECT * FROM sellers WHERE seller_state IS NULL"
+
+# Review ids found in more than one row.
+CHECK_UNIQUE_SQL = """
+SELECT CAST(review_id AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS occurrences
+FROM order_reviews WHERE review_id IS NOT NULL GROUP BY review_id HAVING count(*) > 1"""
+
+# Sellers whose state is no state code.
+CHECK_RELATIONSHIP_SQL = """
+SELECT s.* FROM sellers s
+WHERE s.seller_state IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM state_regions r WHERE r.state_code = s.seller_state)"""
+
+SQL_STATEMENTS = {
+    "check_not_null": CHECK_NOT_NULL_SQL,
+    "check_unique": CHECK_UNIQUE_SQL,
+    "check_relationship": CHECK_RELATIONSHIP_SQL,
+    "source_referential_integrity": SOURCE_REFERENTIAL_INTEGRITY_SQL,
+    "source_duplicate_rows": SOURCE_DUPLICATE_ROWS_SQL,
+    "order_status_consistency": ORDER_STATUS_CONSISTENCY_SQL,
+    "order_value_reconciliation": ORDER_VALUE_RECONCILIATION_SQL,
+    "raw_orders_quarantine": RAW_ORDERS_QUARANTINE_SQL,
+    "source_freshness": SOURCE_FRESHNESS_SQL,
+    "payments_deduplicated": PAYMENTS_DEDUPLICATED_SQL,
+    "category_translation_coverage": CATEGORY_TRANSLATION_COVERAGE_SQL,
+    "shared_review_ids": SHARED_REVIEW_IDS_SQL,
+}
