@@ -1,7 +1,10 @@
-"""Every job that plain SQL can state is compared row for row with that SQL run by DuckDB."""
+"""Every job that plain SQL can state is compared row for row with that SQL run by DuckDB,
+on the small delivery and on the odd one (NULLs, repeated rows, repeated keys)."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from compare import diff_rows, duckdb_over
 
@@ -40,15 +43,17 @@ CASES += [(name, sql) for name, sql in quality.SQL_STATEMENTS.items()]
 CASES += [(name, sql) for name, sql in analytics.SQL_STATEMENTS.items()]
 
 
-@pytest.fixture(scope="module")
-def sql_engine(small):
-    return duckdb_over(small)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def delivery(request, data_dir):
+    folder = os.path.join(data_dir, request.param)
+    return folder, duckdb_over(folder)
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_sql(spark, small, sql_engine, name, sql):
-    result = getattr(jobs, name)(spark, small)
-    expected = sql_engine.sql(sql)
+def test_job_matches_sql(spark, delivery, name, sql):
+    folder, engine = delivery
+    result = getattr(jobs, name)(spark, folder)
+    expected = engine.sql(sql)
     assert result.columns == expected.columns
     problems = diff_rows([tuple(r) for r in result.collect()], expected.fetchall())
     assert not problems, "\n".join(problems)
