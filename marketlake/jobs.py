@@ -334,8 +334,7 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
         "gold_sellers_performance": layers.gold_sellers_performance(),
         "gold_customer_experience": layers.gold_customer_experience(),
     }
-    stored = {name: store.write(mart, "gold", name) for name, mart in marts.items()}
-    return quality.quality_report(stored, layers.regions)
+    return quality.quality_report(store.write_all(marts, "gold"), layers.regions)
 
 
 def source_referential_integrity(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -138,15 +138,15 @@ def gold_operations(
     """Region mart, ordered by mean delivery days, slowest region first."""
     regions = region_delivery_performance(sequenced, enriched)
     slow = slow_states_by_region(regions, slow_delivery_states(sequenced, enriched, days), empty_label)
-    slowest = slowest_category(category_delivery_days(details, enriched))
+    slowest = slowest_category(category_delivery_days(details, enriched)).select(
+        F.struct("product_category_english", "avg_category_delivery_days").alias("slowest")
+    )
+    platform = slowest.scalar()
     return (
         regions.join(slow, "customer_region", "left")
+        .withColumn("platform_slowest_category_name", platform.getField("product_category_english"))
         .withColumn(
-            "platform_slowest_category_name", slowest.select("product_category_english").scalar()
-        )
-        .withColumn(
-            "platform_slowest_category_avg_days",
-            slowest.select("avg_category_delivery_days").scalar(),
+            "platform_slowest_category_avg_days", platform.getField("avg_category_delivery_days")
         )
         .orderBy(F.desc_nulls_last("region_avg_delivery_time_days"), "customer_region")
         .select(

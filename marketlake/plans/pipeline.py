@@ -78,26 +78,23 @@ def build_gold(stored_silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def refresh_layers(sources: SourceFolder, store: TableStore) -> DataFrame:
-    """Store seed, bronze, silver and gold in dependency order; one row count per table."""
-    stored: list[tuple[str, str]] = []
-    store.write(load_state_regions(sources.spark, sources.path("state_regions")), "seed", "state_regions")
-    stored.append(("seed", "state_regions"))
-    regions = store.read("seed", "state_regions")
-
-    bronze = {}
-    for source, table in BRONZE_TABLES.items():
-        bronze[table] = store.write(bronze_copy(sources.table(source), source), "bronze", table)
-        stored.append(("bronze", table))
-
-    stored_silver = {}
-    for table, df in build_silver(bronze, regions).items():
-        stored_silver[table] = store.write(df, "silver", table)
-        stored.append(("silver", table))
-
-    for table, df in build_gold(stored_silver).items():
-        store.write(df, "gold", table)
-        stored.append(("gold", table))
+    """Store seed, bronze, silver and gold in dependency order; one row count per table.
 
+    The tables of one layer are independent of each other and are written as concurrent jobs;
+    a layer starts only after every table of the previous layer is stored.
+    """
+    seed = store.write_all(
+        {"state_regions": load_state_regions(sources.spark, sources.path("state_regions"))}, "seed"
+    )
+    bronze = store.write_all(
+        {table: bronze_copy(sources.table(source), source) for source, table in BRONZE_TABLES.items()},
+        "bronze",
+    )
+    stored_silver = store.write_all(build_silver(bronze, seed["state_regions"]), "silver")
+    gold = store.write_all(build_gold(stored_silver), "gold")
+
+    stored = [("seed", name) for name in seed] + [("bronze", name) for name in bronze]
+    stored += [("silver", name) for name in stored_silver] + [("gold", name) for name in gold]
     counts = [
         store.read(layer, table).agg(
             F.lit(layer).alias("layer"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +50,18 @@ class TableStore:
         df.write.mode("overwrite").parquet(path)
         return self.read(layer, name)
 
+    def write_all(self, tables: dict[str, DataFrame], layer: str) -> dict[str, DataFrame]:
+        """Replace several independent tables of one layer, as concurrent Spark jobs.
+
+        Returns when every table is stored. Each write is its own job, so small tables share the
+        cluster instead of queueing behind each other.
+        """
+        if len(tables) <= 1:
+            return {name: self.write(df, layer, name) for name, df in tables.items()}
+        with ThreadPoolExecutor(max_workers=min(len(tables), 8)) as pool:
+            futures = {name: pool.submit(self.write, df, layer, name) for name, df in tables.items()}
+            return {name: future.result() for name, future in futures.items()}
+
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 
