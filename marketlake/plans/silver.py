@@ -68,40 +68,65 @@ def on_time_flag(status: F.Column, delay_days: F.Column, late_is_false: bool = F
     return flag
 
 
+def order_installment_flag(orders: DataFrame, totals: DataFrame) -> DataFrame:
+    """Every order with its payment totals and ``is_installment_payment``.
+
+    The flag is true when the highest installment count is above 1, and false for orders
+    without any payment.
+    """
+    return orders.join(totals, "order_id", "left").withColumn(
+        "is_installment_payment",
+        F.coalesce(F.col("max_payment_installments") > 1, F.lit(False)),
+    )
+
+
+def order_delivery_durations(orders: DataFrame) -> DataFrame:
+    """Adds the three timestamps under their silver names and the three day spans.
+
+    Spans count calendar-date boundaries: actual = delivered - purchased, estimated = estimate -
+    purchased, delay = delivered - estimate (negative when early); NULL when a time is missing.
+    """
+    timed = orders.withColumns(
+        {
+            "purchased_at": F.col("order_purchase_timestamp").cast("timestamp"),
+            "delivered_at": F.col("order_delivered_customer_date").cast("timestamp"),
+            "estimated_delivery_at": F.col("order_estimated_delivery_date").cast("timestamp"),
+        }
+    )
+    return timed.withColumns(
+        {
+            "actual_delivery_days": day_span(F.col("purchased_at"), F.col("delivered_at")),
+            "estimated_delivery_days": day_span(
+                F.col("purchased_at"), F.col("estimated_delivery_at")
+            ),
+            "delivery_delay_days": day_span(F.col("estimated_delivery_at"), F.col("delivered_at")),
+        }
+    )
+
+
+def order_on_time_flag(durations: DataFrame, late_is_false: bool = False) -> DataFrame:
+    """Adds ``is_delivered_on_time`` from the status and the delay (see ``on_time_flag``)."""
+    return durations.withColumn(
+        "is_delivered_on_time",
+        on_time_flag(F.col("order_status"), F.col("delivery_delay_days"), late_is_false),
+    )
+
+
 def silver_orders_enriched(
     orders: DataFrame, payments: DataFrame, late_is_false: bool = False
 ) -> DataFrame:
     """One row per order: payment totals, installment flag, day spans and the on-time flag."""
     totals = payments_per_order(payments).drop("payment_rows")
-    o = orders.select(
+    base = orders.select(
         "order_id",
         "customer_id",
         "order_status",
-        F.col("order_purchase_timestamp").cast("timestamp").alias("purchased_at"),
-        F.col("order_delivered_customer_date").cast("timestamp").alias("delivered_at"),
-        F.col("order_estimated_delivery_date").cast("timestamp").alias("estimated_delivery_at"),
-    )
-    joined = o.join(totals, "order_id", "left")
-    delay = day_span(F.col("estimated_delivery_at"), F.col("delivered_at"))
-    return joined.select(
-        "order_id",
-        "customer_id",
-        "order_status",
-        "purchased_at",
-        "delivered_at",
-        "estimated_delivery_at",
-        "total_order_value",
-        "max_payment_installments",
-        F.coalesce(F.col("max_payment_installments") > 1, F.lit(False)).alias(
-            "is_installment_payment"
-        ),
-        day_span(F.col("purchased_at"), F.col("delivered_at")).alias("actual_delivery_days"),
-        day_span(F.col("purchased_at"), F.col("estimated_delivery_at")).alias(
-            "estimated_delivery_days"
-        ),
-        delay.alias("delivery_delay_days"),
-        on_time_flag(F.col("order_status"), delay, late_is_false).alias("is_delivered_on_time"),
+        "order_purchase_timestamp",
+        "order_delivered_customer_date",
+        "order_estimated_delivery_date",
     )
+    flagged = order_installment_flag(order_delivery_durations(base), totals)
+    return order_on_time_flag(flagged, late_is_false).select(*ENRICHED_COLUMNS)
 
 
 def product_category_translated(products: DataFrame, translation: DataFrame) -> DataFrame:
@@ -110,11 +135,14 @@ def product_category_translated(products: DataFrame, translation: DataFrame) ->
     The category text must equal a translation key exactly (case and spaces matter).
     """
     t = bounded_broadcast(
-        translation.select("product_category_name", "product_category_name_english"), LOOKUP_ROWS
+        translation.select("product_category_name", "product_category_name_english").dropDuplicates(
+            ["product_category_name"]
+        ),
+        LOOKUP_ROWS,
     )
-    return products.select("product_id", "product_category_name").join(
-        t, "product_category_name", "left"
-    ).select(
+    return products.select("product_id", "product_category_name").dropDuplicates(
+        ["product_id"]
+    ).join(t, "product_category_name", "left").select(
         "product_id",
         F.coalesce("product_category_name_english", "product_category_name").alias(
             "product_category_english"
@@ -127,7 +155,9 @@ def silver_order_items_details(
 ) -> DataFrame:
     """Each order item with its seller's state and its English category.
 
-    Items naming an unknown product or seller are kept with NULLs. Products and sellers grow with
+    Items naming an unknown product or seller are kept with NULLs, and every item keeps exactly
+    one row: products and sellers are made distinct on their keys, which also lets Catalyst drop
+    these joins from plans that read no product or seller column. Products and sellers grow with
     the data, so their join strategy is left to adaptive execution, which also splits the
     partitions of a seller that holds a large share of the items.
     """
@@ -143,7 +173,11 @@ def silver_order_items_details(
             "shipping_limit_date",
         )
         .join(categories, "product_id", "left")
-        .join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
+        .join(
+            sellers.select("seller_id", "seller_state").dropDuplicates(["seller_id"]),
+            "seller_id",
+            "left",
+        )
         .select(
             "order_id",
             "order_item_id",

@@ -65,11 +65,10 @@ class TableStore:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 
-    def exists(self, layer: str, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(os.path.join(self.path(layer, name), "_SUCCESS"))
-        return path.getFileSystem(conf).exists(path)
+
+def materialize_table(df: DataFrame, store: TableStore, layer: str, name: str) -> DataFrame:
+    """Replace ``layer.name`` of the store in full with ``df`` and return the stored table."""
+    return store.write(df, layer, name)
 
 
 def use_utc(spark: SparkSession) -> None:
