@@ -19,7 +19,7 @@ from marketlake.plans import (
     estimates,
     experience,
     operations,
-    pipeline,
+    refresh,
     quality,
     sellers,
     silver,
@@ -563,7 +563,7 @@ def stratified_order_sample(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the lookup, bronze, silver and gold in order; return each table's row count."""
     layers = Layers(spark, source_dir)
-    return pipeline.refresh_layers(layers.sources, layers.store("refresh"))
+    return refresh.refresh_layers(layers.sources, layers.store("refresh"))
 
 
 def incremental_orders_enriched_merge(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -581,9 +581,9 @@ def incremental_orders_enriched_merge(spark: SparkSession, source_dir: str) -> D
     exists = False
     for m in order + order[:1]:
         batch = orders.filter(month == m)
-        pipeline.merge_orders_batch(spark, table, batch, payments, exists)
+        refresh.merge_orders_batch(spark, table, batch, payments, exists)
         exists = True
-    return pipeline.read_enriched_table(spark, table)
+    return refresh.read_enriched_table(spark, table)
 
 
 def hash_month(label: str) -> int:

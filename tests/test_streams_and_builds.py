@@ -14,7 +14,7 @@ from compare import diff_rows
 from pyspark.sql import functions as F
 
 from marketlake import jobs
-from marketlake.plans import pipeline, silver
+from marketlake.plans import refresh, silver
 from marketlake.sources.readers import SourceFolder
 from marketlake.sources.store import TableStore
 from marketlake.streaming import jobs as streams
@@ -104,8 +104,8 @@ def test_incremental_merge_equals_full_build(spark, small):
     quarter = F.quarter("order_purchase_timestamp")
     batches = [orders.filter(quarter == q) for q in (3, 1, 4, 2)]
     for i, batch in enumerate(batches + batches[:2]):
-        pipeline.merge_orders_batch(spark, table, batch, payments, exists=i > 0)
-    got = pipeline.read_enriched_table(spark, table)
+        refresh.merge_orders_batch(spark, table, batch, payments, exists=i > 0)
+    got = refresh.read_enriched_table(spark, table)
     expected = silver.silver_orders_enriched(orders, payments)
     assert got.count() == orders.count()
     assert not diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
@@ -115,10 +115,10 @@ def test_changed_order_is_replaced_not_duplicated(spark, small):
     sources = SourceFolder(spark, small)
     orders, payments = sources.shop_orders, sources.order_payments
     table = os.path.join(tempfile.mkdtemp(prefix="merge-"), "enriched")
-    pipeline.merge_orders_batch(spark, table, orders, payments, exists=False)
+    refresh.merge_orders_batch(spark, table, orders, payments, exists=False)
     one = orders.limit(1).withColumn("order_status", F.lit("canceled"))
-    pipeline.merge_orders_batch(spark, table, one, payments, exists=True)
-    got = pipeline.read_enriched_table(spark, table)
+    refresh.merge_orders_batch(spark, table, one, payments, exists=True)
+    got = refresh.read_enriched_table(spark, table)
     order_id = one.first()["order_id"]
     assert got.count() == orders.count()
     assert got.filter(F.col("order_id") == order_id).first()["order_status"] == "canceled"
@@ -127,8 +127,8 @@ def test_changed_order_is_replaced_not_duplicated(spark, small):
 def test_refresh_layers_is_repeatable(spark, tiny):
     sources = SourceFolder(spark, tiny)
     store = TableStore(spark, tempfile.mkdtemp(prefix="refresh-"))
-    first = {r["table_name"]: r["row_count"] for r in pipeline.refresh_layers(sources, store).collect()}
-    again = {r["table_name"]: r["row_count"] for r in pipeline.refresh_layers(sources, store).collect()}
+    first = {r["table_name"]: r["row_count"] for r in refresh.refresh_layers(sources, store).collect()}
+    again = {r["table_name"]: r["row_count"] for r in refresh.refresh_layers(sources, store).collect()}
     assert first == again and len(first) == 19
     assert first["bronze_order_payments"] == sources.order_payments.count()
     assert first["silver_orders_enriched"] == sources.shop_orders.count()
