@@ -578,11 +578,11 @@ def incremental_orders_enriched_merge(spark: SparkSession, source_dir: str) -> D
     months = sorted(r[0] for r in orders.select(month).distinct().collect())
     order = sorted(months, key=lambda m: hash_month(m))
     table = layers.store("incremental").path("silver", "silver_orders_enriched")
-    exists = False
+    applied: set[str] = set()
     for m in order + order[:1]:
         batch = orders.filter(month == m)
-        refresh.merge_orders_batch(spark, table, batch, payments, exists)
-        exists = True
+        refresh.merge_orders_batch(spark, table, batch, payments, exists=m in applied)
+        applied.add(m)
     return refresh.read_enriched_table(spark, table)
 
 

@@ -124,17 +124,18 @@ def merge_orders_batch(
 ) -> None:
     """Upsert one batch of orders (with their payments) by order id into the stored table.
 
-    Only the purchase months present in the batch are rewritten. The replacement rows are
-    checkpointed before the write, because they are computed from the partitions being replaced.
+    Only the purchase months present in the batch are rewritten. ``exists`` says whether any of
+    those months may already be stored; if so, the stored rows of those months minus the batch's
+    orders are kept, and the replacement rows are checkpointed before the write because they are
+    computed from the partitions being replaced. Otherwise the batch is a plain insert.
     """
-    fresh = enriched_batch(orders, payments)
+    staged = enriched_batch(orders, payments)
     if exists:
-        months = fresh.select(MONTH_COLUMN).distinct()
+        months = staged.select(MONTH_COLUMN).distinct()
         current = spark.read.parquet(table_path).join(months, MONTH_COLUMN, "left_semi")
-        kept = current.join(fresh.select("order_id"), "order_id", "left_anti")
-        fresh = kept.unionByName(fresh)
-    shared_folder(spark)
-    staged = fresh.checkpoint(eager=True)
+        kept = current.join(staged.select("order_id"), "order_id", "left_anti")
+        shared_folder(spark)
+        staged = kept.unionByName(staged).checkpoint(eager=True)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -146,3 +147,7 @@ def merge_orders_batch(
 def read_enriched_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored enriched orders without the partition column."""
     return spark.read.parquet(table_path).select(*silver.ENRICHED_COLUMNS)
+
+
+# After every batch is applied, the table equals the full silver build.
+INCREMENTAL_ORDERS_ENRICHED_MERGE_SQL = silver.SILVER_ORDERS_ENRICHED_SQL

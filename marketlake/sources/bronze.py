@@ -76,3 +76,24 @@ def store_bronze(sources: SourceFolder, store: TableStore, source_name: str) ->
 def store_seed(spark: SparkSession, path: str, store: TableStore) -> DataFrame:
     """Load the lookup and replace the stored seed table with it."""
     return store.write(load_state_regions(spark, path), "seed", "state_regions")
+
+
+def _copy_sql(name: str) -> str:
+    columns = [
+        f"timezone('UTC', {f.name}) AS {f.name}" if f.dataType.typeName() == "timestamp" else f.name
+        for f in SOURCE_SCHEMAS[name].fields
+    ]
+    return f"SELECT {', '.join(columns)} FROM {name}"
+
+
+# Each bronze table in plain SQL: the source unchanged, timestamps as UTC wall-clock time.
+BRONZE_ORDERS_SQL = _copy_sql("shop_orders")
+BRONZE_CUSTOMERS_SQL = _copy_sql("customers")
+BRONZE_ORDER_ITEMS_SQL = _copy_sql("order_items")
+BRONZE_ORDER_PAYMENTS_SQL = _copy_sql("order_payments")
+BRONZE_ORDER_REVIEWS_SQL = _copy_sql("order_reviews")
+BRONZE_PRODUCTS_SQL = _copy_sql("products")
+BRONZE_SELLERS_SQL = _copy_sql("sellers")
+BRONZE_GEOLOCATION_SQL = _copy_sql("geolocation")
+BRONZE_CATEGORY_TRANSLATION_SQL = _copy_sql("category_translation")
+SEED_STATE_REGIONS_SQL = _copy_sql("state_regions")

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.functions.expressions import MONEY_SUM, day_span, half_up_mean, month_label, percentage
+from marketlake.functions.sql_text import half_up_sql
 from marketlake.plans.silver import DELIVERED, payments_per_order
 from marketlake.sources.schemas import SOURCE_SCHEMAS
 
@@ -242,3 +243,49 @@ def stream_payments_dedup(
     landed = payments_dedup_stream(read_stream(spark, source_dir, "order_payments"))
     run_file_sink(landed, workspace.output, workspace.checkpoint, "payments_dedup")
     return spark.read.parquet(workspace.output).select(*PAYMENT_COLUMNS)
+
+
+# ---------------------------------------------------------------- batch answers in plain SQL
+
+# Monthly orders, delivered orders and paid value over the whole order table.
+STREAM_MONTHLY_ORDER_METRICS_SQL = """
+WITH p AS (SELECT order_id, sum(payment_value) AS v FROM order_payments GROUP BY order_id)
+SELECT strftime(timezone('UTC', o.order_purchase_timestamp), '%Y-%m') AS order_month,
+       CAST(count(*) AS BIGINT) AS orders,
+       CAST(count(CASE WHEN o.order_status = 'delivered' THEN 1 END) AS BIGINT) AS delivered_orders,
+       CAST(sum(p.v) AS DECIMAL(28,2)) AS revenue
+FROM shop_orders o LEFT JOIN p USING (order_id) GROUP BY 1"""
+
+# Items, revenue and freight per seller and shipping-limit day.
+STREAM_SELLER_DAILY_REVENUE_SQL = """
+SELECT seller_id, CAST(timezone('UTC', shipping_limit_date) AS DATE) AS day,
+       CAST(count(*) AS BIGINT) AS items, CAST(sum(price) AS DECIMAL(28,2)) AS revenue,
+       CAST(sum(freight_value) AS DECIMAL(28,2)) AS freight
+FROM order_items GROUP BY 1, 2"""
+
+_DELAY = (
+    "CAST(date_diff('day', CAST(timezone('UTC', order_estimated_delivery_date) AS DATE), "
+    "CAST(timezone('UTC', order_delivered_customer_date) AS DATE)) AS INTEGER)"
+)
+
+# Every late delivered order.
+STREAM_LATE_DELIVERY_ALERTS_SQL = f"""
+SELECT order_id, customer_id, timezone('UTC', order_delivered_customer_date) AS delivered_at,
+       timezone('UTC', order_estimated_delivery_date) AS estimated_delivery_at,
+       {_DELAY} AS delivery_delay_days
+FROM shop_orders
+WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL AND {_DELAY} > 0"""
+
+# Daily review volume and scores over distinct review rows.
+STREAM_REVIEW_DAILY_SCORES_SQL = f"""
+SELECT CAST(timezone('UTC', review_creation_date) AS DATE) AS day, CAST(count(*) AS BIGINT) AS reviews,
+       {half_up_sql('sum(review_score)', 'count(review_score)')} AS avg_score,
+       {half_up_sql('count(CASE WHEN review_score <= 2 THEN 1 END)', 'count(*)', factor=100)}
+           AS low_score_percentage,
+       CAST(count(review_comment_message) AS BIGINT) AS with_message
+FROM (SELECT DISTINCT * FROM order_reviews) GROUP BY 1"""
+
+# Distinct payment rows.
+STREAM_PAYMENTS_DEDUP_SQL = """
+SELECT DISTINCT order_id, payment_sequential, payment_type, payment_installments, payment_value
+FROM order_payments"""

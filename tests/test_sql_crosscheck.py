@@ -10,7 +10,9 @@ from compare import diff_rows, duckdb_over
 
 from marketlake import jobs
 from marketlake.plans import analytics, business, customers, experience, operations, quality
-from marketlake.plans import sellers, silver
+from marketlake.plans import refresh, sellers, silver
+from marketlake.sources import bronze
+from marketlake.streaming import jobs as streams
 
 CASES = [
     ("payments_per_order", silver.PAYMENTS_PER_ORDER_SQL),
@@ -41,6 +43,24 @@ CASES = [
 ]
 CASES += [(name, sql) for name, sql in quality.SQL_STATEMENTS.items()]
 CASES += [(name, sql) for name, sql in analytics.SQL_STATEMENTS.items()]
+CASES += [
+    ("seed_state_regions", bronze.SEED_STATE_REGIONS_SQL),
+    ("bronze_orders", bronze.BRONZE_ORDERS_SQL),
+    ("bronze_customers", bronze.BRONZE_CUSTOMERS_SQL),
+    ("bronze_order_items", bronze.BRONZE_ORDER_ITEMS_SQL),
+    ("bronze_order_payments", bronze.BRONZE_ORDER_PAYMENTS_SQL),
+    ("bronze_order_reviews", bronze.BRONZE_ORDER_REVIEWS_SQL),
+    ("bronze_products", bronze.BRONZE_PRODUCTS_SQL),
+    ("bronze_sellers", bronze.BRONZE_SELLERS_SQL),
+    ("bronze_geolocation", bronze.BRONZE_GEOLOCATION_SQL),
+    ("bronze_category_translation", bronze.BRONZE_CATEGORY_TRANSLATION_SQL),
+    ("incremental_orders_enriched_merge", refresh.INCREMENTAL_ORDERS_ENRICHED_MERGE_SQL),
+    ("stream_monthly_order_metrics", streams.STREAM_MONTHLY_ORDER_METRICS_SQL),
+    ("stream_seller_daily_revenue", streams.STREAM_SELLER_DAILY_REVENUE_SQL),
+    ("stream_late_delivery_alerts", streams.STREAM_LATE_DELIVERY_ALERTS_SQL),
+    ("stream_review_daily_scores", streams.STREAM_REVIEW_DAILY_SCORES_SQL),
+    ("stream_payments_dedup", streams.STREAM_PAYMENTS_DEDUP_SQL),
+]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
