@@ -997,3 +997,36 @@ SQL_STATEMENTS = {
     "category_pair_baskets": CATEGORY_PAIR_BASKETS_SQL,
     "zip_centroids": ZIP_CENTROIDS_SQL,
 }
+
+# A canonical city name per zip prefix for every stored spelling.
+CITY_NAME_STANDARDIZATION_SQL = """
+WITH raw AS (
+    SELECT customer_zip_code_prefix AS z, customer_city AS city FROM customers
+    UNION ALL SELECT seller_zip_code_prefix, seller_city FROM sellers
+    UNION ALL SELECT geolocation_zip_code_prefix, geolocation_city FROM geolocation
+),
+spellings AS (
+    SELECT z, city, count(*) AS occurrences,
+           regexp_replace(trim(strip_accents(lower(city))), '\\s+', ' ', 'g') AS city_key
+    FROM raw WHERE z IS NOT NULL AND city IS NOT NULL GROUP BY z, city
+),
+keys AS (
+    SELECT z, city_key, sum(occurrences) AS key_occurrences
+    FROM spellings GROUP BY z, city_key
+),
+key_names AS (
+    SELECT z, city_key, city AS key_name FROM (
+        SELECT z, city_key, city,
+               row_number() OVER (PARTITION BY z, city_key ORDER BY occurrences DESC, city) AS rn
+        FROM spellings) WHERE rn = 1
+),
+best AS (
+    SELECT z, canonical_city, spelling_groups FROM (
+        SELECT k.z, n.key_name AS canonical_city, count(*) OVER (PARTITION BY k.z) AS spelling_groups,
+               row_number() OVER (PARTITION BY k.z ORDER BY k.key_occurrences DESC, k.city_key) AS rn
+        FROM keys k JOIN key_names n USING (z, city_key)) WHERE rn = 1
+)
+SELECT s.z AS zip_code_prefix, s.city, s.city_key, CAST(s.occurrences AS BIGINT) AS occurrences,
+       b.canonical_city, CAST(b.spelling_groups AS BIGINT) AS spelling_groups
+FROM spellings s JOIN best b USING (z)"""
+SQL_STATEMENTS["city_name_standardization"] = CITY_NAME_STANDARDIZATION_SQL

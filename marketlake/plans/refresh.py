@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.expressions import month_label
 from marketlake.plans import business, customers, experience, operations, sellers, silver
-from marketlake.sources.bronze import bronze_copy, load_state_regions
+from marketlake.sources.bronze import BRONZE_SQL, SEED_STATE_REGIONS_SQL, bronze_copy, load_state_regions
 from marketlake.sources.readers import SourceFolder
 from marketlake.sources.schemas import BRONZE_TABLES
 from marketlake.sources.store import TableStore, shared_folder
@@ -151,3 +151,30 @@ def read_enriched_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 # After every batch is applied, the table equals the full silver build.
 INCREMENTAL_ORDERS_ENRICHED_MERGE_SQL = silver.SILVER_ORDERS_ENRICHED_SQL
+
+
+def _refresh_counts_sql() -> str:
+    statements = [("seed", "state_regions", SEED_STATE_REGIONS_SQL)]
+    statements += [
+        ("bronze", table, BRONZE_SQL[table]) for table in BRONZE_TABLES.values()
+    ]
+    statements += [
+        ("silver", "silver_orders_enriched", silver.SILVER_ORDERS_ENRICHED_SQL),
+        ("silver", "silver_order_items_details", silver.SILVER_ORDER_ITEMS_DETAILS_SQL),
+        ("silver", "silver_reviews_aggregated", silver.SILVER_REVIEWS_AGGREGATED_SQL),
+        ("silver", "silver_customer_orders_sequenced", silver.SILVER_CUSTOMER_ORDERS_SEQUENCED_SQL),
+        ("gold", "gold_business_overview", business.GOLD_BUSINESS_OVERVIEW_SQL),
+        ("gold", "gold_customer_behaviour", customers.GOLD_CUSTOMER_BEHAVIOUR_SQL),
+        ("gold", "gold_operations", operations.GOLD_OPERATIONS_SQL),
+        ("gold", "gold_sellers_performance", sellers.GOLD_SELLERS_PERFORMANCE_SQL),
+        ("gold", "gold_customer_experience", experience.GOLD_CUSTOMER_EXPERIENCE_SQL),
+    ]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{layer}' AS layer, '{table}' AS table_name, CAST(count(*) AS BIGINT) AS row_count "
+        f"FROM ({sql})"
+        for layer, table, sql in statements
+    )
+
+
+# Row count of every stored table, from each table's own SQL.
+REFRESH_LAYERS_SQL = _refresh_counts_sql()

@@ -97,3 +97,16 @@ BRONZE_SELLERS_SQL = _copy_sql("sellers")
 BRONZE_GEOLOCATION_SQL = _copy_sql("geolocation")
 BRONZE_CATEGORY_TRANSLATION_SQL = _copy_sql("category_translation")
 SEED_STATE_REGIONS_SQL = _copy_sql("state_regions")
+
+# The bronze statements by bronze table name.
+BRONZE_SQL = {
+    "bronze_orders": BRONZE_ORDERS_SQL,
+    "bronze_customers": BRONZE_CUSTOMERS_SQL,
+    "bronze_order_items": BRONZE_ORDER_ITEMS_SQL,
+    "bronze_order_payments": BRONZE_ORDER_PAYMENTS_SQL,
+    "bronze_order_reviews": BRONZE_ORDER_REVIEWS_SQL,
+    "bronze_products": BRONZE_PRODUCTS_SQL,
+    "bronze_sellers": BRONZE_SELLERS_SQL,
+    "bronze_geolocation": BRONZE_GEOLOCATION_SQL,
+    "bronze_category_translation": BRONZE_CATEGORY_TRANSLATION_SQL,
+}

@@ -55,6 +55,7 @@ CASES += [
     ("bronze_geolocation", bronze.BRONZE_GEOLOCATION_SQL),
     ("bronze_category_translation", bronze.BRONZE_CATEGORY_TRANSLATION_SQL),
     ("incremental_orders_enriched_merge", refresh.INCREMENTAL_ORDERS_ENRICHED_MERGE_SQL),
+    ("refresh_layers", refresh.REFRESH_LAYERS_SQL),
     ("stream_monthly_order_metrics", streams.STREAM_MONTHLY_ORDER_METRICS_SQL),
     ("stream_seller_daily_revenue", streams.STREAM_SELLER_DAILY_REVENUE_SQL),
     ("stream_late_delivery_alerts", streams.STREAM_LATE_DELIVERY_ALERTS_SQL),
