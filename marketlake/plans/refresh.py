@@ -26,21 +26,6 @@ from marketlake.sources.readers import SourceFolder
 from marketlake.sources.schemas import BRONZE_TABLES
 from marketlake.sources.store import TableStore, shared_folder
 
-SILVER_TABLES = [
-    "silver_orders_enriched",
-    "silver_order_items_details",
-    "silver_reviews_aggregated",
-    "silver_customer_orders_sequenced",
-]
-GOLD_TABLES = [
-    "gold_business_overview",
-    "gold_customer_behaviour",
-    "gold_operations",
-    "gold_sellers_performance",
-    "gold_customer_experience",
-]
-
-
 def build_silver(bronze: dict[str, DataFrame], regions: DataFrame) -> dict[str, DataFrame]:
     """The four silver tables from stored bronze tables and the stored lookup."""
     return {

@@ -30,6 +30,7 @@ from marketlake.functions.expressions import MONEY_SUM, day_span, half_up_mean,
 from marketlake.functions.sql_text import half_up_sql
 from marketlake.plans.silver import DELIVERED, payments_per_order
 from marketlake.sources.schemas import SOURCE_SCHEMAS
+from marketlake.sources.store import shared_folder
 
 BATCH_COLUMN = "_batch_id"
 
@@ -106,12 +107,16 @@ class StreamWorkspace:
 # ---------------------------------------------------------------- aggregating streams
 
 
-def monthly_order_metrics_stream(orders: DataFrame, payments: DataFrame) -> DataFrame:
+def monthly_order_metrics_stream(
+    orders: DataFrame, payments: DataFrame, totals_ready: bool = False
+) -> DataFrame:
     """Per purchase month: orders, delivered orders and paid value, from an order stream.
 
-    Payments are a static table reduced to one total per order before the stream-static join.
+    Payments are a static table reduced to one total per order before the stream-static join;
+    ``totals_ready`` says that ``payments`` already holds those per-order totals.
     """
-    totals = payments_per_order(payments).select("order_id", "total_order_value")
+    totals = payments if totals_ready else payments_per_order(payments)
+    totals = totals.select("order_id", "total_order_value")
     return (
         orders.join(totals, "order_id", "left")
         .groupBy(month_label(F.col("order_purchase_timestamp")).alias("order_month"))
@@ -126,7 +131,13 @@ def monthly_order_metrics_stream(orders: DataFrame, payments: DataFrame) -> Data
 def stream_monthly_order_metrics(
     spark: SparkSession, source_dir: str, payments: DataFrame, workspace: StreamWorkspace
 ) -> DataFrame:
-    metrics = monthly_order_metrics_stream(read_stream(spark, source_dir, "shop_orders"), payments)
+    """Runs the monthly metrics stream. Payment totals are aggregated once and checkpointed to
+    the shared folder, so each micro-batch joins a stored table instead of re-aggregating every
+    payment."""
+    shared_folder(spark)
+    totals = payments_per_order(payments).checkpoint(eager=True)
+    orders = read_stream(spark, source_dir, "shop_orders")
+    metrics = monthly_order_metrics_stream(orders, totals, totals_ready=True)
     run_to_change_log(metrics, workspace.output, workspace.checkpoint, "monthly_order_metrics")
     return latest_per_key(
         spark.read.parquet(workspace.output),
