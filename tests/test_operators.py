@@ -14,8 +14,10 @@ from marketlake.functions.expressions import half_up_ratio, percentage
 from marketlake.operators import checks
 from marketlake.operators.percentiles import lower_percentiles
 from marketlake.operators.ranking import (
+    PART,
     distributed_ntile,
     first_per_group,
+    pinned_ranges,
     sequence_within,
     tile_of,
     top_k_per_group,
@@ -150,3 +152,14 @@ def test_checks_report_planted_faults(spark):
     assert sorted(r[0] for r in checks.check_range(rates, "r", 0, 100).collect()) == [-0.01, 100.01]
     revenue = spark.createDataFrame([(-0.01,), (0.0,), (None,)], "r double")
     assert [r[0] for r in checks.check_non_negative(revenue, "r").collect()] == [-0.01]
+
+
+def test_hot_key_is_spread_over_many_ranges(spark):
+    rows = [("hot" if i % 3 == 0 else f"p{i}", i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "person string, t int")
+    ranged = pinned_ranges(df, [F.col("person"), F.col("t")], num_partitions=12)
+    pieces = ranged.filter(F.col("person") == "hot").select(PART).distinct().count()
+    assert pieces >= 3
+    numbered = sequence_within(df, ["person"], ["t"], "seq", num_partitions=12)
+    hot = sorted(r["seq"] for r in numbered.filter(F.col("person") == "hot").collect())
+    assert hot == list(range(1, 1001))
