@@ -3,7 +3,7 @@
 Centroids collapse the observed points to one row per zip prefix. Clustering then runs over
 prefixes weighted by their order counts (points of one prefix share its centroid), so each round
 is one aggregation over at most as many rows as there are prefixes, and only the k centres
-travel through the driver.
+travel through the Spark driver.
 """
 
 from __future__ import annotations

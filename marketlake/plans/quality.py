@@ -3,7 +3,7 @@
 ``quality_report`` runs the thirteen checks declared for the marts and reports each violation
 count in one table. The source audits (referential integrity, exact repeats, status consistency,
 payment reconciliation, freshness, quarantine) explain where the marts' surprises come from.
-Every audit is a handful of aggregations; none brings rows to the driver.
+Every audit is a handful of aggregations; none brings rows to the Spark driver.
 """
 
 from __future__ import annotations
