@@ -158,6 +158,7 @@ def seller_daily_revenue_stream(items: DataFrame) -> DataFrame:
 def stream_seller_daily_revenue(
     spark: SparkSession, source_dir: str, workspace: StreamWorkspace
 ) -> DataFrame:
+    """Runs the seller-day stream over all available item files and returns the current table."""
     daily = seller_daily_revenue_stream(read_stream(spark, source_dir, "order_items"))
     run_to_change_log(daily, workspace.output, workspace.checkpoint, "seller_daily_revenue")
     return latest_per_key(
@@ -186,6 +187,8 @@ def review_daily_scores_stream(reviews: DataFrame) -> DataFrame:
 def stream_review_daily_scores(
     spark: SparkSession, source_dir: str, workspace: StreamWorkspace
 ) -> DataFrame:
+    """Runs the daily review stream and returns volume, mean score, low-score share and
+    messages per day, exact repeats counted once."""
     daily = review_daily_scores_stream(read_stream(spark, source_dir, "order_reviews"))
     run_to_change_log(daily, workspace.output, workspace.checkpoint, "review_daily_scores")
     latest = latest_per_key(
@@ -224,6 +227,7 @@ def late_delivery_alerts_stream(orders: DataFrame) -> DataFrame:
 def stream_late_delivery_alerts(
     spark: SparkSession, source_dir: str, workspace: StreamWorkspace
 ) -> DataFrame:
+    """Runs the alert stream and returns every alert appended so far, each exactly once."""
     alerts = late_delivery_alerts_stream(read_stream(spark, source_dir, "shop_orders"))
     run_file_sink(alerts, workspace.output, workspace.checkpoint, "late_delivery_alerts")
     return spark.read.parquet(workspace.output)
@@ -251,6 +255,7 @@ def payments_dedup_stream(payments: DataFrame) -> DataFrame:
 def stream_payments_dedup(
     spark: SparkSession, source_dir: str, workspace: StreamWorkspace
 ) -> DataFrame:
+    """Runs the payment landing stream and returns the landed rows, one per distinct row."""
     landed = payments_dedup_stream(read_stream(spark, source_dir, "order_payments"))
     run_file_sink(landed, workspace.output, workspace.checkpoint, "payments_dedup")
     return spark.read.parquet(workspace.output).select(*PAYMENT_COLUMNS)
