@@ -15,6 +15,7 @@ import pytest
 from compare import diff_rows
 from pyspark.sql import functions as F
 
+from marketlake import jobs
 from marketlake.plans import business, sellers
 from marketlake.plans.layers import Layers
 
@@ -93,3 +94,10 @@ def test_repartitioned_inputs_give_the_same_mart(layers):
     got = business.gold_business_overview(enriched, details).collect()
     expected = layers.gold_business_overview().collect()
     assert not diff_rows([tuple(r) for r in got], [tuple(r) for r in expected])
+
+
+@pytest.mark.parametrize(
+    "name", ["top_sellers_per_month", "top_products_per_category", "review_comment_terms"]
+)
+def test_rankings_keep_only_k_rows_per_group_before_the_shuffle(spark, small, name):
+    assert "WindowGroupLimit" in _plan(getattr(jobs, name)(spark, small))
