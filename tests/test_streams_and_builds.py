@@ -128,7 +128,13 @@ def test_refresh_layers_is_repeatable(spark, tiny):
     sources = SourceFolder(spark, tiny)
     store = TableStore(spark, tempfile.mkdtemp(prefix="refresh-"))
     first = {r["table_name"]: r["row_count"] for r in refresh.refresh_layers(sources, store).collect()}
+    marts = {
+        name: [tuple(r) for r in store.read("gold", name).collect()]
+        for name in ("gold_sellers_performance", "gold_customer_experience")
+    }
     again = {r["table_name"]: r["row_count"] for r in refresh.refresh_layers(sources, store).collect()}
+    for name, rows in marts.items():
+        assert not diff_rows(rows, [tuple(r) for r in store.read("gold", name).collect()])
     assert first == again and len(first) == 19
     assert first["bronze_order_payments"] == sources.order_payments.count()
     assert first["silver_orders_enriched"] == sources.shop_orders.count()
