@@ -48,14 +48,19 @@ def delivered_order_sellers(enriched: DataFrame, details: DataFrame) -> DataFram
 
 
 def monthly_metrics(
-    enriched: DataFrame, details: DataFrame, count_order_once: bool = False
+    enriched: DataFrame,
+    details: DataFrame,
+    count_order_once: bool = False,
+    base: DataFrame | None = None,
 ) -> DataFrame:
     """Per purchase month: distinct delivered orders with items and their revenue.
 
     By default an order's payment total is counted once per item row, so an order with n items
-    counts n times. ``count_order_once`` counts each order once.
+    counts n times. ``count_order_once`` counts each order once. ``base`` may pass an already
+    built ``delivered_order_sellers``.
     """
-    base = delivered_order_sellers(enriched, details)
+    if base is None:
+        base = delivered_order_sellers(enriched, details)
     per_order = base.groupBy("month", "order_id").agg(
         F.sum("items").alias("items"), F.max("total_order_value").alias("total_order_value")
     )
@@ -80,9 +85,12 @@ def monthly_revenue_change(monthly: DataFrame) -> DataFrame:
     )
 
 
-def seller_monthly_revenue(details: DataFrame, enriched: DataFrame) -> DataFrame:
+def seller_monthly_revenue(
+    details: DataFrame, enriched: DataFrame, base: DataFrame | None = None
+) -> DataFrame:
     """Item price summed per purchase month and seller over delivered orders; freight excluded."""
-    base = delivered_order_sellers(enriched, details)
+    if base is None:
+        base = delivered_order_sellers(enriched, details)
     return base.groupBy("month", "seller_id").agg(
         F.sum("price_sum").cast(MONEY_SUM).alias("seller_monthly_revenue"),
         F.sum("items").alias("item_rows"),
@@ -102,9 +110,14 @@ def top_seller_per_month(seller_months: DataFrame) -> DataFrame:
 def gold_business_overview(
     enriched: DataFrame, details: DataFrame, count_order_once: bool = False
 ) -> DataFrame:
-    """Monthly mart: orders, revenue, change, active sellers and the top seller, by month."""
-    monthly = monthly_revenue_change(monthly_metrics(enriched, details, count_order_once))
-    seller_months = seller_monthly_revenue(details, enriched)
+    """Monthly mart: orders, revenue, change, active sellers and the top seller, by month.
+
+    One join of delivered orders to their items (reduced per order and seller) feeds both the
+    revenue branch and the seller branch.
+    """
+    base = delivered_order_sellers(enriched, details)
+    monthly = monthly_revenue_change(monthly_metrics(enriched, details, count_order_once, base))
+    seller_months = seller_monthly_revenue(details, enriched, base)
     active = seller_months.groupBy("month").agg(
         F.count(F.lit(1)).alias("active_sellers_this_month")
     )
