@@ -202,3 +202,107 @@ def test_sequence_ties_break_by_order_id(tables):
     assert seq["o3"] == 1 and seq["o8"] == 2
     assert "o6" not in seq
     assert Decimal("120.00") == tables["enriched"].filter("order_id = 'o1'").first()["total_order_value"]
+
+
+def test_marts_of_empty_inputs_are_empty(tables):
+    enriched = tables["enriched"].limit(0)
+    details = tables["details"].limit(0)
+    ratings = tables["ratings"].limit(0)
+    sequenced = tables["sequenced"].limit(0)
+    assert business.gold_business_overview(enriched, details).count() == 0
+    assert customers.gold_customer_behaviour(sequenced, enriched).count() == 0
+    assert operations.gold_operations(sequenced, enriched, details).count() == 0
+    assert sellers.gold_sellers_performance(details, enriched, ratings).count() == 0
+    assert experience.gold_customer_experience(details, ratings, enriched).count() == 0
+
+
+def _orders(spark, n, status="delivered", late_from=None):
+    """n made-up orders of one customer; orders numbered at or above late_from arrive late."""
+    rows = []
+    for i in range(n):
+        late = late_from is not None and i >= late_from
+        rows.append(
+            (f"x{i:03d}", "c1", status, "2019-03-01 10:00:00",
+             "2019-03-12 10:00:00" if late else "2019-03-05 10:00:00", "2019-03-10 00:00:00")
+        )
+    ts = [F.col(c).cast("timestamp") for c in ("p", "d", "e")]
+    return spark.createDataFrame(
+        rows, "order_id string, customer_id string, order_status string, p string, d string, e string"
+    ).select(
+        "order_id", "customer_id", "order_status",
+        ts[0].alias("order_purchase_timestamp"),
+        ts[1].alias("order_delivered_customer_date"),
+        ts[2].alias("order_estimated_delivery_date"),
+    )
+
+
+def _items(spark, orders, seller="s1", category="moveis"):
+    ids = [r[0] for r in orders.select("order_id").collect()]
+    items = spark.createDataFrame(
+        [(o, 1, "p1", seller, "10.00", "1.00") for o in ids],
+        "order_id string, order_item_id int, product_id string, seller_id string, p string, f string",
+    ).select(
+        "order_id", "order_item_id", "product_id", "seller_id",
+        F.col("p").cast("decimal(18,2)").alias("price"),
+        F.col("f").cast("decimal(18,2)").alias("freight_value"),
+        F.lit(None).cast("timestamp").alias("shipping_limit_date"),
+    )
+    products = spark.createDataFrame([("p1", category)], "product_id string, product_category_name string")
+    translation = spark.createDataFrame([], "product_category_name string, product_category_name_english string")
+    sellers_df = spark.createDataFrame([(seller, "SP")], "seller_id string, seller_state string")
+    return silver.silver_order_items_details(items, products, translation, sellers_df)
+
+
+def _no_payments(spark):
+    return spark.createDataFrame([], "order_id string, payment_value decimal(18,2), payment_installments int")
+
+
+def _no_reviews(spark):
+    return silver.silver_reviews_aggregated(
+        spark.createDataFrame([], "review_id string, order_id string, review_score int")
+    )
+
+
+@pytest.mark.parametrize("orders,high_volume", [(100, False), (101, True)])
+def test_high_volume_needs_more_than_100_orders(spark, orders, high_volume):
+    o = _orders(spark, orders)
+    enriched = silver.silver_orders_enriched(o, _no_payments(spark))
+    got = sellers.gold_sellers_performance(_items(spark, o), enriched, _no_reviews(spark)).first()
+    assert got["total_orders_fulfilled"] == orders and got["is_high_volume_seller"] is high_volume
+
+
+def test_rate_of_exactly_80_is_reliable(spark):
+    o = _orders(spark, 10, late_from=8)
+    enriched = silver.silver_orders_enriched(o, _no_payments(spark), late_is_false=True)
+    got = sellers.gold_sellers_performance(_items(spark, o), enriched, _no_reviews(spark)).first()
+    assert got["seller_on_time_delivery_rate_percentage"] == 80.0
+    assert got["is_unreliable_shipper"] is False
+
+
+def test_fewer_than_four_sellers_fill_the_first_tiles(spark):
+    metrics = spark.createDataFrame(
+        [("a", 10.0, 4.0), ("b", 20.0, None)],
+        "seller_id string, total_seller_revenue double, seller_average_review_score double",
+    )
+    got = {r["seller_id"]: (r["revenue_quartile"], r["review_quartile"]) for r in sellers.seller_quartiles(metrics).collect()}
+    assert got == {"a": (1, 2), "b": (2, 1)}
+
+
+def test_zero_revenue_total_gives_null_share(spark):
+    states = spark.createDataFrame(
+        [("SP", 0.0, 1), ("RJ", 0.0, 2)], "customer_state string, revenue double, valued_orders long"
+    ).withColumn("revenue", F.col("revenue").cast("decimal(28,2)"))
+    got = [r["state_revenue_share_percentage"] for r in customers.revenue_share_by_state(states).collect()]
+    assert got == [None, None]
+
+
+def test_no_categorised_items_keeps_the_regions(spark):
+    o = _orders(spark, 3)
+    enriched = silver.silver_orders_enriched(o, _no_payments(spark))
+    details = _items(spark, o, category=None)
+    cust = spark.createDataFrame([("c1", "u1", "SP")], "customer_id string, customer_unique_id string, customer_state string")
+    regions = spark.createDataFrame([("SP", "São Paulo", "Southeast")], "state_code string, state_name string, region string")
+    sequenced = silver.silver_customer_orders_sequenced(cust, o, regions)
+    got = operations.gold_operations(sequenced, enriched, details).collect()
+    assert len(got) == 1 and got[0]["platform_slowest_category_name"] is None
+    assert got[0]["platform_slowest_category_avg_days"] is None

@@ -163,3 +163,12 @@ def test_hot_key_is_spread_over_many_ranges(spark):
     numbered = sequence_within(df, ["person"], ["t"], "seq", num_partitions=12)
     hot = sorted(r["seq"] for r in numbered.filter(F.col("person") == "hot").collect())
     assert hot == list(range(1, 1001))
+
+
+def test_empty_inputs_give_empty_results(spark, skewed):
+    empty = skewed.limit(0)
+    assert sequence_within(empty, ["key"], ["v", "id"], "seq").count() == 0
+    assert sequence_within(empty, [], ["v", "id"], "seq").count() == 0
+    assert distributed_ntile(empty, [F.col("v"), F.col("id")], 4, "t").count() == 0
+    assert lower_percentiles(empty, ["key"], "v", {"p50": 0.5}).count() == 0
+    assert top_k_per_group(empty, ["key"], [F.col("v")], 3).count() == 0
