@@ -192,18 +192,8 @@ def business_overview_count_order_once(spark: SparkSession, source_dir: str) ->
 def seller_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Item revenue per purchase month and seller over delivered orders."""
     layers = Layers(spark, source_dir)
-    s = layers.sources
-    delivered = s.shop_orders.filter(F.col("order_status") == silver.DELIVERED).select(
-        "order_id", F.date_trunc("month", "order_purchase_timestamp").alias("order_month")
-    )
-    items = s.order_items.select("order_id", "seller_id", "price")
-    return (
-        items.join(delivered, "order_id")
-        .groupBy("order_month", "seller_id")
-        .agg(
-            F.sum("price").cast("decimal(28,2)").alias("seller_monthly_revenue"),
-            F.count(F.lit(1)).alias("item_rows"),
-        )
+    return business.seller_monthly_revenue(layers.details, layers.enriched).select(
+        F.col("month").alias("order_month"), "seller_id", "seller_monthly_revenue", "item_rows"
     )
 
 
