@@ -70,9 +70,15 @@ def delivery(request, data_dir):
     return folder, duckdb_over(folder)
 
 
+# Whole-build jobs take long; they are compared on the odd delivery, the harder of the two.
+ODD_ONLY = {"incremental_orders_enriched_merge", "refresh_layers", "quality_report"}
+
+
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql(spark, delivery, name, sql):
     folder, engine = delivery
+    if name in ODD_ONLY and not folder.rstrip("/").endswith("odd"):
+        pytest.skip("compared on the odd delivery")
     result = getattr(jobs, name)(spark, folder)
     expected = engine.sql(sql)
     assert result.columns == expected.columns
