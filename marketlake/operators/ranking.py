@@ -38,16 +38,6 @@ def _same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows.
-
-    Beyond the bound the hint is left off and Spark's own size-checked join selection decides.
-    The check stops reading after ``max_rows + 1`` rows.
-    """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
-
 def pinned_ranges(
     df: DataFrame, keys: Sequence[SortKey], num_partitions: int | None = None
 ) -> DataFrame:

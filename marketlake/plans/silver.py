@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.expressions import MONEY, day_span
 from marketlake.functions.sql_text import with_silver
-from marketlake.operators.ranking import bounded_broadcast, sequence_within
+from marketlake.operators.ranking import sequence_within
 
 DELIVERED = "delivered"
 
@@ -39,10 +39,6 @@ ENRICHED_COLUMNS = [
     "is_delivered_on_time",
 ]
 
-# Upper bound on the rows of a lookup (states, categories) that may be broadcast.
-LOOKUP_ROWS = 100_000
-
-
 def payments_per_order(payments: DataFrame) -> DataFrame:
     """Per order id: exact payment total, highest installment count and payment rows.
 
@@ -132,13 +128,11 @@ def silver_orders_enriched(
 def product_category_translated(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Each product with its English category, else its own category text, else NULL.
 
-    The category text must equal a translation key exactly (case and spaces matter).
+    The category text must equal a translation key exactly (case and spaces matter). The
+    translation table is a small lookup; Spark broadcasts it through its own size check.
     """
-    t = bounded_broadcast(
-        translation.select("product_category_name", "product_category_name_english").dropDuplicates(
-            ["product_category_name"]
-        ),
-        LOOKUP_ROWS,
+    t = translation.select("product_category_name", "product_category_name_english").dropDuplicates(
+        ["product_category_name"]
     )
     return products.select("product_id", "product_category_name").dropDuplicates(
         ["product_id"]
@@ -209,15 +203,12 @@ def customer_order_regions(
     """Each order with its person, state name and region.
 
     Orders of unknown customers, and states that match no state code exactly (NULL, 'XX', lower
-    case, padded), are dropped.
+    case, padded), are dropped. The state lookup is broadcast by Spark's own size check.
     """
-    lookup = bounded_broadcast(
-        regions.select(
-            F.col("state_code").alias("customer_state"),
-            F.col("state_name").alias("customer_state_name"),
-            F.col("region").alias("customer_region"),
-        ),
-        LOOKUP_ROWS,
+    lookup = regions.select(
+        F.col("state_code").alias("customer_state"),
+        F.col("state_name").alias("customer_state_name"),
+        F.col("region").alias("customer_region"),
     )
     c = customers.select("customer_id", "customer_unique_id", "customer_state").join(
         lookup, "customer_state"
