@@ -82,65 +82,59 @@ def platform_repeat_rate(sequenced: DataFrame) -> DataFrame:
     )
 
 
-def revenue_share_by_state(states: DataFrame) -> DataFrame:
-    """Per state with a paid order: revenue, and its percentage of all states' revenue.
-
-    ``states`` is ``state_totals``; the total is taken over that per-state table, which has one
-    row per state of the lookup. A zero total gives NULL instead of failing.
-    """
-    paid = states.filter(F.col("valued_orders") > 0)
+def _revenue_share_columns() -> list[F.Column]:
     grand = F.sum("revenue").over(Window.partitionBy())
-    return paid.select(
-        "customer_state",
+    return [
         money(F.col("revenue")).alias("state_total_revenue"),
         percentage(F.col("revenue"), grand, scale=2).alias("state_revenue_share_percentage"),
-    )
+    ]
 
 
-def aov_by_payment_mode(states: DataFrame) -> DataFrame:
-    """Per state: mean order value of installment orders and of paid-in-full orders (orders with
-    a payment only); NULL when a mode has no order."""
-    return states.select(
-        "customer_state",
+def _aov_columns() -> list[F.Column]:
+    return [
         half_up_mean(F.col("inst_value"), F.col("inst_orders"), scale=2).alias(
             "state_aov_installments"
         ),
         half_up_mean(F.col("full_value"), F.col("full_orders"), scale=2).alias(
             "state_aov_paid_in_full"
         ),
+    ]
+
+
+def revenue_share_by_state(states: DataFrame) -> DataFrame:
+    """Per state with a paid order: revenue, and its percentage of all states' revenue.
+
+    ``states`` is ``state_totals``; the total is taken over that per-state table, which has one
+    row per state of the lookup. A zero total gives NULL instead of failing.
+    """
+    return states.filter(F.col("valued_orders") > 0).select(
+        "customer_state", *_revenue_share_columns()
     )
 
 
+def aov_by_payment_mode(states: DataFrame) -> DataFrame:
+    """Per state: mean order value of installment orders and of paid-in-full orders (orders with
+    a payment only); NULL when a mode has no order."""
+    return states.select("customer_state", *_aov_columns())
+
+
 def gold_customer_behaviour(sequenced: DataFrame, enriched: DataFrame) -> DataFrame:
     """State mart, highest revenue first; a state none of whose orders has a payment is left out.
 
-    The three parts come from one per-state aggregate, joined on the state (a lookup-sized key).
+    Revenue share, repeat buyers and order value by payment mode are all projected from one
+    per-state aggregate, so the mart needs no join after the aggregation.
     """
-    states = state_totals(sequenced, enriched)
-    repeat = states.select(
+    states = state_totals(sequenced, enriched).filter(F.col("valued_orders") > 0)
+    return states.select(
         "customer_state",
+        *_revenue_share_columns(),
         F.col("customers").alias("state_total_customers"),
         F.col("repeat_customers").alias("state_repeat_customers"),
         percentage(F.col("repeat_customers"), F.col("customers")).alias(
             "state_repeat_buyer_rate_percentage"
         ),
-    )
-    return (
-        revenue_share_by_state(states)
-        .join(repeat, "customer_state")
-        .join(aov_by_payment_mode(states), "customer_state")
-        .orderBy(F.desc("state_total_revenue"), "customer_state")
-        .select(
-            "customer_state",
-            "state_total_revenue",
-            "state_revenue_share_percentage",
-            "state_total_customers",
-            "state_repeat_customers",
-            "state_repeat_buyer_rate_percentage",
-            "state_aov_installments",
-            "state_aov_paid_in_full",
-        )
-    )
+        *_aov_columns(),
+    ).orderBy(F.desc("state_total_revenue"), "customer_state")
 
 
 def _hu(n, d, factor=1):

@@ -135,30 +135,39 @@ def gold_operations(
     days: float = 20,
     empty_label: str = "",
 ) -> DataFrame:
-    """Region mart, ordered by mean delivery days, slowest region first."""
-    regions = region_delivery_performance(sequenced, enriched)
-    slow = slow_states_by_region(regions, slow_delivery_states(sequenced, enriched, days), empty_label)
+    """Region mart, ordered by mean delivery days, slowest region first.
+
+    Regional figures and the list of slow states come from one aggregation of the per-state
+    sums; the slowest category is a one-row scalar subquery.
+    """
+    states = state_delivery_stats(sequenced, enriched)
+    slow = (F.col("timed") > 0) & (F.col("days") > F.col("timed") * F.lit(days))
+    regions = (
+        states.filter(F.col("customer_region").isNotNull())
+        .groupBy("customer_region")
+        .agg(
+            *[F.sum(c).alias(c) for c in ["orders", "on_time", "flagged", "days", "timed"]],
+            F.sort_array(F.collect_list(F.when(slow, F.col("customer_state")))).alias("slow"),
+        )
+    )
     slowest = slowest_category(category_delivery_days(details, enriched)).select(
         F.struct("product_category_english", "avg_category_delivery_days").alias("slowest")
     )
     platform = slowest.scalar()
-    return (
-        regions.join(slow, "customer_region", "left")
-        .withColumn("platform_slowest_category_name", platform.getField("product_category_english"))
-        .withColumn(
-            "platform_slowest_category_avg_days", platform.getField("avg_category_delivery_days")
-        )
-        .orderBy(F.desc_nulls_last("region_avg_delivery_time_days"), "customer_region")
-        .select(
-            "customer_region",
-            "total_orders_delivered",
-            "region_on_time_delivery_rate_percentage",
-            "region_avg_delivery_time_days",
-            "platform_slowest_category_name",
-            "platform_slowest_category_avg_days",
-            "slow_states_in_this_region",
-        )
-    )
+    slow_list = F.when(F.size("slow") > 0, F.concat_ws(", ", "slow")).otherwise(F.lit(empty_label))
+    return regions.select(
+        "customer_region",
+        F.col("orders").alias("total_orders_delivered"),
+        percentage(F.col("on_time"), F.col("flagged")).alias(
+            "region_on_time_delivery_rate_percentage"
+        ),
+        half_up_mean(F.col("days"), F.col("timed")).alias("region_avg_delivery_time_days"),
+        platform.getField("product_category_english").alias("platform_slowest_category_name"),
+        platform.getField("avg_category_delivery_days").alias(
+            "platform_slowest_category_avg_days"
+        ),
+        slow_list.alias("slow_states_in_this_region"),
+    ).orderBy(F.desc_nulls_last("region_avg_delivery_time_days"), "customer_region")
 
 
 def region_category_delivery_days(
