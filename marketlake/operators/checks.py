@@ -6,7 +6,7 @@ shown, and it never stops the tables it inspects from being stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -49,3 +49,20 @@ def check_range(df: DataFrame, column: str, low: float, high: float) -> DataFram
 def check_non_negative(df: DataFrame, column: str) -> DataFrame:
     """Rows whose ``column`` is below 0; zero and NULL pass."""
     return df.filter(F.col(column) < 0)
+
+
+def distinct_row_count(df: DataFrame) -> Column:
+    """Exact number of distinct rows of ``df`` (NULL equal to NULL), as a scalar subquery.
+
+    Rows are first counted per 64-bit hash of their full content, which ships only the hash
+    through the shuffle. Only rows whose hash occurs more than once (true repeats, or rare hash
+    collisions) are compared in full, so wide rows with long texts are shuffled only when they
+    may be repeats.
+    """
+    columns = [F.col(c) for c in df.columns]
+    hashed = df.withColumn("_row_hash", F.xxhash64(F.struct(*columns)))
+    per_hash = hashed.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("_rows"))
+    single = per_hash.filter(F.col("_rows") == 1).agg(F.count(F.lit(1))).scalar()
+    shared = per_hash.filter(F.col("_rows") > 1).select("_row_hash")
+    repeated = hashed.join(shared, "_row_hash", "left_semi").distinct().agg(F.count(F.lit(1))).scalar()
+    return single + repeated

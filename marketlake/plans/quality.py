@@ -21,6 +21,7 @@ from marketlake.operators.checks import (
     check_range,
     check_relationship,
     check_unique,
+    distinct_row_count,
 )
 from marketlake.plans import business, experience, operations, sellers
 from marketlake.sources.readers import SourceFolder
@@ -130,7 +131,7 @@ def source_referential_integrity(sources: SourceFolder) -> DataFrame:
 
 def duplicate_rows(df: DataFrame, name: str) -> DataFrame:
     """One row: total rows, distinct rows (NULL equal to NULL) and exact repeats."""
-    distinct = df.distinct().agg(F.count(F.lit(1))).scalar()
+    distinct = distinct_row_count(df)
     total = df.agg(F.count(F.lit(1)).alias("total_rows")).withColumn("distinct_rows", distinct)
     return total.select(
         F.lit(name).alias("source_table"),

@@ -172,3 +172,11 @@ def test_empty_inputs_give_empty_results(spark, skewed):
     assert distributed_ntile(empty, [F.col("v"), F.col("id")], 4, "t").count() == 0
     assert lower_percentiles(empty, ["key"], "v", {"p50": 0.5}).count() == 0
     assert top_k_per_group(empty, ["key"], [F.col("v")], 3).count() == 0
+
+
+def test_distinct_row_count_matches_distinct(spark, skewed):
+    rows = skewed.unionByName(skewed.limit(40)).unionByName(
+        spark.createDataFrame([(None, None, None), (None, None, None)], "key string, v int, id int")
+    )
+    got = rows.agg(F.count(F.lit(1))).withColumn("d", checks.distinct_row_count(rows)).first()["d"]
+    assert got == rows.distinct().count() == 601
