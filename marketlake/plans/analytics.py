@@ -546,18 +546,24 @@ def review_comment_terms(reviews: DataFrame, top: int = 20, min_length: int = 2)
     """The most frequent terms of review messages per star score.
 
     Messages are NFKC-normalised and lower-cased, split at everything that is not a letter or
-    digit; a term counts once per review row. Counts are combined map-side and the top-k filter
-    keeps at most ``top`` rows per score on each task before the final ranking.
+    digit; a term counts once per review row. Distinct rows are first reduced to one row per
+    score and message with the number of rows carrying it, so each distinct text is normalised
+    once. Counts are combined map-side and the top-k filter keeps at most ``top`` rows per score
+    on each task before the final ranking.
     """
     messages = (
         reviews.distinct()
         .filter(F.col("review_comment_message").isNotNull())
-        .select("review_score", nfkc_lower(F.col("review_comment_message")).alias("text"))
+        .groupBy("review_score", "review_comment_message")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select("review_score", "rows", nfkc_lower(F.col("review_comment_message")).alias("text"))
     )
     counted = (
-        messages.select("review_score", F.explode(terms(F.col("text"), min_length)).alias("term"))
+        messages.select(
+            "review_score", "rows", F.explode(terms(F.col("text"), min_length)).alias("term")
+        )
         .groupBy("review_score", "term")
-        .agg(F.count(F.lit(1)).alias("reviews"))
+        .agg(F.sum("rows").alias("reviews"))
     )
     ranked = top_k_per_group(counted, ["review_score"], [F.desc("reviews"), F.asc("term")], top)
     return ranked.select("review_score", F.col("rank").cast("int"), "term", "reviews")
