@@ -3,12 +3,14 @@
 Spark has no Unicode normalisation function, so the normalisation itself is a vectorised pandas
 UDF (one Arrow batch at a time, Python's ``unicodedata``); splitting, counting and ranking stay in
 Spark's own functions.
+
+The UDF bodies are defined inside the functions that build them. That makes Spark ship their code
+to the Python workers by value, so executors need only the standard library and pandas, not this
+package.
 """
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,30 +20,31 @@ from pyspark.sql import types as T
 TERM_SEPARATOR = r"[^\p{L}\p{N}]+"
 
 
-def _nfkc_lower(text: str | None) -> str | None:
-    if text is None:
-        return None
-    return unicodedata.normalize("NFKC", text).lower()
-
+def nfkc_lower(text: Column) -> Column:
+    """Unicode NFKC form, lower-cased: composed and decomposed accents become equal."""
 
-def _fold(text: str | None) -> str | None:
-    if text is None:
-        return None
-    decomposed = unicodedata.normalize("NFKD", text)
-    stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return " ".join(stripped.lower().split())
+    def normalise(texts: pd.Series) -> pd.Series:
+        import unicodedata
 
+        return texts.map(lambda t: unicodedata.normalize("NFKC", t).lower(), na_action="ignore")
 
-@F.pandas_udf(T.StringType())
-def nfkc_lower(texts: pd.Series) -> pd.Series:
-    """Unicode NFKC form, lower-cased: composed and decomposed accents become equal."""
-    return texts.map(_nfkc_lower, na_action="ignore")
+    return F.pandas_udf(normalise, T.StringType())(text)
 
 
-@F.pandas_udf(T.StringType())
-def folded_name(texts: pd.Series) -> pd.Series:
+def folded_name(text: Column) -> Column:
     """A spelling-insensitive key: accents removed, lower case, single spaces, trimmed."""
-    return texts.map(_fold, na_action="ignore")
+
+    def fold(texts: pd.Series) -> pd.Series:
+        import unicodedata
+
+        def one(t: str) -> str:
+            decomposed = unicodedata.normalize("NFKD", t)
+            stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+            return " ".join(stripped.lower().split())
+
+        return texts.map(one, na_action="ignore")
+
+    return F.pandas_udf(fold, T.StringType())(text)
 
 
 def terms(text: Column, min_length: int = 2) -> Column:
