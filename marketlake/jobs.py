@@ -355,13 +355,9 @@ def raw_orders_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     layers = Layers(spark, source_dir)
     s = layers.sources
-    validated = quality.validate_orders(s.shop_orders, s.customers).withColumn(
-        "outcome", F.when(F.col("reasons") == "", "clean").otherwise("quarantine")
+    _, quarantined = quality.split_validated_orders(
+        s.shop_orders, s.customers, layers.store("validation")
     )
-    store = layers.store("validation")
-    path = store.path("validation", "shop_orders")
-    validated.write.mode("overwrite").partitionBy("outcome").parquet(path)
-    quarantined = spark.read.parquet(f"{path}/outcome=quarantine")
     return quarantined.select("order_id", "order_status", "reasons")
 
 

@@ -25,6 +25,7 @@ from marketlake.operators.checks import (
 )
 from marketlake.plans import business, experience, operations, sellers
 from marketlake.sources.readers import SourceFolder
+from marketlake.sources.store import TableStore
 from marketlake.sources.schemas import SOURCE_SCHEMAS
 
 # The checks declared on the marts: table, column, check.
@@ -218,6 +219,26 @@ def validate_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return flagged.withColumn("reasons", F.concat_ws(",", reasons)).drop("_cid", "_known")
 
 
+def split_validated_orders(
+    orders: DataFrame, customers: DataFrame, store: TableStore
+) -> tuple[DataFrame, DataFrame]:
+    """Store raw orders as the validated table and the quarantine table; return both.
+
+    One scan and one write partitioned by outcome produce both tables; the validated table holds
+    the orders breaking no rule, with their source columns, and the quarantine table the others
+    with their reasons.
+    """
+    path = store.path("validation", "shop_orders")
+    validated = validate_orders(orders, customers).withColumn(
+        "outcome", F.when(F.col("reasons") == "", "clean").otherwise("quarantine")
+    )
+    validated.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    spark = orders.sparkSession
+    clean = spark.read.parquet(f"{path}/outcome=clean").drop("reasons")
+    quarantined = spark.read.parquet(f"{path}/outcome=quarantine")
+    return clean, quarantined
+
+
 def raw_orders_quarantine(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Raw orders that break at least one rule, with their reasons."""
     return validate_orders(orders, customers).filter(F.col("reasons") != "").select(

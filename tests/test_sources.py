@@ -10,6 +10,7 @@ from compare import diff_rows
 from pyspark.sql import functions as F
 
 from marketlake import jobs
+from marketlake.plans import quality
 from marketlake.sources import bronze
 from marketlake.sources.readers import MissingColumnsError, SourceFolder, read_declared
 from marketlake.sources.schemas import BRONZE_TABLES, SOURCE_SCHEMAS
@@ -73,3 +74,15 @@ def test_store_replaces_tables_in_full(spark, tiny):
     store.write(sellers, "bronze", "bronze_sellers")
     again = store.write(sellers.limit(3), "bronze", "bronze_sellers")
     assert again.count() == 3
+
+
+def test_validated_and_quarantined_orders_cover_every_order_once(spark, odd):
+    sources = SourceFolder(spark, odd)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="validation-"))
+    clean, quarantined = quality.split_validated_orders(sources.shop_orders, sources.customers, store)
+    clean_ids = {r[0] for r in clean.select("order_id").collect()}
+    held_ids = {r[0] for r in quarantined.select("order_id").collect()}
+    assert not clean_ids & held_ids
+    assert len(clean_ids) + len(held_ids) == sources.shop_orders.count()
+    assert quarantined.filter(F.col("reasons") == "").count() == 0
+    assert "reasons" not in clean.columns
