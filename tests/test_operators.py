@@ -7,6 +7,8 @@ import random
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -180,3 +182,25 @@ def test_distinct_row_count_matches_distinct(spark, skewed):
     )
     got = rows.agg(F.count(F.lit(1))).withColumn("d", checks.distinct_row_count(rows)).first()["d"]
     assert got == rows.distinct().count() == 601
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.integers(min_value=-(10**15), max_value=10**15),
+            st.integers(min_value=-(10**9), max_value=10**9),
+            st.sampled_from([1, 100]),
+        ),
+        min_size=1,
+        max_size=200,
+    )
+)
+def test_half_up_ratio_matches_decimal_on_random_pairs(spark, pairs):
+    df = spark.createDataFrame(pairs, "n long, d long, f int")
+    plain = df.filter("f = 1").select(half_up_ratio(F.col("n"), F.col("d")).alias("r"))
+    scaled = df.filter("f = 100").select(half_up_ratio(F.col("n"), F.col("d"), factor=100).alias("r"))
+    expected_plain = [_half_up(n, d) for n, d, f in pairs if f == 1]
+    expected_scaled = [_half_up(n, d, 100) for n, d, f in pairs if f == 100]
+    assert [r[0] for r in plain.collect()] == expected_plain
+    assert [r[0] for r in scaled.collect()] == expected_scaled
