@@ -562,7 +562,7 @@ def incremental_orders_enriched_merge(spark: SparkSession, source_dir: str) -> D
     orders, payments = layers.sources.shop_orders, layers.sources.order_payments
     month = F.date_format("order_purchase_timestamp", "yyyy-MM")
     months = sorted(r[0] for r in orders.select(month).distinct().collect())
-    order = sorted(months, key=lambda m: hash_month(m))
+    order = sorted(months, key=_batch_rank)
     table = layers.store("incremental").path("silver", "silver_orders_enriched")
     applied: set[str] = set()
     for m in order + order[:1]:
@@ -572,7 +572,7 @@ def incremental_orders_enriched_merge(spark: SparkSession, source_dir: str) -> D
     return refresh.read_enriched_table(spark, table)
 
 
-def hash_month(label: str) -> int:
+def _batch_rank(label: str) -> int:
     """A fixed pseudo-random rank of a month label, to apply batches out of calendar order."""
     return int.from_bytes(label.encode("utf-8"), "big") * 2654435761 % 1000003
 
