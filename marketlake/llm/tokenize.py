@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
-import re
 import unicodedata
 from collections.abc import Callable, Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import SparkSession
 
-_CACHED_WORDS = 500_000
-_GROUP = 64
+from marketlake.llm.words import WordHasher, Words
+
+_CACHED_WORDS = 1_500_000
 # How these vocabularies cut a word into parts before merging: suffixes, letters, digits, the rest.
 _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
 
 class _WordIds:
-    """Ids of words as bytes, remembered between texts."""
+    """Token ids of words, remembered between texts under the hash of the word.
+
+    All ids lie in one array; ``_at`` tells where those of a word begin and ``_count`` how many there
+    are, by the number under which ``_known`` has the word.
+    """
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
@@ -29,33 +32,56 @@ class _WordIds:
         entries = self._tokenizer.get_vocab(with_added_tokens=False)
         self._ends_part = np.zeros(max(entries.values()) + 1, dtype=bool)
         self._ends_part[[i for entry, i in entries.items() if entry.endswith("</w>")]] = True
-        self._known: dict[str, bytes] = {}
-
-    def of(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        gaps = [i for i, ids in enumerate(found) if ids is None]
-        if gaps:
-            new = dict(self._encode(list({words[i] for i in gaps})))
-            for i in gaps:
-                found[i] = new[words[i]]
-            if len(self._known) + len(new) > _CACHED_WORDS:
-                self._known.clear()
-            self._known.update(new)
-        return found
-
-    def _encode(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Encodes all words as one text and cuts the ids where each word's last part ends."""
-        ids = self._ids(" ".join(words))
-        parts = [1 if word.isalpha() else self._parts(word) for word in words]
-        ends = np.flatnonzero(self._ends_part[ids]) + 1
-        if len(ends) == sum(parts):
-            cuts = np.concatenate([[0], ends])[np.cumsum([0, *parts])] * 4
-            data, cuts = ids.tobytes(), cuts.tolist()
-            yield from ((word, data[a:b]) for word, a, b in zip(words, cuts, cuts[1:]))
-        else:
-            yield from ((word, self._ids(word).tobytes()) for word in words)
-
-    def _ids(self, text: str) -> np.ndarray:
+        self._hasher = WordHasher(lower=True, cut_marks=True)
+        self._reset()
+
+    def _reset(self) -> None:
+        self._known: dict[int, int] = {}
+        self._at, self._count = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
+        self._ids, self._used = np.zeros(1 << 18, np.uint32), 0
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        for _, words in self._hasher.batches(texts):
+            keys, first, word = np.unique(words.hashes, return_index=True, return_inverse=True)
+            numbers = self._numbers(keys, first, words)[word]
+            counts = self._count[numbers]
+            ends = np.concatenate([[0], np.cumsum(counts)])
+            shift = np.repeat(self._at[numbers] - ends[:-1], counts)
+            ids = self._ids[shift + np.arange(ends[-1])]
+            bounds = ends[words.first].tolist()
+            yield from (ids[a:b] for a, b in zip(bounds, bounds[1:]))
+
+    def _numbers(self, keys: np.ndarray, first: np.ndarray, words: Words) -> np.ndarray:
+        if len(self._known) > _CACHED_WORDS:
+            self._reset()
+        keys = keys.tolist()
+        found = list(map(self._known.get, keys))
+        new = [i for i, number in enumerate(found) if number is None]
+        if new:
+            data, at = words.data.tobytes(), first[new]
+            spans = zip(words.starts[at].tolist(), words.ends[at].tolist())
+            ids, counts = self._new([data[a:b].decode("utf-8") for a, b in spans])
+            known = len(self._known)
+            self._at = _with(self._at, known, self._used + np.cumsum(counts) - counts)
+            self._count = _with(self._count, known, counts)
+            self._ids = _with(self._ids, self._used, ids)
+            self._used += len(ids)
+            for number, i in enumerate(new, known):
+                self._known[keys[i]] = found[i] = number
+        return np.array(found, dtype=np.int64)
+
+    def _new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row and the number of each: encoded as one text, cut after their parts."""
+        ids = self._encoded(" ".join(words))
+        parts = np.array([1 if word.isalpha() else self._parts(word) for word in words])
+        ends = np.concatenate([[0], np.flatnonzero(self._ends_part[ids]) + 1])
+        if len(ends) - 1 == parts.sum():
+            return ids, np.diff(ends[np.cumsum(parts)], prepend=0)
+        each = [self._encoded(word) for word in words]
+        return np.concatenate(each), np.array([len(x) for x in each])
+
+    def _encoded(self, text: str) -> np.ndarray:
         found = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(found[0].ids, dtype=np.uint32)
 
@@ -64,13 +90,12 @@ class _WordIds:
         return len(_PARTS.findall(unicodedata.normalize("NFC", word).lower()))
 
 
-def _split(text: str | None) -> list[str]:
-    """Cut at white space; the control characters 1C to 1F are none, though ``str.split`` cuts there."""
-    if not text:
-        return []
-    if re.search("[\x1c-\x1f]", text):
-        return [word for word in re.split(r"[^\S\x1c-\x1f]+", text) if word]
-    return text.split()
+def _with(values: np.ndarray, at: int, added: np.ndarray) -> np.ndarray:
+    """``values`` with ``added`` from ``at`` on, in a larger array when there is no room."""
+    if at + len(added) > len(values):
+        values = np.concatenate([values[:at], np.zeros(at + 2 * len(added), values.dtype)])
+    values[at : at + len(added)] = added
+    return values
 
 
 def word_encoder(
@@ -78,9 +103,9 @@ def word_encoder(
 ) -> Callable[[pa.Array], Iterator[np.ndarray]]:
     """A function for tasks that turns a text column into arrays of token ids, without special tokens.
 
-    Fits vocabularies that split at white space and drop it, so that a word has the same ids in every
-    text. Each worker process keeps the ids of the words it has met: the broadcast object that holds
-    the vocabulary lives as long as the process, and so does the cache inside it.
+    Fits vocabularies that ignore case, split at white space and drop it, so that a word has the same
+    ids in every text. Each worker process keeps the ids of the words it has met: the broadcast object
+    that holds the vocabulary lives as long as the process, and so does the cache inside it.
     """
     shared = spark.sparkContext.broadcast({"vocabulary": vocabulary})
 
@@ -88,10 +113,6 @@ def word_encoder(
         state = shared.value
         if "ids" not in state:
             state["ids"] = _WordIds(state["vocabulary"])
-        values = (text.as_py() for text in texts)
-        while group := [_split(text) for text in islice(values, _GROUP)]:
-            found = iter(state["ids"].of([word for words in group for word in words]))
-            for words in group:
-                yield np.frombuffer(b"".join(islice(found, len(words))), dtype=np.uint32)
+        return state["ids"].encode(texts)
 
     return encode

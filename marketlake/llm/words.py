@@ -40,6 +40,9 @@ _LOWER_BYTE_VALUE[65:91] = _BYTE_VALUE[97:123]
 _IN_WORD = np.ones(256, dtype=bool)
 _IN_WORD[[9, 10, 11, 12, 13, 32]] = False
 
+_IS_MARK = np.isin(np.arange(256), [44, 46])
+_IS_LETTER = np.isin(np.arange(256) | 32, np.arange(97, 123)) & (np.arange(256) < 128)
+
 
 def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     up = np.full(count, _BASE, dtype=np.uint64)
@@ -49,9 +52,14 @@ def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class WordHasher:
-    """Hashes the words of text columns; keeps the power tables between batches."""
+    """Hashes the words of text columns; keeps the power tables between batches.
+
+    ``lower`` reads A to Z as lower case. ``cut_marks`` makes a full stop or comma that closes a word of
+    Latin letters a word of its own, which leaves fewer different words.
+    """
 
-    def __init__(self, lower: bool = False):
+    def __init__(self, lower: bool = False, cut_marks: bool = False):
+        self._cut_marks = cut_marks
         self._values = _LOWER_BYTE_VALUE if lower else _BYTE_VALUE
         self._up, self._down = _powers(_CHUNK)
 
@@ -78,6 +86,9 @@ class WordHasher:
         edges = bounds[(bounds > 0) & (bounds < len(data))]
         edges = edges[inside[edges] & inside[edges + 1]]
         begins[edges] = finishes[edges] = True
+        if self._cut_marks and len(data):
+            marks = 1 + np.flatnonzero(_IS_MARK[data[1:]] & _IS_LETTER[data[:-1]] & ~inside[3:][: len(data) - 1])
+            begins[marks] = finishes[marks] = True
         starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes)
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(self._values[data] * self._up[: len(data)], out=sums[1:])
