@@ -19,6 +19,7 @@ from marketlake.llm import (
     language,
     licenses,
     packing,
+    passages,
     quality,
     toxicity,
     warc,
@@ -118,3 +119,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """License phrases and notices of every document."""
     return licenses.license_scan(_table(spark, folder, "documents"))
+
+
+def unique_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the words of 35-word passages that occur more than once."""
+    cleaned = passages.remove_repeated_passages(_table(spark, folder, "documents"), width=35)
+    return cleaned.select(
+        "doc_id",
+        "cleaned.n_words",
+        "cleaned.n_removed",
+        F.sha2(F.col("cleaned.text").cast("binary"), 256).alias("kept_sha256"),
+    )
