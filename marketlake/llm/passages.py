@@ -111,15 +111,18 @@ def repeated_windows(index: FMIndex, text: np.ndarray, starts: np.ndarray, ends:
 def _segments(hashes: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
     """Anchor, content hash, first window and number of windows of each segment of a text."""
     runs, inner = windows(hashes, _RUN), width - _RUN + 1
-    found = np.lib.stride_tricks.sliding_window_view(runs, inner)
-    anchor = np.arange(len(found)) + np.concatenate(
-        [found[at : at + 4096].argmin(axis=1) for at in range(0, len(found), 4096)]
-    )
-    first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
+    anchor, reach = runs, 1
+    while reach < inner:  # smallest of more and more runs, by overlapping halves
+        step = min(reach, inner - reach)
+        anchor, reach = np.minimum(anchor[:-step], anchor[step:]), reach + step
+    at = np.arange(len(anchor))
+    changed = np.concatenate([[True], anchor[1:] != anchor[:-1]])
+    begun = np.maximum.accumulate(np.where(changed, at, 0))
+    first = np.flatnonzero((at - begun) % inner == 0)
     count = np.diff(first, append=len(anchor))
     whole = windows(hashes, width)  # the first and the last window cover a segment
     content = mix(mix(whole[first]) + whole[first + count - 1] + count.astype(np.uint64))
-    return runs[anchor[first]], content, first, count
+    return anchor[first], content, first, count
 
 
 def _texts(column: pa.Array, hasher: WordHasher):
