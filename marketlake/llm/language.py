@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 _LONGEST = 4
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 150_000
 
 
 def sampled(labelled: DataFrame, key: str, most_rows: int) -> DataFrame:

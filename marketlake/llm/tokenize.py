@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from marketlake.llm.words import WordHasher, Words
 
-_CACHED_WORDS = 1_500_000
+_CACHED_WORDS = 400_000
 # How these vocabularies cut a word into parts before merging: suffixes, letters, digits, the rest.
 _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 

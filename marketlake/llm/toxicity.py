@@ -43,7 +43,7 @@ _TOKEN = regex.compile(r"[\p{L}'’]+|[.!?;:\n]+|[\"“”«»„]")
 _WORD = regex.compile(r"\p{L}+")
 _REACH = 4
 _KINDS = [a + b + c for a in (INSULT, THREAT) for b in (".", TARGET) for c in (".", NEGATION, REPORT)]
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 150_000
 
 
 class Marker:
