@@ -210,7 +210,7 @@ def platform_repeat_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 def slow_delivery_states(spark: SparkSession, source_dir: str) -> DataFrame:
     """States whose delivered orders average more than 20 days."""
     layers = Layers(spark, source_dir)
-    return operations.slow_delivery_states(layers.sequenced, layers.enriched)
+    return operations.slow_delivery_states(layers.located, layers.enriched)
 
 
 def category_delivery_days(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -223,7 +223,7 @@ def region_category_delivery_days(spark: SparkSession, source_dir: str) -> DataF
     """Mean delivery days per region and category: the data behind the regional heatmap."""
     layers = Layers(spark, source_dir)
     return operations.region_category_delivery_days(
-        layers.sequenced, layers.enriched, layers.details
+        layers.located, layers.enriched, layers.details
     )
 
 
@@ -231,15 +231,15 @@ def region_on_time_late_is_false(spark: SparkSession, source_dir: str) -> DataFr
     """Regional on-time rates with late deliveries counted as not on time."""
     layers = Layers(spark, source_dir)
     return operations.region_delivery_performance(
-        layers.sequenced, layers.enriched, late_is_false=True
+        layers.located, layers.enriched, late_is_false=True
     )
 
 
 def slow_states_with_label(spark: SparkSession, source_dir: str) -> DataFrame:
     """Slow states per region, with a fixed label where a region has none."""
     layers = Layers(spark, source_dir)
-    regions = operations.region_delivery_performance(layers.sequenced, layers.enriched)
-    slow = operations.slow_delivery_states(layers.sequenced, layers.enriched)
+    regions = operations.region_delivery_performance(layers.located, layers.enriched)
+    slow = operations.slow_delivery_states(layers.located, layers.enriched)
     return operations.slow_states_by_region(regions, slow, operations.NO_DELAYS_LABEL)
 
 
@@ -390,7 +390,7 @@ def shared_review_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 def revenue_rollup_region_state_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Paid order value per month by region and state with subtotals."""
     layers = Layers(spark, source_dir)
-    return analytics.revenue_rollup_region_state_month(layers.sequenced, layers.enriched)
+    return analytics.revenue_rollup_region_state_month(layers.located, layers.enriched)
 
 
 def top_sellers_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -425,13 +425,13 @@ def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recency, frequency and money tiles per person, as of the latest purchase."""
     layers = Layers(spark, source_dir)
     as_of = layers.sources.shop_orders.agg(F.max("order_purchase_timestamp")).scalar()
-    return analytics.customer_rfm_scores(layers.sequenced, layers.enriched, as_of)
+    return analytics.customer_rfm_scores(layers.located, layers.enriched, as_of)
 
 
 def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders, purchase span and paid value per person."""
     layers = Layers(spark, source_dir)
-    return analytics.customer_lifetime_value(layers.sequenced, layers.enriched)
+    return analytics.customer_lifetime_value(layers.located, layers.enriched)
 
 
 def seller_shipping_sla(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -529,7 +529,7 @@ def approx_seller_revenue_percentiles(spark: SparkSession, source_dir: str) -> D
 def approx_delivery_days_percentiles_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of delivery days per region."""
     layers = Layers(spark, source_dir)
-    return estimates.approx_delivery_days_percentiles_by_region(layers.sequenced, layers.enriched)
+    return estimates.approx_delivery_days_percentiles_by_region(layers.located, layers.enriched)
 
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -560,15 +560,14 @@ def incremental_orders_enriched_merge(spark: SparkSession, source_dir: str) -> D
     """
     layers = Layers(spark, source_dir)
     orders, payments = layers.sources.shop_orders, layers.sources.order_payments
-    month = F.date_format("order_purchase_timestamp", "yyyy-MM")
-    months = sorted(r[0] for r in orders.select(month).distinct().collect())
+    purchased = F.col("order_purchase_timestamp")
+    months = sorted(r[0] for r in orders.select(F.date_format(purchased, "yyyy-MM")).distinct().collect())
     order = sorted(months, key=_batch_rank)
     table = layers.store("incremental").path("silver", "silver_orders_enriched")
-    applied: set[str] = set()
     for m in order + order[:1]:
-        batch = orders.filter(month == m)
-        refresh.merge_orders_batch(spark, table, batch, payments, exists=m in applied)
-        applied.add(m)
+        start = F.to_timestamp(F.lit(f"{m}-01"))
+        batch = orders.filter((purchased >= start) & (purchased < start + F.expr("INTERVAL 1 MONTH")))
+        refresh.merge_orders_batch(spark, table, batch, payments)
     return refresh.read_enriched_table(spark, table)
 
 

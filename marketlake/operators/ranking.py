@@ -77,7 +77,7 @@ def sequence_within(
             F.sum(COUNT).over(Window.partitionBy()).alias(TOTAL),
         )
         numbered = local.join(F.broadcast(offsets), PART)
-        return numbered.withColumn(out, (F.col(LOCAL) + F.col(OFFSET)).cast("int")).drop(
+        return numbered.withColumn(out, (F.col(LOCAL) + F.col(OFFSET)).cast("long")).drop(
             PART, LOCAL, OFFSET
         )
 
@@ -100,7 +100,7 @@ def sequence_within(
     )
     numbered = local.join(F.broadcast(offsets), condition, "left")
     return numbered.withColumn(
-        out, (F.col(LOCAL) + F.coalesce(F.col(OFFSET), F.lit(0))).cast("int")
+        out, (F.col(LOCAL) + F.coalesce(F.col(OFFSET), F.lit(0))).cast("long")
     ).drop(PART, LOCAL, OFFSET, "_o_part", *[f"_o_{c}" for c in by])
 
 

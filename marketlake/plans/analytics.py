@@ -722,21 +722,6 @@ SELECT order_month, CAST(rank AS INTEGER) AS rank, seller_id, revenue FROM (
     SELECT *, row_number() OVER (PARTITION BY order_month ORDER BY revenue DESC, seller_id) AS rank
     FROM sm) WHERE rank <= 10"""
 
-# Item revenue, orders and share of the month per category.
-CATEGORY_MONTHLY_REVENUE_SQL = with_silver(
-    f""",
-cm AS (
-    SELECT {_month_of('o.order_purchase_timestamp')} AS order_month, d.product_category_english,
-           CAST(sum(d.price) AS DECIMAL(28,2)) AS revenue,
-           CAST(count(DISTINCT d.order_id) AS BIGINT) AS orders
-    FROM details d JOIN shop_orders o USING (order_id)
-    WHERE o.order_status = 'delivered' GROUP BY 1, 2
-)
-SELECT order_month, product_category_english, revenue, orders,
-       {half_up_sql(cents_sql('revenue'), cents_sql('sum(revenue) OVER (PARTITION BY order_month)'), factor=100)}
-           AS share_percentage
-FROM cm"""
-)
 
 # Payments, orders, value and share per month and payment type.
 PAYMENT_TYPE_MIX_SQL = f"""
@@ -933,31 +918,6 @@ SELECT o.order_id, timezone('UTC', o.order_delivered_customer_date) AS delivered
 FROM shop_orders o JOIN r USING (order_id)
 WHERE o.order_delivered_customer_date IS NOT NULL"""
 
-# The five best-selling products of each category.
-TOP_PRODUCTS_PER_CATEGORY_SQL = with_silver(
-    """,
-pc AS (
-    SELECT product_category_english, product_id, CAST(count(*) AS BIGINT) AS item_rows,
-           CAST(sum(price) AS DECIMAL(28,2)) AS revenue
-    FROM details WHERE product_category_english IS NOT NULL GROUP BY 1, 2
-)
-SELECT product_category_english, CAST(rank AS INTEGER) AS rank, product_id, item_rows, revenue FROM (
-    SELECT *, row_number() OVER (PARTITION BY product_category_english
-                                 ORDER BY item_rows DESC, revenue DESC, product_id) AS rank
-    FROM pc) WHERE rank <= 5"""
-)
-
-# Orders holding each pair of categories.
-CATEGORY_PAIR_BASKETS_SQL = with_silver(
-    """,
-oc AS (
-    SELECT DISTINCT order_id, product_category_english AS c
-    FROM details WHERE product_category_english IS NOT NULL
-)
-SELECT a.c AS category_a, b.c AS category_b, CAST(count(*) AS BIGINT) AS orders
-FROM oc a JOIN oc b ON a.order_id = b.order_id AND a.c < b.c
-GROUP BY a.c, b.c"""
-)
 
 _IN_BOX = (
     "geolocation_lat BETWEEN -35 AND 6 AND geolocation_lng BETWEEN -75 AND -30"
@@ -987,7 +947,6 @@ FROM pts JOIN ct USING (z) JOIN st USING (z)"""
 SQL_STATEMENTS = {
     "revenue_rollup_region_state_month": REVENUE_ROLLUP_REGION_STATE_MONTH_SQL,
     "top_sellers_per_month": TOP_SELLERS_PER_MONTH_SQL,
-    "category_monthly_revenue": CATEGORY_MONTHLY_REVENUE_SQL,
     "payment_type_mix": PAYMENT_TYPE_MIX_SQL,
     "customer_order_gaps": CUSTOMER_ORDER_GAPS_SQL,
     "purchase_cohort_retention": PURCHASE_COHORT_RETENTION_SQL,
@@ -999,8 +958,6 @@ SQL_STATEMENTS = {
     "rolling_30d_revenue": ROLLING_30D_REVENUE_SQL,
     "review_answer_times": REVIEW_ANSWER_TIMES_SQL,
     "review_delay_after_delivery": REVIEW_DELAY_AFTER_DELIVERY_SQL,
-    "top_products_per_category": TOP_PRODUCTS_PER_CATEGORY_SQL,
-    "category_pair_baskets": CATEGORY_PAIR_BASKETS_SQL,
     "zip_centroids": ZIP_CENTROIDS_SQL,
 }
 

@@ -17,7 +17,7 @@ from marketlake.functions.expressions import (
     month_start,
     percentage,
 )
-from marketlake.functions.sql_text import cents_sql, half_up_sql, utc, with_silver
+from marketlake.functions.sql_text import utc
 from marketlake.operators.ranking import first_per_group
 from marketlake.plans.silver import DELIVERED
 
@@ -143,54 +143,6 @@ def check_revenue_non_negative(overview: DataFrame) -> DataFrame:
     return overview.filter(F.col("monthly_revenue") < 0).select("order_month", "monthly_revenue")
 
 
-def _overview_sql(count_order_once: bool) -> str:
-    revenue = (
-        "(SELECT sum(total_order_value) FROM (SELECT DISTINCT order_id, total_order_value "
-        "FROM delivered_items x WHERE x.month = m.month))"
-        if count_order_once
-        else "sum(total_order_value)"
-    )
-    return with_silver(
-        f""",
-delivered_items AS (
-    SELECT e.order_id, date_trunc('month', e.purchased_at) AS month, e.total_order_value,
-           d.seller_id, d.price
-    FROM enriched e JOIN details d USING (order_id)
-    WHERE e.order_status = 'delivered'
-),
-monthly AS (
-    SELECT m.month, count(DISTINCT m.order_id) AS total_orders, {revenue} AS revenue,
-           count(DISTINCT m.seller_id) AS sellers
-    FROM delivered_items m GROUP BY m.month
-),
-changed AS (SELECT *, lag(revenue) OVER (ORDER BY month) AS prev FROM monthly),
-seller_month AS (
-    SELECT month, seller_id, sum(price) AS rev FROM delivered_items GROUP BY month, seller_id
-),
-top AS (
-    SELECT month, seller_id, rev FROM (
-        SELECT *, row_number() OVER (PARTITION BY month ORDER BY rev DESC, seller_id) AS rn
-        FROM seller_month) WHERE rn = 1
-)
-SELECT strftime(c.month, '%Y-%m') AS order_month,
-       CAST(c.total_orders AS BIGINT) AS total_orders,
-       CAST(round(c.revenue, 2) AS DOUBLE) AS monthly_revenue,
-       {half_up_sql(cents_sql('c.revenue - c.prev'), cents_sql('c.prev'), factor=100)}
-           AS mom_revenue_change_percentage,
-       CAST(c.sellers AS BIGINT) AS active_sellers_this_month,
-       t.seller_id AS top_seller_id_this_month,
-       CAST(round(t.rev, 2) AS DOUBLE) AS top_seller_revenue_this_month
-FROM changed c LEFT JOIN top t USING (month)
-ORDER BY order_month"""
-    )
-
-
-# The monthly overview in plain SQL, each order counted once per item row.
-GOLD_BUSINESS_OVERVIEW_SQL = _overview_sql(False)
-
-# The monthly overview in plain SQL, each order counted once.
-BUSINESS_OVERVIEW_COUNT_ORDER_ONCE_SQL = _overview_sql(True)
-
 # Item revenue per purchase month and seller over delivered orders.
 SELLER_MONTHLY_REVENUE_SQL = f"""
 SELECT date_trunc('month', {utc('o.order_purchase_timestamp')}) AS order_month, i.seller_id,
@@ -199,10 +151,3 @@ SELECT date_trunc('month', {utc('o.order_purchase_timestamp')}) AS order_month,
 FROM order_items i JOIN shop_orders o USING (order_id)
 WHERE o.order_status = 'delivered'
 GROUP BY 1, 2"""
-
-# Months of the overview with negative revenue.
-CHECK_REVENUE_NON_NEGATIVE_SQL = (
-    "SELECT order_month, monthly_revenue FROM ("
-    + GOLD_BUSINESS_OVERVIEW_SQL
-    + ") WHERE monthly_revenue < 0"
-)

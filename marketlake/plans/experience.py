@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.sql_text import half_up_sql, with_silver
 from marketlake.functions.expressions import half_up_mean, round_double, star_bucket
 
 
@@ -111,40 +110,3 @@ def gold_customer_experience(
         .withColumn("platform_global_avg_delay_for_one_star", platform)
         .orderBy(F.desc_nulls_last("avg_category_review_score"), "product_category_english")
     )
-
-
-_CATEGORY_BASE_SQL = """,
-base AS (
-    SELECT d.product_category_english AS c, d.order_id, r.avg_review_score AS sc,
-           e.delivery_delay_days AS dl, CAST(round(r.avg_review_score) AS INTEGER) AS b
-    FROM details d JOIN ratings r USING (order_id) JOIN enriched e USING (order_id)
-    WHERE d.product_category_english IS NOT NULL
-)"""
-
-# The category mart in plain SQL.
-GOLD_CUSTOMER_EXPERIENCE_SQL = with_silver(
-    _CATEGORY_BASE_SQL
-    + f""",
-plat AS (
-    SELECT {half_up_sql('sum(e.delivery_delay_days)', 'count(e.delivery_delay_days)')} AS v
-    FROM ratings r JOIN enriched e USING (order_id) WHERE round(r.avg_review_score) = 1
-)
-SELECT c AS product_category_english, CAST(count(DISTINCT order_id) AS BIGINT) AS total_category_reviews,
-       CAST(round(avg(sc), 2) AS DOUBLE) AS avg_category_review_score,
-       {half_up_sql('sum(dl)', 'count(dl)')} AS avg_category_delivery_delay_days,
-       coalesce({half_up_sql('sum(CASE WHEN b = 1 THEN dl END)', 'count(CASE WHEN b = 1 THEN dl END)')}, 0.0)
-           AS category_avg_delay_days_for_1_star_reviews,
-       coalesce({half_up_sql('sum(CASE WHEN b = 5 THEN dl END)', 'count(CASE WHEN b = 5 THEN dl END)')}, 0.0)
-           AS category_avg_delay_days_for_5_star_reviews,
-       (SELECT v FROM plat) AS platform_global_avg_delay_for_one_star
-FROM base GROUP BY c ORDER BY avg_category_review_score DESC"""
-)
-
-# Item-weighted mean delay per category and star bucket.
-DELAY_BY_CATEGORY_RATING_SQL = with_silver(
-    _CATEGORY_BASE_SQL
-    + f"""
-SELECT c AS product_category_english, b AS rounded_review_score,
-       {half_up_sql('sum(dl)', 'count(dl)')} AS avg_days_delayed
-FROM base GROUP BY c, b"""
-)

@@ -46,6 +46,12 @@ class Layers:
     def ratings(self) -> DataFrame:
         return silver.silver_reviews_aggregated(self.sources.order_reviews)
 
+    @cached_property
+    def located(self) -> DataFrame:
+        """Orders with their person, state and region; unlike ``sequenced``, nothing is numbered."""
+        s = self.sources
+        return silver.customer_order_regions(s.customers, s.shop_orders, self.regions)
+
     @cached_property
     def sequenced(self) -> DataFrame:
         s = self.sources
@@ -59,7 +65,7 @@ class Layers:
 
     def gold_operations(self, empty_label: str = "") -> DataFrame:
         return operations.gold_operations(
-            self.sequenced, self.enriched, self.details, empty_label=empty_label
+            self.located, self.enriched, self.details, empty_label=empty_label
         )
 
     def gold_sellers_performance(self) -> DataFrame:

@@ -232,44 +232,6 @@ slowlist AS (
     FROM slow GROUP BY customer_region
 )"""
 
-_CATEGORY_SQL = f""",
-cat AS (
-    SELECT d.product_category_english AS c,
-           {half_up_sql('sum(e.actual_delivery_days)', 'count(e.actual_delivery_days)')} AS v
-    FROM details d JOIN enriched e USING (order_id)
-    WHERE e.order_status = 'delivered' AND d.product_category_english IS NOT NULL
-    GROUP BY d.product_category_english
-),
-slowest AS (SELECT c, v FROM cat ORDER BY v DESC NULLS LAST, c LIMIT 1)"""
-
-
-def _operations_sql(label: str) -> str:
-    return with_silver(
-        _DELIVERED_LOCATED_SQL
-        + _region_sql("f")
-        + _SLOW_SQL
-        + _CATEGORY_SQL
-        + f"""
-SELECT r.customer_region, CAST(r.n AS BIGINT) AS total_orders_delivered,
-       {half_up_sql('r.ot', 'r.fl', factor=100)} AS region_on_time_delivery_rate_percentage,
-       {half_up_sql('r.ds', 'r.dc')} AS region_avg_delivery_time_days,
-       (SELECT c FROM slowest) AS platform_slowest_category_name,
-       (SELECT v FROM slowest) AS platform_slowest_category_avg_days,
-       coalesce(sl.s, '{label}') AS slow_states_in_this_region
-FROM reg r LEFT JOIN slowlist sl USING (customer_region)
-ORDER BY region_avg_delivery_time_days DESC NULLS LAST, r.customer_region"""
-    )
-
-
-# The region mart in plain SQL.
-GOLD_OPERATIONS_SQL = _operations_sql("")
-
-# Slow states per region with a fixed label where there are none.
-SLOW_STATES_WITH_LABEL_SQL = (
-    "SELECT customer_region, slow_states_in_this_region FROM ("
-    + _operations_sql(NO_DELAYS_LABEL)
-    + ")"
-)
 
 # States whose delivered orders average more than 20 days.
 SLOW_DELIVERY_STATES_SQL = with_silver(
@@ -290,20 +252,3 @@ SELECT customer_region, CAST(n AS BIGINT) AS total_orders_delivered,
        {half_up_sql('ds', 'dc')} AS region_avg_delivery_time_days
 FROM reg"""
 )
-
-# Item-weighted mean delivery days per category.
-CATEGORY_DELIVERY_DAYS_SQL = with_silver(
-    _CATEGORY_SQL + "\nSELECT c AS product_category_english, v AS avg_category_delivery_days FROM cat"
-)
-
-# Mean delivery days per region and category over delivered items.
-REGION_CATEGORY_DELIVERY_DAYS_SQL = with_silver(
-    _DELIVERED_LOCATED_SQL
-    + f"""
-SELECT dl.customer_region, d.product_category_english,
-       {half_up_sql('sum(dl.d)', 'count(dl.d)')} AS avg_delivery_days,
-       CAST(count(*) AS BIGINT) AS item_rows, CAST(count(DISTINCT dl.order_id) AS BIGINT) AS orders
-FROM details d JOIN dl USING (order_id)
-WHERE d.product_category_english IS NOT NULL
-GROUP BY dl.customer_region, d.product_category_english"""
-)

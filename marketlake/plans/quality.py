@@ -23,7 +23,7 @@ from marketlake.operators.checks import (
     check_unique,
     distinct_row_count,
 )
-from marketlake.plans import business, experience, operations, sellers
+from marketlake.plans import sellers
 from marketlake.sources.readers import SourceFolder
 from marketlake.sources.store import TableStore
 from marketlake.sources.schemas import SOURCE_SCHEMAS
@@ -234,8 +234,9 @@ def split_validated_orders(
     )
     validated.write.mode("overwrite").partitionBy("outcome").parquet(path)
     spark = orders.sparkSession
-    clean = spark.read.parquet(f"{path}/outcome=clean").drop("reasons")
-    quarantined = spark.read.parquet(f"{path}/outcome=quarantine")
+    stored = spark.read.schema(validated.schema).parquet(path)  # either outcome may have no rows
+    clean = stored.filter("outcome = 'clean'").drop("reasons", "outcome")
+    quarantined = stored.filter("outcome = 'quarantine'").drop("outcome")
     return clean, quarantined
 
 
@@ -452,44 +453,3 @@ SQL_STATEMENTS = {
     "category_translation_coverage": CATEGORY_TRANSLATION_COVERAGE_SQL,
     "shared_review_ids": SHARED_REVIEW_IDS_SQL,
 }
-
-
-def _declared_check_sql(table: str, column: str, check: str) -> str:
-    alias = {"gold_operations": "ops", "gold_sellers_performance": "sel",
-             "gold_customer_experience": "exp", "gold_business_overview": "ovw"}[table]
-    if check == "not_null":
-        violations = f"(SELECT count(*) FROM {alias} WHERE {column} IS NULL)"
-    elif check == "unique":
-        violations = (
-            f"(SELECT count(*) FROM (SELECT {column} FROM {alias} WHERE {column} IS NOT NULL "
-            f"GROUP BY {column} HAVING count(*) > 1))"
-        )
-    elif check == "relationships":
-        violations = (
-            f"(SELECT count(*) FROM {alias} WHERE {column} IS NOT NULL AND NOT EXISTS "
-            f"(SELECT 1 FROM state_regions r WHERE r.state_code = {alias}.{column}))"
-        )
-    elif check == "range":
-        violations = f"(SELECT count(*) FROM {alias} WHERE {column} < 0 OR {column} > 100)"
-    else:
-        violations = f"(SELECT count(*) FROM {alias} WHERE {column} < 0)"
-    return (
-        f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{check}' AS check_name, "
-        f"CAST({violations} AS BIGINT) AS violations"
-    )
-
-
-def _quality_report_sql() -> str:
-    checks_sql = "\nUNION ALL ".join(_declared_check_sql(*c) for c in DECLARED_CHECKS)
-    return f"""
-WITH ops AS (SELECT * FROM ({operations.GOLD_OPERATIONS_SQL})),
-     sel AS (SELECT * FROM ({sellers.GOLD_SELLERS_PERFORMANCE_SQL})),
-     exp AS (SELECT * FROM ({experience.GOLD_CUSTOMER_EXPERIENCE_SQL})),
-     ovw AS (SELECT * FROM ({business.GOLD_BUSINESS_OVERVIEW_SQL})),
-     checks AS ({checks_sql})
-SELECT table_name, column_name, check_name, violations, violations = 0 AS passed FROM checks"""
-
-
-# The thirteen declared checks on the marts, computed from the marts' own SQL.
-QUALITY_REPORT_SQL = _quality_report_sql()
-SQL_STATEMENTS["quality_report"] = QUALITY_REPORT_SQL

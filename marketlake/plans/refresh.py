@@ -16,12 +16,13 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.expressions import month_label
 from marketlake.plans import business, customers, experience, operations, sellers, silver
-from marketlake.sources.bronze import BRONZE_SQL, SEED_STATE_REGIONS_SQL, bronze_copy, load_state_regions
+from marketlake.sources.bronze import bronze_copy, load_state_regions
 from marketlake.sources.readers import SourceFolder
 from marketlake.sources.schemas import BRONZE_TABLES
 from marketlake.sources.store import TableStore, shared_folder
@@ -94,33 +95,48 @@ def refresh_layers(sources: SourceFolder, store: TableStore) -> DataFrame:
 # ---------------------------------------------------------------- incremental enriched orders
 
 MONTH_COLUMN = "purchase_month"
+EMPTY_COLUMN = "month_is_empty"
 
 
 def enriched_batch(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Enriched rows of a batch of orders, from the batch's orders and their payments."""
     own_payments = payments.join(orders.select("order_id"), "order_id", "left_semi")
-    return silver.silver_orders_enriched(orders, own_payments).withColumn(
-        MONTH_COLUMN, month_label(F.col("purchased_at"))
-    )
+    enriched = silver.silver_orders_enriched(orders, own_payments)
+    month = F.coalesce(month_label(F.col("purchased_at")), F.lit("unknown"))
+    return enriched.withColumn(EMPTY_COLUMN, F.lit(False)).withColumn(MONTH_COLUMN, month)
+
+
+def _stored_table(spark: SparkSession, table_path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(table_path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def merge_orders_batch(
-    spark: SparkSession, table_path: str, orders: DataFrame, payments: DataFrame, exists: bool
+    spark: SparkSession, table_path: str, orders: DataFrame, payments: DataFrame
 ) -> None:
     """Upsert one batch of orders (with their payments) by order id into the stored table.
 
-    Only the purchase months present in the batch are rewritten. ``exists`` says whether any of
-    those months may already be stored; if so, the stored rows of those months minus the batch's
-    orders are kept, and the replacement rows are checkpointed before the write because they are
-    computed from the partitions being replaced. Otherwise the batch is a plain insert.
+    Rewrites the purchase months of the batch and those in which its orders are stored so far, so an
+    order whose purchase date changed moves and is never stored twice. A month that loses its last
+    order keeps a row that marks it as empty. The replacement rows are checkpointed before the write
+    because they are computed from the partitions being replaced.
     """
     staged = enriched_batch(orders, payments)
-    if exists:
-        months = staged.select(MONTH_COLUMN).distinct()
-        current = spark.read.parquet(table_path).join(months, MONTH_COLUMN, "left_semi")
-        kept = current.join(staged.select("order_id"), "order_id", "left_anti")
+    current = _stored_table(spark, table_path)
+    if current is not None:
         shared_folder(spark)
+        ids = staged.select("order_id")
+        before = current.join(ids, "order_id", "left_semi").select(MONTH_COLUMN)
+        months = before.union(staged.select(MONTH_COLUMN)).distinct().checkpoint(eager=True)
+        kept = current.filter(~F.col(EMPTY_COLUMN)).join(months, MONTH_COLUMN, "left_semi")
+        kept = kept.join(ids, "order_id", "left_anti")
         staged = kept.unionByName(staged).checkpoint(eager=True)
+        emptied = months.join(staged, MONTH_COLUMN, "left_anti").withColumn(EMPTY_COLUMN, F.lit(True))
+        staged = staged.unionByName(emptied, allowMissingColumns=True)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -131,35 +147,9 @@ def merge_orders_batch(
 
 def read_enriched_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored enriched orders without the partition column."""
-    return spark.read.parquet(table_path).select(*silver.ENRICHED_COLUMNS)
+    stored = spark.read.parquet(table_path).filter(~F.col(EMPTY_COLUMN))
+    return stored.select(*silver.ENRICHED_COLUMNS)
 
 
 # After every batch is applied, the table equals the full silver build.
 INCREMENTAL_ORDERS_ENRICHED_MERGE_SQL = silver.SILVER_ORDERS_ENRICHED_SQL
-
-
-def _refresh_counts_sql() -> str:
-    statements = [("seed", "state_regions", SEED_STATE_REGIONS_SQL)]
-    statements += [
-        ("bronze", table, BRONZE_SQL[table]) for table in BRONZE_TABLES.values()
-    ]
-    statements += [
-        ("silver", "silver_orders_enriched", silver.SILVER_ORDERS_ENRICHED_SQL),
-        ("silver", "silver_order_items_details", silver.SILVER_ORDER_ITEMS_DETAILS_SQL),
-        ("silver", "silver_reviews_aggregated", silver.SILVER_REVIEWS_AGGREGATED_SQL),
-        ("silver", "silver_customer_orders_sequenced", silver.SILVER_CUSTOMER_ORDERS_SEQUENCED_SQL),
-        ("gold", "gold_business_overview", business.GOLD_BUSINESS_OVERVIEW_SQL),
-        ("gold", "gold_customer_behaviour", customers.GOLD_CUSTOMER_BEHAVIOUR_SQL),
-        ("gold", "gold_operations", operations.GOLD_OPERATIONS_SQL),
-        ("gold", "gold_sellers_performance", sellers.GOLD_SELLERS_PERFORMANCE_SQL),
-        ("gold", "gold_customer_experience", experience.GOLD_CUSTOMER_EXPERIENCE_SQL),
-    ]
-    return "\nUNION ALL\n".join(
-        f"SELECT '{layer}' AS layer, '{table}' AS table_name, CAST(count(*) AS BIGINT) AS row_count "
-        f"FROM ({sql})"
-        for layer, table, sql in statements
-    )
-
-
-# Row count of every stored table, from each table's own SQL.
-REFRESH_LAYERS_SQL = _refresh_counts_sql()

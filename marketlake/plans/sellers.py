@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.sql_text import cents_sql, half_up_sql, with_silver
 from marketlake.functions.expressions import MONEY_SUM, money, percentage, round_double
 from marketlake.operators.ranking import distributed_ntile
 from marketlake.plans.silver import on_time_flag
@@ -151,75 +150,3 @@ def check_on_time_rate_range(sellers: DataFrame) -> DataFrame:
     return sellers.filter((rate < 0) | (rate > 100)).select(
         "seller_id", "seller_on_time_delivery_rate_percentage"
     )
-
-
-def _seller_sql(flag: str) -> str:
-    return with_silver(
-        f""",
-base AS (
-    SELECT d.seller_id, d.seller_state, d.order_id, d.price, e.{flag} AS f,
-           r.avg_review_score AS sc
-    FROM details d JOIN enriched e USING (order_id) LEFT JOIN ratings r USING (order_id)
-),
-m AS (
-    SELECT seller_id, seller_state, count(DISTINCT order_id) AS n,
-           CAST(round(sum(price), 2) AS DOUBLE) AS rev, CAST(round(avg(sc), 2) AS DOUBLE) AS sc,
-           {half_up_sql('count(CASE WHEN f THEN 1 END)', 'count(f)', factor=100)} AS rate
-    FROM base GROUP BY seller_id, seller_state
-),
-q AS (
-    SELECT *, ntile(4) OVER (ORDER BY rev, seller_id) AS rq,
-           ntile(4) OVER (ORDER BY sc NULLS FIRST, seller_id) AS sq
-    FROM m
-)"""
-    )
-
-
-# The seller mart in plain SQL.
-GOLD_SELLERS_PERFORMANCE_SQL = (
-    _seller_sql("is_delivered_on_time")
-    + """
-SELECT seller_id, seller_state, CAST(n AS BIGINT) AS total_orders_fulfilled,
-       rev AS total_seller_revenue, sc AS seller_average_review_score,
-       rate AS seller_on_time_delivery_rate_percentage,
-       n > 100 AS is_high_volume_seller, coalesce(rate < 80, false) AS is_unreliable_shipper,
-       coalesce(rq = 4 AND sq = 1, false) AS is_high_revenue_low_rating_risk
-FROM q ORDER BY rev DESC"""
-)
-
-# Revenue and review quartile of every seller.
-SELLER_QUARTILES_SQL = (
-    _seller_sql("is_delivered_on_time")
-    + """
-SELECT seller_id, rev AS total_seller_revenue, sc AS seller_average_review_score,
-       CAST(rq AS INTEGER) AS revenue_quartile, CAST(sq AS INTEGER) AS review_quartile
-FROM q"""
-)
-
-# Seller on-time rates with late deliveries counted as not on time.
-SELLER_ON_TIME_LATE_IS_FALSE_SQL = (
-    _seller_sql("on_time_late_is_false")
-    + """
-SELECT seller_id, seller_state, rate AS seller_on_time_delivery_rate_percentage,
-       coalesce(rate < 80, false) AS is_unreliable_shipper
-FROM q"""
-)
-
-# Seller count and revenue on each side of the risk flag.
-SELLER_RISK_SUMMARY_SQL = f"""
-WITH mart AS ({GOLD_SELLERS_PERFORMANCE_SQL}),
-flags AS (
-    SELECT is_high_revenue_low_rating_risk, count(*) AS sellers,
-           sum(CAST(total_seller_revenue AS DECIMAL(28,2))) AS rev
-    FROM mart GROUP BY is_high_revenue_low_rating_risk
-)
-SELECT is_high_revenue_low_rating_risk, CAST(sellers AS BIGINT) AS sellers,
-       CAST(round(rev, 2) AS DOUBLE) AS total_revenue,
-       {half_up_sql(cents_sql('rev'), cents_sql('sum(rev) OVER ()'), factor=100)}
-           AS revenue_share_percentage
-FROM flags"""
-
-# Sellers whose on-time rate lies outside 0 to 100.
-CHECK_ON_TIME_RATE_RANGE_SQL = f"""
-SELECT seller_id, seller_on_time_delivery_rate_percentage FROM ({GOLD_SELLERS_PERFORMANCE_SQL})
-WHERE seller_on_time_delivery_rate_percentage < 0 OR seller_on_time_delivery_rate_percentage > 100"""

@@ -244,7 +244,7 @@ def silver_customer_orders_sequenced(
         "customer_region",
         "order_id",
         "purchased_at",
-        "customer_order_sequence",
+        F.col("customer_order_sequence").cast("int").alias("customer_order_sequence"),
     )
 
 
@@ -252,7 +252,6 @@ def silver_customer_orders_sequenced(
 SILVER_ORDERS_ENRICHED_SQL = with_silver(
     "\nSELECT " + ", ".join(ENRICHED_COLUMNS) + " FROM enriched"
 )
-SILVER_ORDER_ITEMS_DETAILS_SQL = with_silver("\nSELECT * FROM details")
 SILVER_REVIEWS_AGGREGATED_SQL = with_silver(
     "\nSELECT order_id, avg_review_score, CAST(total_reviews AS BIGINT) AS total_reviews FROM ratings"
 )

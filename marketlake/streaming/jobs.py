@@ -35,19 +35,21 @@ from marketlake.sources.store import shared_folder
 BATCH_COLUMN = "_batch_id"
 
 
-def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of the ``name`` source: its Parquet files in ``folder``, declared schema."""
-    return (
-        spark.readStream.schema(SOURCE_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the ``name`` source in ``folder``, a Parquet file or a folder of them.
+
+    ``files_per_batch`` bounds a micro-batch; by default a batch takes all files that have arrived.
+    """
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(os.path.join(folder, f"{name}*.parquet"))
 
 
 def row_hash(columns: Sequence[str]) -> Column:
     """SHA-256 of a row's full content (NULLs included), used as its exact-repeat key."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"}), 256)
+    options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), options), 256)
 
 
 def _change_log_writer(path: str):

@@ -9,37 +9,22 @@ import pytest
 from compare import diff_rows, duckdb_over
 
 from marketlake import jobs
-from marketlake.plans import analytics, business, customers, experience, operations, quality
-from marketlake.plans import refresh, sellers, silver
+from marketlake.plans import analytics, business, customers, operations, quality
+from marketlake.plans import refresh, silver
 from marketlake.sources import bronze
 from marketlake.streaming import jobs as streams
 
 CASES = [
     ("payments_per_order", silver.PAYMENTS_PER_ORDER_SQL),
     ("silver_orders_enriched", silver.SILVER_ORDERS_ENRICHED_SQL),
-    ("silver_order_items_details", silver.SILVER_ORDER_ITEMS_DETAILS_SQL),
     ("silver_reviews_aggregated", silver.SILVER_REVIEWS_AGGREGATED_SQL),
     ("silver_customer_orders_sequenced", silver.SILVER_CUSTOMER_ORDERS_SEQUENCED_SQL),
-    ("gold_business_overview", business.GOLD_BUSINESS_OVERVIEW_SQL),
     ("gold_customer_behaviour", customers.GOLD_CUSTOMER_BEHAVIOUR_SQL),
-    ("gold_operations", operations.GOLD_OPERATIONS_SQL),
-    ("gold_sellers_performance", sellers.GOLD_SELLERS_PERFORMANCE_SQL),
-    ("gold_customer_experience", experience.GOLD_CUSTOMER_EXPERIENCE_SQL),
-    ("business_overview_count_order_once", business.BUSINESS_OVERVIEW_COUNT_ORDER_ONCE_SQL),
     ("seller_monthly_revenue", business.SELLER_MONTHLY_REVENUE_SQL),
     ("repeat_buyers_by_state", customers.REPEAT_BUYERS_BY_STATE_SQL),
     ("platform_repeat_rate", customers.PLATFORM_REPEAT_RATE_SQL),
     ("slow_delivery_states", operations.SLOW_DELIVERY_STATES_SQL),
-    ("category_delivery_days", operations.CATEGORY_DELIVERY_DAYS_SQL),
-    ("region_category_delivery_days", operations.REGION_CATEGORY_DELIVERY_DAYS_SQL),
     ("region_on_time_late_is_false", operations.REGION_ON_TIME_LATE_IS_FALSE_SQL),
-    ("slow_states_with_label", operations.SLOW_STATES_WITH_LABEL_SQL),
-    ("seller_quartiles", sellers.SELLER_QUARTILES_SQL),
-    ("seller_risk_summary", sellers.SELLER_RISK_SUMMARY_SQL),
-    ("seller_on_time_late_is_false", sellers.SELLER_ON_TIME_LATE_IS_FALSE_SQL),
-    ("delay_by_category_rating", experience.DELAY_BY_CATEGORY_RATING_SQL),
-    ("check_revenue_non_negative", business.CHECK_REVENUE_NON_NEGATIVE_SQL),
-    ("check_on_time_rate_range", sellers.CHECK_ON_TIME_RATE_RANGE_SQL),
 ]
 CASES += [(name, sql) for name, sql in quality.SQL_STATEMENTS.items()]
 CASES += [(name, sql) for name, sql in analytics.SQL_STATEMENTS.items()]
@@ -55,7 +40,6 @@ CASES += [
     ("bronze_geolocation", bronze.BRONZE_GEOLOCATION_SQL),
     ("bronze_category_translation", bronze.BRONZE_CATEGORY_TRANSLATION_SQL),
     ("incremental_orders_enriched_merge", refresh.INCREMENTAL_ORDERS_ENRICHED_MERGE_SQL),
-    ("refresh_layers", refresh.REFRESH_LAYERS_SQL),
     ("stream_monthly_order_metrics", streams.STREAM_MONTHLY_ORDER_METRICS_SQL),
     ("stream_seller_daily_revenue", streams.STREAM_SELLER_DAILY_REVENUE_SQL),
     ("stream_late_delivery_alerts", streams.STREAM_LATE_DELIVERY_ALERTS_SQL),

@@ -14,7 +14,7 @@ from compare import diff_rows
 from pyspark.sql import functions as F
 
 from marketlake import jobs
-from marketlake.plans import refresh, silver
+from marketlake.plans import quality, refresh, silver
 from marketlake.sources.readers import SourceFolder
 from marketlake.sources.store import TableStore
 from marketlake.streaming import jobs as streams
@@ -104,7 +104,7 @@ def test_incremental_merge_equals_full_build(spark, small):
     quarter = F.quarter("order_purchase_timestamp")
     batches = [orders.filter(quarter == q) for q in (3, 1, 4, 2)]
     for i, batch in enumerate(batches + batches[:2]):
-        refresh.merge_orders_batch(spark, table, batch, payments, exists=i > 0)
+        refresh.merge_orders_batch(spark, table, batch, payments)
     got = refresh.read_enriched_table(spark, table)
     expected = silver.silver_orders_enriched(orders, payments)
     assert got.count() == orders.count()
@@ -115,15 +115,57 @@ def test_changed_order_is_replaced_not_duplicated(spark, small):
     sources = SourceFolder(spark, small)
     orders, payments = sources.shop_orders, sources.order_payments
     table = os.path.join(tempfile.mkdtemp(prefix="merge-"), "enriched")
-    refresh.merge_orders_batch(spark, table, orders, payments, exists=False)
+    refresh.merge_orders_batch(spark, table, orders, payments)
     one = orders.limit(1).withColumn("order_status", F.lit("canceled"))
-    refresh.merge_orders_batch(spark, table, one, payments, exists=True)
+    refresh.merge_orders_batch(spark, table, one, payments)
     got = refresh.read_enriched_table(spark, table)
     order_id = one.first()["order_id"]
     assert got.count() == orders.count()
     assert got.filter(F.col("order_id") == order_id).first()["order_status"] == "canceled"
 
 
+def test_order_with_a_new_purchase_month_moves(spark, tiny):
+    sources = SourceFolder(spark, tiny)
+    orders, payments = sources.shop_orders, sources.order_payments
+    table = os.path.join(tempfile.mkdtemp(prefix="merge-"), "enriched")
+    early = orders.orderBy("order_purchase_timestamp", "order_id").limit(1)
+    refresh.merge_orders_batch(spark, table, orders, payments)
+    later = F.col("order_purchase_timestamp") + F.expr("INTERVAL 5000 DAYS")
+    refresh.merge_orders_batch(
+        spark, table, early.withColumn("order_purchase_timestamp", later), payments
+    )
+    got = refresh.read_enriched_table(spark, table)
+    assert got.count() == orders.count() == got.select("order_id").distinct().count()
+
+
+def test_stream_reads_a_source_stored_as_a_folder(spark, tiny, tmp_path):
+    orders = SourceFolder(spark, tiny).shop_orders
+    orders.repartition(3).write.parquet(str(tmp_path / "shop_orders.parquet"))
+    stream = streams.read_stream(spark, str(tmp_path), "shop_orders")
+    query = (
+        stream.writeStream.format("parquet")
+        .option("checkpointLocation", str(tmp_path / "checkpoint"))
+        .option("path", str(tmp_path / "out"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "out")).count() == orders.count()
+
+
+def test_repeat_key_tells_microseconds_apart(spark):
+    rows = spark.sql("SELECT timestamp'2023-01-01 00:00:00.000001' t UNION ALL SELECT timestamp'2023-01-01 00:00:00.000002'")
+    assert rows.select(streams.row_hash(["t"])).distinct().count() == 2
+
+
+def test_quarantine_of_clean_orders_is_empty(spark, tiny, tmp_path):
+    sources = SourceFolder(spark, tiny)
+    clean = quality.validate_orders(sources.shop_orders, sources.customers).filter("reasons = ''")
+    store = TableStore(spark, str(tmp_path))
+    kept, quarantined = quality.split_validated_orders(clean.drop("reasons"), sources.customers, store)
+    assert quarantined.count() == 0 and kept.count() == clean.count()
+
+
 def test_refresh_layers_is_repeatable(spark, tiny):
     sources = SourceFolder(spark, tiny)
     store = TableStore(spark, tempfile.mkdtemp(prefix="refresh-"))
