@@ -1,11 +1,12 @@
 """Byte-level BPE encoding with a finite-state transducer, and streaming decoding.
 
 The encoding of a text's prefix ends in one token, and two tokens may stand side by side when merging
-their bytes leaves them apart. So the encoder need not search for merges: it reads one byte at a time
-and keeps, for every place where a longer token might still begin, the tokens up to that place. That
-set is the state of a deterministic machine. Its transitions are worked out when first taken and then
-only looked up. A token is emitted as soon as every open possibility contains it, which takes no more
-lookahead than the longest token.
+their bytes leaves them apart. So the encoder need not search for merges: it reads one byte at a time,
+and its state is the longest part just read that a token may begin with. A state knows the tokens that
+can end there; the one that may stand beside the token before it is the right one. States and their
+transitions are worked out when first taken and then only looked up, and there are never more than the
+vocabulary has beginnings of tokens. A token is emitted once every place where a longer token might
+still begin leads back to it, which takes no more lookahead than a few tokens.
 """
 
 from __future__ import annotations
@@ -24,11 +25,11 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-_STATES = 150_000
+_PAIRS = 500_000
+_SETTLED_BYTES = 1 << 12
 _PIECES = 250_000
 _CHUNK = 1 << 16
 _NEVER = 1 << 62
-_NEITHER = (False, False)
 
 
 def read_ranks(lines: str) -> dict[bytes, int]:
@@ -37,15 +38,12 @@ def read_ranks(lines: str) -> dict[bytes, int]:
 
 
 class _State:
-    """Open places as (bytes since the place, tokens before it that are not yet emitted).
+    """The part just ``read`` and the tokens that end with it, longest first, each with its length."""
 
-    The last emitted token and the bytes read since determine them, and so name the state.
-    """
-
-    __slots__ = ("last", "moves", "open", "read")
+    __slots__ = ("moves", "read", "tokens")
 
-    def __init__(self, last: bytes | None, read: bytes, open_places: list):
-        self.last, self.read, self.open, self.moves = last, read, open_places, {}
+    def __init__(self, read: bytes, tokens: list[tuple[int, int]]):
+        self.read, self.tokens, self.moves = read, tokens, {}
 
 
 class MergeTransducer:
@@ -53,16 +51,12 @@ class MergeTransducer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        longer = {token[:n] for token in ranks for n in range(1, len(token))}
-        self._known = {part: (part in ranks, part in longer) for part in longer | ranks.keys()}
+        self._tokens = {rank: token for token, rank in ranks.items()}
+        self._beginnings = {token[:n] for token in ranks for n in range(1, len(token) + 1)}
         self._edges: dict[tuple, list | None] = {}
-        self._reset()
-
-    def _reset(self) -> None:
-        for state in getattr(self, "_states", {}).values():
-            state.moves.clear()
-        self._start = _State(None, b"", [(b"", ())])
-        self._states = {(None, b""): self._start}
+        self._apart: dict[tuple[int | None, int], bool] = {}
+        self._start = _State(b"", [])
+        self._states = {b"": self._start}
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two parts whose merge makes ``token``; None if merging its bytes never makes it."""
@@ -111,43 +105,59 @@ class MergeTransducer:
             else:
                 j += 1
 
-    def _move(self, state: _State, byte: int) -> tuple[_State, tuple[int, ...]]:
-        """The next state and the tokens that are certain now."""
-        places, ending, added = [], None, bytes((byte,))
-        for since, tokens in state.open:
-            since += added
-            is_token, may_grow = self._known.get(since, _NEITHER)
-            if is_token and ending is None:
-                if self._follows(tokens[-1] if tokens else state.last, since):
-                    ending = (*tokens, since)
-            if may_grow:
-                places.append((since, tokens))
-        places.append((b"", ending))
-        sure = 0
-        while len(places[0][1]) > sure and all(t[sure] == ending[sure] for _, t in places):
-            sure += 1
-        last, read = state.last, state.read + added
-        if sure:
-            last, read = ending[sure - 1], read[sum(map(len, ending[:sure])) :]
-        following = self._states.get((last, read))
-        if following is None:
-            following = _State(last, read, [(since, tokens[sure:]) for since, tokens in places])
-            self._states[last, read] = following
-        state.moves[byte] = following, tuple(self.ranks[t] for t in ending[:sure])
+    def _move(self, state: _State, byte: int) -> _State:
+        read = state.read + bytes((byte,))
+        while read not in self._beginnings:
+            read = read[1:]
+        if read not in self._states:
+            ends = [read[i:] for i in range(len(read))]
+            tokens = [(self.ranks[x], len(x)) for x in ends if x in self.ranks and self._edge(x, 0)]
+            self._states[read] = _State(read, tokens)
+        state.moves[byte] = self._states[read]
         return state.moves[byte]
 
+    def _may_follow(self, pair: tuple[int | None, int]) -> bool:
+        if len(self._apart) > _PAIRS:
+            self._apart.clear()
+        before, token = pair
+        found = self._apart[pair] = self._follows(self._tokens.get(before), self._tokens[token])
+        return found
+
+    def _path(self, last: list[int | None], end: int) -> list[int]:
+        """The tokens up to the place ``end``, each found from the one after it."""
+        out = []
+        while end:
+            out.append(last[end])
+            end -= len(self._tokens[last[end]])
+        return out[::-1]
+
+    def _settled(self, last: list[int | None], open_bytes: int) -> int:
+        """The latest place to which all places in the last ``open_bytes`` bytes lead back."""
+        places = set(range(len(last) - 1 - open_bytes, len(last)))
+        while len(places) > 1:
+            latest = max(places)
+            places.remove(latest)
+            places.add(latest - len(self._tokens[last[latest]]))
+        return places.pop()
+
     def encode(self, data: bytes) -> list[int]:
         if data in self.ranks:
             return [self.ranks[data]]
-        if len(self._states) > _STATES:
-            self._reset()
-        state, out = self._start, []
+        apart, state, out = self._apart, self._start, []
+        last: list[int | None] = [None]  # the token that ends at each place not yet settled
         for byte in data:
-            state, sure = state.moves.get(byte) or self._move(state, byte)
-            if sure:
-                out.extend(sure)
-        out.extend(self.ranks[token] for token in state.open[-1][1])
-        return out
+            state = state.moves.get(byte) or self._move(state, byte)
+            for token, size in state.tokens:
+                pair = last[-size], token
+                found = apart.get(pair)
+                if found or (found is None and self._may_follow(pair)):
+                    last.append(token)
+                    break
+            if not len(last) % _SETTLED_BYTES:
+                place = self._settled(last, len(state.read))
+                out += self._path(last, place)
+                del last[:place]
+        return out + self._path(last, len(last) - 1)
 
 
 class TextEncoder:
