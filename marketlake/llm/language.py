@@ -7,7 +7,7 @@ n-grams that are known, and from those to shorter ones, so every word with a let
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,14 +60,18 @@ def fit(
         .agg(F.sum("n").alias("n"))
     )
     totals = {row["lang"]: row["n"] for row in words.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    model = {"languages": sorted(totals), "words": {}, "ngrams": {}}
-    at = {name: i for i, name in enumerate(model["languages"])}
+    model = {"languages": sorted(totals)}
+    total = np.array([totals[x] for x in model["languages"]], dtype=float)
     for name, counts, most in (("words", words, most_words), ("ngrams", grams, most_ngrams)):
         by_part = counts.groupBy("part").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("n"), F.sum("n").alias("all"))
+        parts, seen = {}, []
         for row in by_part.orderBy(F.desc("all"), "part").limit(most).toLocalIterator():
-            model[name][row["part"]] = [(at[x], n) for x, n in row["n"].items()]
+            parts[row["part"]] = len(parts)
+            seen.append(np.array([row["n"].get(x, 0) for x in model["languages"]], dtype=np.float32))
+        scores = np.log((np.array(seen, dtype=float).reshape(-1, len(total)) + 0.5) / total) if seen else np.zeros((0, len(total)))
+        scores -= scores.max(axis=1, keepdims=True, initial=-np.inf)
+        model[name] = parts, scores.astype(np.float32)
     words.unpersist()
-    model["totals"] = [totals[name] for name in model["languages"]]
     return model
 
 
@@ -76,8 +80,8 @@ class Identifier:
 
     def __init__(self, model: dict):
         self.languages = model["languages"]
-        self._totals = np.array(model["totals"], dtype=float)
-        self._model = model
+        self._words, self._word_scores = model["words"]
+        self._ngrams, self._ngram_scores = model["ngrams"]
         self._letter, self._word = regex.compile(r"\p{L}"), regex.compile(r"\p{L}+")
         self._reset()
 
@@ -85,30 +89,22 @@ class Identifier:
         self._at: dict[str, int] = {}
         self._scores = np.zeros((1024, len(self.languages)), dtype=np.float32)
 
-    def _frequencies(self, counts: list[tuple[int, int]]) -> np.ndarray:
-        seen = np.full(len(self.languages), 0.5)
-        for language, count in counts:
-            seen[language] += count
-        scores = np.log(seen / self._totals)
-        return scores - scores.max()
-
     def _unseen(self, word: str) -> np.ndarray:
-        padded, total, at = f"<{word}>", np.zeros(len(self.languages)), 0
-        grams = self._model["ngrams"]
+        padded, found, at = f"<{word}>", [], 0
         while at < len(padded):
             for size in range(min(_LONGEST, len(padded) - at), 0, -1):
-                if (counts := grams.get(padded[at : at + size])) is not None:
-                    total += self._frequencies(counts)
+                if (known := self._ngrams.get(padded[at : at + size])) is not None:
+                    found.append(known)
                     break
             at += size
-        return total / 2
+        return self._ngram_scores[found].sum(axis=0) / 2
 
     def _index(self, word: str) -> int:
         at = self._at[word] = len(self._at)
         if at >= len(self._scores):
             self._scores = np.concatenate([self._scores, np.zeros_like(self._scores)])
-        counts = self._model["words"].get(word)
-        self._scores[at] = self._unseen(word) if counts is None else self._frequencies(counts)
+        known = self._words.get(word)
+        self._scores[at] = self._unseen(word) if known is None else self._word_scores[known]
         return at
 
     def identify(self, text: str | None) -> tuple[str, float]:
@@ -133,12 +129,13 @@ def identify(documents: DataFrame, model: dict, text: str = "text") -> Column:
     """
     shared = documents.sparkSession.sparkContext.broadcast({"model": model})
 
-    @F.pandas_udf("lang string, score double")
-    def predicted(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("struct<lang: string, score: double>")
+    def predicted(texts: pa.Array) -> pa.Array:
         state = shared.value
         if "identifier" not in state:
             state["identifier"] = Identifier(state["model"])
-        found = [state["identifier"].identify(x) for x in texts]
-        return pd.DataFrame(found, columns=["lang", "score"])
+        found = [state["identifier"].identify(x.as_py()) for x in texts]
+        langs, scores = zip(*found) if found else ((), ())
+        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], names=["lang", "score"])
 
     return predicted(F.col(text).cast("string"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -214,10 +214,10 @@ def fit(
     scorer = Scorer(model)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("array<double>")
-    def features(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<double>")
+    def features(texts: pa.Array) -> pa.Array:
         scorer = Scorer(shared.value)
-        return texts.map(scorer.features)
+        return pa.array([scorer.features(x.as_py()) for x in texts], pa.list_(pa.float64()))
 
     seen = rows.select("toxic", features("text").alias("x")).groupBy("x", "toxic").count().collect()
     rows.unpersist()
@@ -235,11 +235,11 @@ def toxicity(documents: DataFrame, model: dict, text: str = "text") -> Column:
     """
     shared = documents.sparkSession.sparkContext.broadcast({"model": model})
 
-    @F.pandas_udf("double")
-    def scored(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("double")
+    def scored(texts: pa.Array) -> pa.Array:
         state = shared.value
         if "scorer" not in state:
             state["scorer"] = Scorer(state["model"])
-        return pd.Series([state["scorer"].score(x) for x in texts], dtype=float)
+        return pa.array([state["scorer"].score(x.as_py()) for x in texts], pa.float64())
 
     return scored(F.col(text).cast("string"))
