@@ -21,7 +21,7 @@ class _WordIds:
     """Token ids of words, remembered between texts under the hash of the word.
 
     All ids lie in one array; ``_at`` tells where those of a word begin and ``_count`` how many there
-    are, by the number under which ``_known`` has the word.
+    are, by the word's number. ``_known`` holds the hashes in order and ``_number`` the number of each.
     """
 
     def __init__(self, vocabulary: str):
@@ -36,7 +36,7 @@ class _WordIds:
         self._reset()
 
     def _reset(self) -> None:
-        self._known: dict[int, int] = {}
+        self._known, self._number = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self._at, self._count = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
         self._ids, self._used = np.zeros(1 << 18, np.uint32), 0
 
@@ -55,10 +55,11 @@ class _WordIds:
     def _numbers(self, keys: np.ndarray, first: np.ndarray, words: Words) -> np.ndarray:
         if len(self._known) > _CACHED_WORDS:
             self._reset()
-        keys = keys.tolist()
-        found = list(map(self._known.get, keys))
-        new = [i for i, number in enumerate(found) if number is None]
-        if new:
+        place = np.searchsorted(self._known, keys)
+        new = np.ones(len(keys), dtype=bool)
+        inside = place < len(self._known)
+        new[inside] = self._known[place[inside]] != keys[inside]
+        if new.any():
             data, at = words.data.tobytes(), first[new]
             spans = zip(words.starts[at].tolist(), words.ends[at].tolist())
             ids, counts = self._new([data[a:b].decode("utf-8") for a, b in spans])
@@ -67,9 +68,10 @@ class _WordIds:
             self._count = _with(self._count, known, counts)
             self._ids = _with(self._ids, self._used, ids)
             self._used += len(ids)
-            for number, i in enumerate(new, known):
-                self._known[keys[i]] = found[i] = number
-        return np.array(found, dtype=np.int64)
+            self._known = np.insert(self._known, place[new], keys[new])
+            self._number = np.insert(self._number, place[new], np.arange(known, known + len(counts)))
+            place = np.searchsorted(self._known, keys)
+        return self._number[place]
 
     def _new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in a row and the number of each: encoded as one text, cut after their parts."""

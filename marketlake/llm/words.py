@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15 | 1
-_CHUNK = 1 << 20
+_CHUNK = 1 << 18
 
 
 class Words(NamedTuple):
@@ -64,7 +64,7 @@ class WordHasher:
         self._up, self._down = _powers(_CHUNK)
 
     def batches(self, texts: pa.Array) -> Iterator[tuple[int, Words]]:
-        """Runs of whole texts of about a megabyte, each with the index of its first text."""
+        """Runs of whole texts of about a quarter of a megabyte, each with the index of its first text."""
         texts = texts.cast(pa.large_string()).fill_null("")
         offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset :][: len(texts) + 1]
         data = texts.buffers()[2]
