@@ -2,8 +2,8 @@
 
 Every window of words belongs to the smallest hash among its inner word runs, its anchor. Equal windows
 have equal anchors, so the corpus is cut into segments of windows with one anchor and the segments are
-dealt to shards by it; segments whose anchor occurs once cannot repeat and are not shipped. Each shard
-builds a compressed index of its segments, a wavelet matrix over their Burrows-Wheeler transform, and
+dealt to shards by it; a segment whose anchor no other has is shipped only if a window repeats within
+it. Each shard builds a compressed index of its segments, a wavelet matrix over their Burrows-Wheeler transform, and
 streams them through it: backward search keeps the range of places where the words read so far occur and
 gives the stretches that occur at least twice.
 """
@@ -109,7 +109,10 @@ def repeated_windows(index: FMIndex, text: np.ndarray, starts: np.ndarray, ends:
 
 
 def _segments(hashes: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-    """Anchor, content hash, first window and number of windows of each segment of a text."""
+    """Anchor, content hash, first window and number of windows of each segment of a text.
+
+    The last array tells whether a window occurs twice within the segment.
+    """
     runs, inner = windows(hashes, _RUN), width - _RUN + 1
     anchor, reach = runs, 1
     while reach < inner:  # smallest of more and more runs, by overlapping halves
@@ -122,7 +125,11 @@ def _segments(hashes: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
     count = np.diff(first, append=len(anchor))
     whole = windows(hashes, width)  # the first and the last window cover a segment
     content = mix(mix(whole[first]) + whole[first + count - 1] + count.astype(np.uint64))
-    return anchor[first], content, first, count
+    order, segment = np.argsort(whole, kind="stable"), np.repeat(np.arange(len(first)), count)
+    ranked, within = whole[order], segment[order]
+    repeats = np.zeros(len(first), dtype=bool)
+    repeats[within[1:][(ranked[1:] == ranked[:-1]) & (within[1:] == within[:-1])]] = True
+    return anchor[first], content, first, count, repeats
 
 
 def _texts(column: pa.Array, hasher: WordHasher):
@@ -138,7 +145,7 @@ def _batch(schema: str, *columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x) for x in arrays], names=names)
 
 
-_SEGMENT = "anchor long, content long, row_id long, text_key long, first long, count long"
+_SEGMENT = "anchor long, content long, row_id long, text_key long, first long, count long, repeats boolean"
 _PIECE = "anchor long, content long, copies long, words array<bigint>, window long, bit long"
 _MASK = "content long, mask long"
 
@@ -150,15 +157,15 @@ def _cut(width: int):
             ids, keys = (batch.column(i).to_numpy() for i in range(2))
             for i, hashes in enumerate(_texts(batch.column(2), hasher)):
                 if len(hashes) >= width:
-                    anchor, content, first, count = _segments(hashes, width)
+                    anchor, content, first, count, repeats = _segments(hashes, width)
                     row = np.full((2, len(first)), [[ids[i]], [keys[i]]])
-                    yield _batch(_SEGMENT, anchor, content, *row, first, count)
+                    yield _batch(_SEGMENT, anchor, content, *row, first, count, repeats)
 
     return cut
 
 
 def _shared(batches):
-    """Rows whose anchor also stands in the row before or after, from rows sorted by anchor."""
+    """Rows that repeat or share their anchor with the row before or after, from rows sorted by anchor."""
     held, before = None, None
     for batch in batches:
         if not batch.num_rows:
@@ -166,11 +173,12 @@ def _shared(batches):
         table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
         anchor = table.column(0).to_numpy()
         same = np.concatenate([[before is not None and before == anchor[0]], anchor[1:] == anchor[:-1]])
-        keep = (same | np.append(same[1:], False))[:-1]
+        repeats = table.column("repeats").to_numpy()
+        keep = (same | np.append(same[1:], False) | repeats)[:-1]
         yield from table.slice(0, len(anchor) - 1).filter(pa.array(keep)).to_batches()
         held = table.slice(len(anchor) - 1).to_batches()[0]
         before = anchor[-2] if len(anchor) > 1 else before
-    if held is not None and before is not None and before == held.column(0)[0].as_py():
+    if held is not None and (held.column("repeats")[0].as_py() or before == held.column(0)[0].as_py()):
         yield held
 
 
@@ -258,8 +266,9 @@ def repeated_spans(documents: DataFrame, width: int = 35, doc_id: str = "doc_id"
     cut = texts.mapInArrow(_cut(width), _SEGMENT).repartition("anchor").sortWithinPartitions("anchor")
     shared = stored(cut.mapInArrow(_shared, _SEGMENT))
     sample = F.min(F.struct("row_id", "text_key", "first", "count")).alias("sample")
-    contents = stored(shared.groupBy("anchor", "content").agg(F.count("*").alias("copies"), sample))
-    kinds = contents.groupBy(F.col("anchor").alias("of")).agg(F.count("*").alias("kinds")).filter("kinds > 1")
+    contents = stored(shared.groupBy("anchor", "content").agg(F.count("*").alias("copies"), sample, F.first("repeats").alias("repeats")))
+    kinds = contents.groupBy(F.col("anchor").alias("of")).agg(F.count("*").alias("kinds"), F.max("repeats").alias("within"))
+    kinds = kinds.filter("kinds > 1 or within").select("of", "kinds")
     wanted = F.struct("anchor", "content", "copies", "kinds", "sample.first", "sample.count")
     mixed = (
         contents.join(kinds, F.col("anchor") == F.col("of"))

@@ -187,6 +187,13 @@ def test_repeated_passages_equal_brute_force(documents, texts, empty):
     assert passages.remove_repeated_passages(empty).count() == 0
 
 
+def test_passages_that_repeat_only_within_themselves(spark):
+    rows = [(n, " ".join([f"w{n}"] * n)) for n in range(35, 64)]
+    rows += [(100 + n, " ".join(f"p{n}x{i % n}" for i in range(35 + n))) for n in range(2, 28)]
+    found = passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.cleaned.n_removed for r in found} == {i: len(text.split()) if i > 35 else 0 for i, text in rows}
+
+
 def test_crowded_anchors_are_counted_by_window(spark, monkeypatch):
     monkeypatch.setattr(passages, "_CROWD", 2)
     shared = _text(50, 45)
