@@ -1,7 +1,8 @@
 """License notices in texts: exact phrases, and blocks that contain most of a known notice.
 
-A text block (a line) matches a notice if it has at least ``threshold`` of the notice's distinct words.
-The blocks that do are found exactly, without comparing every block with every notice: the notices'
+A text block matches a notice if it has at least ``threshold`` of the notice's distinct words. Blocks are
+the lines and, as notices are often wrapped, all runs of as many words as the notice has, wherever the
+lines break. Such runs are looked for within overlapping stretches of twice the longest notice. The blocks that do are found exactly, without comparing every block with every notice: the notices'
 words are ordered by how many documents have them, rarest first. To reach the threshold a block must
 share one of the notice's first few words, which makes an equality join; blocks with too few words, or
 whose shared word comes too late to leave room for enough others, are dropped before the sets are
@@ -57,6 +58,16 @@ def _notice_words(notices: list[tuple[str, str]]) -> list[tuple[int, str, list[s
     return [(i, label, sorted(set(re.findall(WORD, text.lower())))) for i, (label, text) in enumerate(notices)]
 
 
+def _lengths(notices: list[tuple[str, str]]) -> list[int]:
+    return [len(re.findall(WORD, text.lower())) for _, text in notices]
+
+
+def _best_run(stretch: str, length: str, notice_words: str) -> Column:
+    """Most distinct words of a notice in any ``length`` words in a row of a stretch."""
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(stretch) - F.col(length) + 1))
+    return F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect(notice_words, F.slice(stretch, i, F.col(length))))))
+
+
 def _needed(words: list[str], threshold: float) -> int:
     return math.ceil(threshold * len(words) - 1e-9)
 
@@ -70,7 +81,7 @@ def matched_blocks(
     words of notices that the text has. Returns ``key``, ``label`` and ``containment`` per matching
     block and notice.
     """
-    spark, notice_words = texts.sparkSession, _notice_words(notices)
+    spark, notice_words, lengths = texts.sparkSession, _notice_words(notices), _lengths(notices)
     counted = texts.select(F.explode("present").alias("word")).groupBy("word").count()
     found = {row["word"]: row["count"] for row in counted.collect()}  # at most the notices' words
     vocabulary = {word for _, _, words in notice_words for word in words}
@@ -80,21 +91,32 @@ def matched_blocks(
     for number, label, words in notice_words:
         words, needed = sorted(words, key=rank.get), _needed(words, threshold)
         for at, word in enumerate(words[: len(words) - needed + 1]):
-            heads.append((word, number, label, words, needed, len(words) - at - 1))
-    schema = "head string, notice int, label string, notice_words array<string>, needed int, later int"
+            heads.append((word, number, label, words, lengths[number], needed, len(words) - at - 1))
+    schema = "head string, notice int, label string, notice_words array<string>, length int, needed int, later int"
     templates = spark.createDataFrame(heads, schema)
+    kept, reach = texts.filter("text is not null"), max(lengths, default=1)
+    lines = kept.select("key", F.explode(F.split("text", "\n")).alias("line"))
+    lines = lines.select("key", _words(F.col("line")).alias("words"), F.lit(None).cast("array<string>").alias("stretch"))
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words")), F.lit(reach))
+    stretches = kept.select("key", _words(F.col("text")).alias("words")).select(
+        "key", F.explode(F.transform(starts, lambda i: F.slice("words", i, 2 * reach))).alias("words")
+    )
+    least = min((needed for *_, needed, _ in heads), default=0)
     blocks = (
-        texts.filter("text is not null")
-        .select("key", F.explode(F.split("text", "\n")).alias("block"))
-        .select("key", F.array_intersect(_literals(ordered), _words(F.col("block"))).alias("block_words"))
-        .select("key", "block_words", F.posexplode("block_words").alias("at", "word"))
+        lines.union(stretches.select("key", "words", F.col("words").alias("stretch")))
+        .select("key", "stretch", F.array_intersect(_literals(ordered), "words").alias("block_words"))
+        .filter(F.size("block_words") >= least)
+        .select("key", "stretch", "block_words", F.posexplode("block_words").alias("at", "word"))
     )
     room = F.least(F.size("block_words") - F.col("at") - 1, F.col("later"))
     shared = F.size(F.array_intersect("notice_words", "block_words"))
+    in_run = F.when(F.col("stretch").isNull(), F.col("shared")).otherwise(_best_run("stretch", "length", "notice_words"))
     return (
         blocks.join(F.broadcast(templates), F.col("word") == F.col("head"))  # a few rows per notice
         .filter((F.size("block_words") >= F.col("needed")) & (room + 1 + F.col("at") >= F.col("needed")))
-        .select("key", "label", "needed", shared.alias("shared"), F.size("notice_words").alias("size"))
+        .withColumn("shared", shared)
+        .filter("shared >= needed")
+        .select("key", "label", "needed", in_run.alias("shared"), F.size("notice_words").alias("size"))
         .filter("shared >= needed")
         .select("key", "label", (F.col("shared") / F.col("size")).alias("containment"))
     )

@@ -234,6 +234,21 @@ def test_license_phrases_and_notices(spark, documents, texts, empty):
     assert licenses.license_scan(documents).count() == len(texts) and licenses.license_scan(empty).count() == 0
 
 
+def test_wrapped_license_notices(spark):
+    rows = [
+        ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and"),
+        ("bsd", " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted"),
+        ("mpl-2", "# This Source Code Form is subject to the terms of the Mozilla Public\r\n# License, v. 2.0. If a copy"),
+        ("gpl-3", "This work is licensed under the\nGNU General Public License, version 3.\nThe program has 2 parts."),
+        ("", "Permission is granted.\n" + "Free software of any person is hereby\n" + _text(5, 30) + "\nobtaining a copy to this charge"),
+    ]
+    rows += [(label, _text(i, 11 * i) + "\n" + "\n".join(text.split())) for i, (label, text) in enumerate(licenses.NOTICES)]
+    table = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = {row.doc_id: row for row in licenses.license_scan(table).collect()}
+    assert [found[i].labels for i in range(5)] == [label for label, _ in rows[:5]]
+    assert all(label in found[i].labels.split(",") and found[i].score == 1.0 for i, (label, _) in enumerate(rows) if label)
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     rows = [(i, f"http://a/{i}", f"<p>{_text(i // 2, 30)}é</p>", 1) for i in range(40)]
     rows += [(-3, None, None, 1), (50, "u\r\nX: y", "", 1), (None, "u", "lost", 1)]
