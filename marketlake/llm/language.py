@@ -87,7 +87,7 @@ class Identifier:
 
     def _reset(self) -> None:
         self._at: dict[str, int] = {}
-        self._scores = np.zeros((1024, len(self.languages)), dtype=np.float32)
+        self._scores = np.zeros((1024, len(self.languages) + 1), dtype=np.float32)  # last: how far the word is known
 
     def _unseen(self, word: str) -> np.ndarray:
         padded, found, at = f"<{word}>", [], 0
@@ -99,43 +99,54 @@ class Identifier:
             at += size
         return self._ngram_scores[found].sum(axis=0) / 2
 
+    def _known_part(self, word: str) -> float:
+        padded = f"<{word}>"
+        size = min(_LONGEST, len(padded))
+        count = len(padded) - size + 1
+        return sum(padded[i : i + size] in self._ngrams for i in range(count)) / count / 2
+
     def _index(self, word: str) -> int:
         at = self._at[word] = len(self._at)
         if at >= len(self._scores):
             self._scores = np.concatenate([self._scores, np.zeros_like(self._scores)])
         known = self._words.get(word)
-        self._scores[at] = self._unseen(word) if known is None else self._word_scores[known]
+        self._scores[at, :-1] = self._unseen(word) if known is None else self._word_scores[known]
+        self._scores[at, -1] = self._known_part(word) if known is None else 1
         return at
 
-    def identify(self, text: str | None) -> tuple[str, float]:
+    def identify(self, text: str | None) -> tuple[str, float, float]:
         if not text or not self.languages or not self._letter.search(text):
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, 0.0
         if len(self._at) > _CACHED_WORDS:
             self._reset()
         words = self._word.findall(text.lower())
         found = list(map(self._at.get, words))
         if None in found:
             found = [self._at[w] if w in self._at else self._index(w) for w in words]
-        total = self._scores[found].sum(axis=0, dtype=float)
+        *total, known = self._scores[found].sum(axis=0, dtype=float)
+        total = np.array(total)
         chances = np.exp(total - total.max())
-        return self.languages[int(total.argmax())], float(1 / chances.sum())
+        return self.languages[int(total.argmax())], float(1 / chances.sum()), float(known / len(words))
 
 
 def identify(documents: DataFrame, model: dict, text: str = "text") -> Column:
-    """Column ``struct<lang, score>`` for the whole text: the likeliest language and its probability.
+    """Column ``struct<lang, score, known>`` for the whole text: the likeliest language and its probability.
 
-    A text that is null or has no letter is ``und`` with score 0. Equal scores go to the language that
+    ``known`` tells how far the model knows the text at all, from 0 to 1: the mean over its words of 1 for a
+    known word, else half the share of the word's longest n-grams that are known. A text that is null or has
+    no letter is ``und`` with score and ``known`` 0. Equal scores go to the language that
     sorts first. No other column is read.
     """
     shared = documents.sparkSession.sparkContext.broadcast({"model": model})
 
-    @F.arrow_udf("struct<lang: string, score: double>")
+    @F.arrow_udf("struct<lang: string, score: double, known: double>")
     def predicted(texts: pa.Array) -> pa.Array:
         state = shared.value
         if "identifier" not in state:
             state["identifier"] = Identifier(state["model"])
         found = [state["identifier"].identify(x.as_py()) for x in texts]
-        langs, scores = zip(*found) if found else ((), ())
-        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], names=["lang", "score"])
+        langs, scores, known = zip(*found) if found else ((), (), ())
+        columns = [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(known, pa.float64())]
+        return pa.StructArray.from_arrays(columns, names=["lang", "score", "known"])
 
     return predicted(F.col(text).cast("string"))

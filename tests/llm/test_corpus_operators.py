@@ -13,6 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from marketlake.llm import (
     bpe,
     embeddings,
@@ -293,6 +294,16 @@ def test_language_and_toxicity_on_held_out_rows(spark, documents):
     assert language.fit(train.limit(0))["languages"] == []
 
 
+def test_documents_in_unlearned_languages_are_dropped(spark):
+    rows = [(i, _text(i, 1 + i % 40), "aa") for i in range(100)]
+    rows += [(100, "Wszyscy ludzie rodzą się wolni i równi", None), (101, "12 34", None), (102, _text(200, 30), None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {row.doc_id for row in corpus_pipeline.known_language(spark, table, "").collect()}
+    assert kept == {*range(100), 102}
+    unlabelled = table.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.known_language(spark, unlabelled, "").count() == len(rows)
+
+
 def test_clause_grammar_marks_target_negation_and_report():
     assert toxicity.clause_charges(list("y.i")) == ["iy."]
     assert toxicity.clause_charges(list("n.i")) == ["i.n"]
