@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.graph import components, each_tile, forest, tiles
+from marketlake.llm.graph import components, each_tile, forest, gathered, tiles
 from marketlake.llm.steps import stored
 from marketlake.llm.words import mix
 
@@ -130,7 +130,7 @@ def near_duplicates(
         return pa.RecordBatch.from_arrays([pa.array(x) for x in ends], names=["u", "v"])
 
     cells = tiles(_cell_keys(classes, tables, probes, scale), "cell", "node", _BLOCK_ROWS)
-    joined = components(each_tile(cells, "cell", linked, "u long, v long"))
+    joined = components(gathered(cells, "cell"), each_tile("cell", linked))
 
     def counted(tile: pa.Table) -> pa.RecordBatch:
         x, block, copies = _vectors(tile.column("embedding")), *(tile.column(c).to_numpy() for c in ("block", "copies"))
@@ -142,8 +142,8 @@ def near_duplicates(
 
     members = classes.join(joined.withColumnRenamed("node", "member"), F.col("node") == F.col("member"), "left")
     members = stored(members.select("content", "node", "copies", "embedding", F.coalesce("component", "node").alias("component")))
-    within = tiles(members.select("component", "node", "copies", "embedding"), "component", "node", _BLOCK_ROWS)
-    links = each_tile(within, "component", counted, "node long, links long").groupBy(F.col("node").alias("counted")).agg(F.sum("links").alias("links"))
+    within = gathered(tiles(members.select("component", "node", "copies", "embedding"), "component", "node", _BLOCK_ROWS), "component")
+    links = within.mapInArrow(each_tile("component", counted), "node long, links long").groupBy(F.col("node").alias("counted")).agg(F.sum("links").alias("links"))
     classed = members.join(links, F.col("node") == F.col("counted"), "left").select(
         F.col("content").alias("of"), "component", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")
     )

@@ -46,16 +46,17 @@ def _contracted(batches):
         yield flush()
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(rows: DataFrame, links=iter) -> DataFrame:
     """Per linked node the smallest node reachable: columns ``node`` and ``component``.
 
-    ``links`` has two long columns. Each partition first reduces its links to a forest; then every
+    ``links`` turns the Arrow batches of ``rows`` into batches of two long columns; ``rows`` may hold the
+    links already. Each partition first reduces its links to a forest, in the same pass; then every
     node's neighbours are hung on the smallest of them, alternately above and below the node, until
     all trees are stars. Each round is a few grouped minima and joins, so no task ever holds a
     component. Nodes without links are absent from the result.
     """
     u, v = F.col("u"), F.col("v")
-    edges = stored(links.mapInArrow(_contracted, "u long, v long").distinct())
+    edges = stored(rows.mapInArrow(lambda batches: _contracted(links(batches)), "u long, v long").distinct())
     state = None
     while True:
         both = edges.union(edges.select(v, u))
@@ -94,10 +95,15 @@ def tiles(rows: DataFrame, key: str, row_id: str, block_rows: int) -> DataFrame:
     return dealt.select(*rows.columns, "block", *ends)
 
 
-def each_tile(tiled: DataFrame, key: str, compare, schema: str) -> DataFrame:
-    """Applies ``compare`` to the Arrow table of every tile; it returns a record batch or None.
+def gathered(tiled: DataFrame, key: str) -> DataFrame:
+    """The rows of each tile next to each other in one partition."""
+    return tiled.repartition(key, "low", "high").sortWithinPartitions(key, "low", "high")
 
-    Tiles are read one after the other from sorted partitions, so a task holds one at a time.
+
+def each_tile(key: str, compare):
+    """A function of Arrow batches of gathered tiles that applies ``compare`` to the table of every tile.
+
+    ``compare`` returns a record batch or None. A task holds one tile at a time.
     """
     names = [key, "low", "high"]
 
@@ -125,4 +131,4 @@ def each_tile(tiled: DataFrame, key: str, compare, schema: str) -> DataFrame:
             if found is not None:
                 yield found
 
-    return tiled.repartition(*names).sortWithinPartitions(*names).mapInArrow(compared, schema)
+    return compared

@@ -1,8 +1,10 @@
 """Exact Jaccard self-join of texts on word n-grams, joined into components.
 
 Two texts that link differ in few n-grams. Cut the space of n-gram hashes into more slices than they can
-differ in, and some slice must be equal in both; so texts of one size band that have an equal slice are
-candidates, and no linked pair is missed. Candidates are compared in tiles ordered by size. There each
+differ in, and some slices must be equal in both; so texts of one size band that have that many equal
+slices are candidates, and no linked pair is missed. Candidates are compared in tiles ordered by size: first each block
+of a family of candidates with a few visitors that go to all its blocks, then, only in families that are
+not yet one group, what belongs to different groups. In a tile each
 set has a hashed bitmap: a bit that only one side has stands for an n-gram that only it has, so bit
 counts bound the overlap from above, and only pairs within the bound have their sorted n-gram arrays
 intersected.
@@ -15,11 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.graph import components, each_tile, tiles
+from marketlake.llm.graph import components, each_tile, gathered
 from marketlake.llm.steps import stored
 from marketlake.llm.words import WordHasher, mix, windows
 
 _BLOCK_ROWS = 1024
+_VISITORS = 32
+_CROWD = 128
 _BAND = 1.3
 
 
@@ -41,39 +45,43 @@ def _band_ends(largest: int) -> list[int]:
     return ends
 
 
-def set_slices(grams: np.ndarray, share: int) -> np.ndarray:
-    """Hashes of the slices under which a set meets every set that it can link with.
+def set_slices(grams: np.ndarray, share: int) -> tuple[np.ndarray, int]:
+    """Hashes of the slices of a set, and how many of them any set that it links with has too, at least.
 
     A band's slices are cut for its largest sets, which differ in at most ``most`` n-grams if they link.
-    A set whose partners may lie in the next band is cut for that band too. Slices with few n-grams say
-    little and are left out while enough others remain to include an equal one.
+    There are some more slices than that, and at least as many are equal. A set whose partners may lie in
+    the next band is cut for that band too. Empty slices say little and are left out while others must be equal.
     """
-    size, found = len(grams), []
+    size, found, needed = len(grams), [], []
     ends = _band_ends(size * 100 // share)
     band = next(i for i, end in enumerate(ends) if size <= end)
     for b in range(band, len(ends)):
         most = 2 * ends[b] * (100 - share) // (100 + share)
         if most == 0:
             continue
-        slices = most + most // 4 + 2
-        step = (1 << 64) // slices
-        edges = np.searchsorted(grams, np.arange(slices, dtype=np.uint64) * np.uint64(step))
+        spare = most // 8 + 2
+        step = (1 << 64) // (most + spare)
+        edges = np.searchsorted(grams, np.arange(most + spare, dtype=np.uint64) * np.uint64(step))
         counts = np.diff(edges, append=size)
-        spare, least = slices - most, 1
-        while least < 4 and np.count_nonzero(counts <= least) < spare:
-            least += 1
         sums = np.concatenate([[np.uint64(0)], np.cumsum(grams, dtype=np.uint64)])
         totals = sums[edges + counts] - sums[edges]
-        keep = np.flatnonzero(counts >= least)
+        keep = np.flatnonzero(counts)
         tag = np.uint64(b << 32)
         found.append(mix(mix(totals[keep]) + tag + keep.astype(np.uint64)))
-        if np.count_nonzero(counts == 0) >= spare:
-            found.append(mix(np.array([tag], dtype=np.uint64)))  # an equal slice may be an empty one
-    return np.concatenate(found) if found else grams[:0]
+        empty = len(counts) - len(keep)
+        needed.append(max(1, spare - empty))
+        if empty >= spare:
+            found.append(mix(np.array([tag], dtype=np.uint64)))  # all equal slices may be empty ones
+    return (np.concatenate(found), min(needed)) if found else (grams[:0], 1)
 
 
-def linked_sets(sets: list[np.ndarray], share: int) -> list[tuple[int, int]]:
-    """Links that connect what links connect: pairs already joined by others are not compared."""
+def linked_sets(
+    sets: list[np.ndarray], share: int, groups: np.ndarray | None = None, blocks: np.ndarray | None = None
+) -> list[tuple[int, int]]:
+    """Links that connect what links connect: pairs already joined by others are not compared.
+
+    ``groups`` numbers what is joined from the start. With ``blocks``, only sets of different blocks are compared.
+    """
     order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
     sizes = np.array([len(sets[i]) for i in order])
     bits = 1 << int(np.clip(np.ceil(np.log2(4 * np.median(sizes) + 1)), 9, 15))
@@ -81,10 +89,13 @@ def linked_sets(sets: list[np.ndarray], share: int) -> list[tuple[int, int]]:
     for row, i in enumerate(order):
         maps[row, (sets[i] & np.uint64(bits - 1)).astype(np.int64)] = True
     maps = np.packbits(maps, axis=1).view(np.uint64)
-    group, links = np.arange(len(sets)), []
+    group, links = np.arange(len(sets)) if groups is None else groups[order], []
     for row, i in enumerate(order):
         upto = int(np.searchsorted(sizes, sizes[row] * 100 // share, side="right"))
-        others = row + 1 + np.flatnonzero(group[row + 1 : upto] != group[row])
+        apart = group[row + 1 : upto] != group[row]
+        if blocks is not None:
+            apart &= blocks[order[row + 1 : upto]] != blocks[i]
+        others = row + 1 + np.flatnonzero(apart)
         if not len(others):
             continue
         only_here = np.bitwise_count(maps[row] & ~maps[others]).sum(axis=1, dtype=np.int64)
@@ -104,35 +115,131 @@ def linked_sets(sets: list[np.ndarray], share: int) -> list[tuple[int, int]]:
     return links
 
 
+def _content_key(grams: np.ndarray) -> int:
+    """A number that equal sets share."""
+    return int(mix(np.sum(grams, dtype=np.uint64, keepdims=True) + np.uint64(len(grams))).view(np.int64)[0])
+
+
 def _sliced(documents: DataFrame, width: int, share: int) -> DataFrame:
     def sliced(batches):
         hasher = WordHasher(lower=True)
         for batch in batches:
-            sizes, keys, slices = [], [], []
+            sizes, keys, slices, needed = [], [], [], []
             for grams in _shingle_sets(batch.column(1), width, hasher):
                 sizes.append(len(grams))
-                keys.append(int(mix(np.sum(grams, dtype=np.uint64, keepdims=True) + np.uint64(len(grams))).view(np.int64)[0]) if len(grams) else None)
-                slices.append(set_slices(grams, share) if len(grams) else grams)
+                keys.append(_content_key(grams) if len(grams) else None)
+                found, need = set_slices(grams, share) if len(grams) else (grams, 1)
+                slices.append(found)
+                needed.append(need)
             ends = np.cumsum([0, *map(len, slices)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(slices).view(np.int64)))
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), lists]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "node", "slices"])
+            columns = [batch.column(0), *(pa.array(x, pa.int64()) for x in (sizes, keys, needed)), lists]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "node", "needed", "slices"])
 
-    return documents.mapInArrow(sliced, "doc_id long, n_shingles long, node long, slices array<long>")
+    return documents.mapInArrow(sliced, "doc_id long, n_shingles long, node long, needed long, slices array<long>")
+
+
+def _met(slices: np.ndarray, nodes: np.ndarray, needed: np.ndarray) -> pa.RecordBatch:
+    """Pairs of sets with the number of slices they share and the number they need to link.
+
+    Sets of a slice that more than ``_CROWD`` have are only linked in a row and need nothing more.
+    """
+    starts = np.flatnonzero(np.concatenate([[True], slices[1:] != slices[:-1]]))
+    sizes = np.diff(starts, append=len(slices))
+    size = np.repeat(sizes, sizes)
+    kept = size > 1
+    slices, nodes, needed, size = slices[kept], nodes[kept], needed[kept], size[kept]
+    found = [np.zeros((4, 0), np.int64)]
+    for k in range(1, _CROWD):
+        at = np.flatnonzero(slices[k:] == slices[:-k])
+        at = at[(size[at] <= _CROWD) | (k == 1)]
+        if not len(at):
+            break
+        need = np.where(size[at] <= _CROWD, np.maximum(needed[at], needed[at + k]), 0)
+        found.append(np.stack([nodes[at], nodes[at + k], np.ones(len(at), np.int64), need]))
+    u, v, n, need = np.concatenate(found, axis=1)
+    order = np.lexsort([v, u])
+    u, v, n, need = (x[order] for x in (u, v, n, need))
+    first = np.flatnonzero(np.concatenate([[True], (u[1:] != u[:-1]) | (v[1:] != v[:-1])])) if len(u) else order
+    counts = np.add.reduceat(n, first) if len(u) else n
+    least = np.minimum.reduceat(need, first) if len(u) else need
+    columns = [u[first], v[first], counts, least]
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["u", "v", "n", "needed"])
 
 
-def _neighbours(batches):
-    """Sets next to each other in one slice, from rows sorted by slice."""
-    last = np.zeros((2, 1), dtype=np.int64), False
+def _meetings(batches):
+    """Pairs of sets that have slices in common, from rows sorted by slice and node."""
+    held, count = [], 0
+    before = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        slices, nodes = (column.to_numpy() for column in batch.columns)
-        if last[1]:
-            slices, nodes = (np.concatenate([x, y]) for x, y in zip(last[0], (slices, nodes)))
-        last = np.stack([slices[-1:], nodes[-1:]]), True
-        same = (slices[1:] == slices[:-1]) & (nodes[1:] != nodes[:-1])
-        yield pa.RecordBatch.from_arrays([pa.array(nodes[:-1][same]), pa.array(nodes[1:][same])], names=["u", "v"])
+        rows = np.stack([column.to_numpy() for column in batch.columns])
+        new = np.concatenate([[before != rows[:2, 0].tolist()], (rows[:2, 1:] != rows[:2, :-1]).any(axis=0)])
+        before = rows[:2, -1].tolist()
+        held.append(rows[:, new])  # equal texts are one set
+        count += held[-1].shape[1]
+        if count > 1_000_000:
+            rows = np.concatenate(held, axis=1)
+            last = int(np.searchsorted(rows[0], rows[0, -1]))  # its slice may go on
+            whole = last if len(rows[0]) - last <= _CROWD else len(rows[0])
+            yield _met(*rows[:, :whole])
+            held = [rows[:, min(whole, len(rows[0]) - _CROWD - 1) if whole > last else last :]]
+            count = held[0].shape[1]
+    if count:
+        yield _met(*np.concatenate(held, axis=1))
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """Families of candidates cut into blocks; about 32 rows of the first block visit all others too."""
+    counted = members.groupBy(F.col("cluster").alias("of")).agg(F.count("*").alias("n")).filter("n > 1")
+    blocks = F.ceil(F.col("n") / _BLOCK_ROWS).cast("int")
+    slot = F.pmod(F.xxhash64("node"), blocks * _VISITORS).cast("int")
+    visited = F.when(slot == 0, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.floor(slot / _VISITORS).cast("int")))
+    dealt = members.join(counted, F.col("cluster") == F.col("of")).select(*members.columns, F.explode(visited).alias("low"))
+    return dealt.select("*", F.col("low").alias("high"), F.col("low").alias("block"), F.col("node").alias("joined"))
+
+
+def _apart(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """Tiles in which all rows meet that are in one family of several blocks, but not in one group so far.
+
+    The rows of a family's largest group need not meet each other; they meet the blocks of all others.
+    """
+    groups = joined.select(F.col("node").alias("member"), "component")
+    rows = members.join(groups, F.col("node") == F.col("member"), "left")
+    rows = rows.select(*members.columns, F.coalesce("component", "node").alias("joined"))
+    sizes = rows.groupBy(F.col("cluster").alias("of"), "joined").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy("of").agg(F.sum("n").alias("n"), F.max(F.struct("n", "joined")).alias("top"))
+    sizes = sizes.filter((F.col("n") > _BLOCK_ROWS) & (F.col("top.n") < F.col("n")))
+    largest = F.col("joined") == F.col("top.joined")
+    others = F.ceil((F.col("n") - F.col("top.n")) / _BLOCK_ROWS).cast("int")
+    more = F.ceil(F.col("top.n") / _BLOCK_ROWS).cast("int")
+    own = F.pmod(F.xxhash64("node"), F.when(largest, more).otherwise(others)).cast("int")
+    block = F.when(largest, own + others).otherwise(own)
+    met = F.sequence(F.lit(0), F.when(largest, others - 1).otherwise(others + more - 1))
+    dealt = rows.join(sizes, F.col("cluster") == F.col("of")).select(*rows.columns, block.alias("block"), F.explode(met).alias("met"))
+    return dealt.select(*members.columns, F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"), "block", "joined")
+
+
+def _compared(width: int, share: int):
+    """Links within the texts of a tile, between its two blocks if it has two."""
+
+    def compared(tile: pa.Table) -> pa.RecordBatch | None:
+        hasher, wanted = WordHasher(lower=True), tile.column("node").to_numpy()
+        sets = list(_shingle_sets(tile.column("text").combine_chunks(), width, hasher))
+        # Another text may have the same id.
+        own = [i for i, grams in enumerate(sets) if len(grams) and _content_key(grams) == wanted[i]]
+        sets, nodes = [sets[i] for i in own], wanted[own]
+        if not sets:
+            return None
+        groups = np.unique(tile.column("joined").to_numpy()[own], return_inverse=True)[1]
+        blocks = tile.column("block").to_numpy()[own] if tile.column("low")[0] != tile.column("high")[0] else None
+        links = linked_sets(sets, share, groups, blocks)
+        if not links:
+            return None
+        return pa.RecordBatch.from_arrays([pa.array(nodes[list(x)]) for x in zip(*links)], names=["u", "v"])
+
+    return compared
 
 
 def jaccard_components(
@@ -153,32 +260,23 @@ def jaccard_components(
     """
     texts = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     sets = stored(_sliced(texts, width, share))
-    slices = sets.select(F.explode("slices").alias("slice"), "node").repartition("slice").sortWithinPartitions("slice", "node")
-    candidates = components(slices.mapInArrow(_neighbours, "u long, v long"))
+    slices = sets.select(F.explode("slices").alias("slice"), "node", "needed").repartition("slice").sortWithinPartitions("slice", "node")
+    met = slices.mapInArrow(_meetings, "u long, v long, n long, needed long").groupBy("u", "v")
+    met = met.agg(F.sum("n").alias("n"), F.min("needed").alias("needed")).filter("n >= needed")
+    candidates = components(met.select("u", "v"))
     first = sets.groupBy("node").agg(F.min("doc_id").alias("first_id"))
-    members = candidates.join(first, "node").select("node", F.col("component").alias("cluster"), "first_id")
+    members = stored(candidates.join(first, "node").select("node", F.col("component").alias("cluster"), "first_id"))
+    compared = each_tile("cluster", _compared(width, share))
 
-    def with_grams(batches):
-        hasher = WordHasher(lower=True)
-        for batch in batches:
-            found = [pa.array(x.view(np.int64)) for x in _shingle_sets(batch.column(2), width, hasher)]
-            ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(ends, pa.concat_arrays(found) if found else pa.array([], pa.int64()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], lists], names=["cluster", "node", "grams"])
-
-    def compared(tile: pa.Table) -> pa.RecordBatch | None:
-        grams = tile.column("grams").combine_chunks()
-        values, ends = grams.flatten().to_numpy().view(np.uint64), np.cumsum([0, *map(len, grams)])
-        links = linked_sets([values[a:b] for a, b in zip(ends, ends[1:])], share)
-        if not links:
-            return None
-        nodes = tile.column("node").to_numpy()
-        return pa.RecordBatch.from_arrays([pa.array(nodes[list(x)]) for x in zip(*links)], names=["u", "v"])
+    def in_tiles(dealt: DataFrame) -> DataFrame:
+        return gathered(dealt.join(texts, F.col("doc_id") == F.col("first_id")).drop("doc_id", "first_id"), "cluster")
 
-    chosen = texts.join(members, F.col("doc_id") == F.col("first_id")).dropDuplicates(["node"])
-    chosen = chosen.select("cluster", "node", "text").mapInArrow(with_grams, "cluster long, node long, grams array<long>")
-    links = each_tile(tiles(stored(chosen), "cluster", "node", _BLOCK_ROWS), "cluster", compared, "u long, v long")
-    joined = components(links).withColumnRenamed("node", "member")
+    links = stored(in_tiles(_blocks(members)).mapInArrow(compared, "u long, v long"))
+    joined = components(links)
+    apart = stored(_apart(members, joined))
+    if not apart.isEmpty():
+        joined = components(links.union(in_tiles(apart).mapInArrow(compared, "u long, v long")))
+    joined = joined.withColumnRenamed("node", "member")
     grouped = sets.join(joined, F.col("node") == F.col("member"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node").alias("group")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.sources.store import shared_folder
 
@@ -16,3 +16,8 @@ def stored(df: DataFrame) -> DataFrame:
     path = os.path.join(shared_folder(spark), "steps", uuid.uuid4().hex)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python workers in batches of at most 4 MB, however long the texts are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
