@@ -275,7 +275,8 @@ def jaccard_components(
     joined = components(links)
     apart = stored(_apart(members, joined))
     if not apart.isEmpty():
-        joined = components(links.union(in_tiles(apart).mapInArrow(compared, "u long, v long")))
+        more = stored(in_tiles(apart).mapInArrow(compared, "u long, v long"))
+        joined = components(links.union(more))
     joined = joined.withColumnRenamed("node", "member")
     grouped = sets.join(joined, F.col("node") == F.col("member"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node").alias("group")

@@ -321,4 +321,5 @@ def remove_repeated_passages(
     key = F.xxhash64(F.col(text).cast("string"))
     rows = documents.select(F.struct(*documents.columns).alias("row"), key.alias("key"), F.col(text).cast("string").alias("value"))
     joined = rows.join(spans, F.col("key") == F.col("text_key"), "left")
-    return joined.select("row.*", without("value", "firsts", "masks").alias("cleaned"))
+    once = without.asNondeterministic()  # later filters on the column must not repeat the work
+    return joined.select("row.*", once("value", "firsts", "masks").alias("cleaned"))
