@@ -1,6 +1,6 @@
 """Runnable jobs over the stored corpus: each takes a Spark session and the folder of its tables.
 
-The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as Parquet. Jobs return compact
+The folder holds ``documents``, ``labels``, ``pages``, ``embeddings`` and ``benchmark`` as Parquet. Jobs return compact
 results, such as digests of token ids; the operators they call return the tokens, texts and files.
 """
 
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from marketlake.llm import (
     bpe,
+    clustering,
+    contamination,
     embeddings,
     jaccard,
     language,
@@ -130,3 +132,24 @@ def unique_passages(spark: SparkSession, folder: str) -> DataFrame:
         "cleaned.n_removed",
         F.sha2(F.col("cleaned.text").cast("binary"), 256).alias("kept_sha256"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that stand in ten-word passages of benchmark items, and the items' digest."""
+    found = contamination.benchmark_spans(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), width=10)
+    hit = F.aggregate("leaked.spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return found.select(
+        "doc_id",
+        "leaked.n_words",
+        hit.alias("n_hit"),
+        F.size("leaked.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("leaked.items", ",").cast("binary"), 256).alias("items_sha256"),
+        (hit > 0).alias("contaminated"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen exact k-means clusters of the embeddings with 64 components."""
+    found = clustering.clusters(_table(spark, folder, "embeddings"), count=16, rounds=3, size=64, scale=64)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
