@@ -10,22 +10,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.learning import models
+from marketlake.learning import complaints, models
 from marketlake.operators import checks, geo
 from marketlake.plans import (
+    addresses,
     analytics,
     business,
     customers,
     estimates,
     experience,
+    forecasts,
     operations,
-    refresh,
+    payments,
+    promises,
     quality,
+    refresh,
     sellers,
     silver,
+    warehouse,
 )
 from marketlake.plans.layers import Layers
 from marketlake.sources import bronze as bronze_layer
+from marketlake.sources.catalog import CatalogStore, SourceCatalog, register_sources
+from marketlake.sources.schemas import BRONZE_TABLES
 from marketlake.streaming import jobs as streams
 
 
@@ -543,9 +550,55 @@ def stratified_order_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     return estimates.stratified_order_sample(s.shop_orders, s.customers, 0.1, 42)
 
 
+def item_paid_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each item's share of what was paid for its order."""
+    s = Layers(spark, source_dir).sources
+    return payments.item_paid_value(s.order_items, s.order_payments)
+
+
+def customer_address_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Versions of each person's address with their periods of validity."""
+    s = Layers(spark, source_dir).sources
+    return addresses.customer_address_history(s.customers, s.shop_orders)
+
+
+def state_code_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A valid state code for every customer and seller, with the way it was found."""
+    layers = Layers(spark, source_dir)
+    s = layers.sources
+    return addresses.state_code_repair(s.customers, s.sellers, s.geolocation, layers.regions)
+
+
+def delivery_promise_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The promise that 90% of past orders kept in each state, tested on later orders."""
+    layers = Layers(spark, source_dir)
+    return promises.delivery_promise_backtest(layers.located, layers.enriched)
+
+
 # ---------------------------------------------------------------- full and incremental builds
 
 
+def warehouse_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build all layers from named sources into named tables and describe every column."""
+    layers = Layers(spark, source_dir)
+    register_sources(spark, source_dir, list(BRONZE_TABLES))
+    store = CatalogStore(spark, {"seed": "default"})
+    return warehouse.describe_tables(store, refresh.build_layers(SourceCatalog(spark), layers.regions, store))
+
+
+def audited_mart_release(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the five marts and release those that pass their checks to the schema ``released``."""
+    layers = Layers(spark, source_dir)
+    tables = {
+        "silver_orders_enriched": layers.enriched,
+        "silver_order_items_details": layers.details,
+        "silver_reviews_aggregated": layers.ratings,
+        "silver_customer_orders_sequenced": layers.sequenced,
+    }
+    marts = refresh.build_gold(layers.store("release").write_all(tables, "silver"))
+    return warehouse.release_marts(marts, layers.regions, CatalogStore(spark))
+
+
 def refresh_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the lookup, bronze, silver and gold in order; return each table's row count."""
     layers = Layers(spark, source_dir)
@@ -622,6 +675,17 @@ def stream_payments_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- predictions
 
 
+def category_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected items per category in each month of the second half of 2023."""
+    layers = Layers(spark, source_dir)
+    return forecasts.category_demand_forecast(layers.details, layers.sources.shop_orders)
+
+
+def review_complaint_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that each later review message is a complaint."""
+    return complaints.review_complaint_model(Layers(spark, source_dir).sources.order_reviews)
+
+
 def _purchase_features(layers: Layers) -> DataFrame:
     s = layers.sources
     return models.purchase_features(

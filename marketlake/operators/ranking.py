@@ -81,6 +81,17 @@ def sequence_within(
             PART, LOCAL, OFFSET
         )
 
+    counted = ranged.withColumn(COUNT, F.lit(1))
+    return _after_earlier_parts(local, counted, by, COUNT, LOCAL, out).drop(PART, LOCAL)
+
+
+def _after_earlier_parts(
+    local: DataFrame, ranged: DataFrame, by: Sequence[str], amount: str, column: str, out: str
+) -> DataFrame:
+    """``local`` with ``out``: its ``column`` plus the sum of ``amount`` over the group's rows in earlier partitions.
+
+    Only groups at a partition's edges have such rows, so at most two sums per partition are broadcast.
+    """
     group = F.struct(*[F.col(c) for c in by])
     edges = ranged.groupBy(PART).agg(F.min(group).alias("first"), F.max(group).alias("last"))
     edge_keys = (
@@ -88,20 +99,53 @@ def sequence_within(
     )
     edge_keys = F.broadcast(edge_keys)
     edge_rows = ranged.join(edge_keys, _same_keys(ranged, edge_keys, by), "left_semi")
-    edge_counts = edge_rows.groupBy(PART, *by).agg(F.count(F.lit(1)).alias(COUNT))
+    edge_sums = edge_rows.groupBy(PART, *by).agg(F.sum(amount).alias("_sum"))
     earlier = Window.partitionBy(*by).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = edge_counts.select(
+    offsets = edge_sums.select(
         F.col(PART).alias("_o_part"),
         *[F.col(c).alias(f"_o_{c}") for c in by],
-        F.coalesce(F.sum(COUNT).over(earlier), F.lit(0)).alias(OFFSET),
+        F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias(OFFSET),
     )
     condition = (local[PART] == offsets["_o_part"]) & reduce(
         lambda a, b: a & b, [local[c].eqNullSafe(offsets[f"_o_{c}"]) for c in by]
     )
-    numbered = local.join(F.broadcast(offsets), condition, "left")
-    return numbered.withColumn(
-        out, (F.col(LOCAL) + F.coalesce(F.col(OFFSET), F.lit(0))).cast("long")
-    ).drop(PART, LOCAL, OFFSET, "_o_part", *[f"_o_{c}" for c in by])
+    summed = local.join(F.broadcast(offsets), condition, "left")
+    return summed.withColumn(
+        out, (F.col(column) + F.coalesce(F.col(OFFSET), F.lit(0))).cast("long")
+    ).drop(OFFSET, "_o_part", *[f"_o_{c}" for c in by])
+
+
+def number_runs(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    out: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Number the runs of equal ``value`` in each ``by`` group 1..n, in ascending ``order``.
+
+    Rows of a run follow each other directly; a value that comes back starts a new run. NULL equals NULL.
+    ``order`` must be total within a group. A group of any size is spread over many tasks: each partition numbers
+    its own runs, after asking the partition before it whether its first run goes on.
+    """
+    by, order = list(by), list(order)
+    ranged = pinned_ranges(df, [F.col(c).asc_nulls_first() for c in by + order], num_partitions)
+    group = F.struct(*[F.col(c) for c in by])
+    ends = ranged.groupBy(PART).agg(F.max(F.struct(*[F.col(c) for c in by + order], F.struct(value).alias("_v"))).alias("_end"))
+    before = ends.select(
+        F.lead(PART).over(Window.orderBy(PART)).alias("_next"),
+        F.struct(*[F.col(f"_end.{c}") for c in by]).alias("_last_group"),
+        F.col(f"_end._v.{value}").alias("_last_value"),
+    )
+    within = Window.partitionBy(PART, *by).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    marked = ranged.join(F.broadcast(before), F.col(PART) == F.col("_next"), "left")  # one row per partition
+    first = F.row_number().over(within) == 1
+    goes_on = F.when(first, group.eqNullSafe(F.col("_last_group")) & F.col("_next").isNotNull() & F.col(value).eqNullSafe(F.col("_last_value")))
+    goes_on = goes_on.otherwise(F.col(value).eqNullSafe(F.lag(value).over(within)))
+    marked = marked.withColumn(COUNT, F.when(goes_on, 0).otherwise(1)).drop("_next", "_last_group", "_last_value")
+    local = marked.withColumn(LOCAL, F.sum(COUNT).over(within.rowsBetween(Window.unboundedPreceding, 0)))
+    return _after_earlier_parts(local, marked, by, COUNT, LOCAL, out).drop(PART, LOCAL, COUNT)
 
 
 def tile_of(rank: Column, total: Column, tiles: int) -> Column:

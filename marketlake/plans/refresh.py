@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.expressions import month_label
 from marketlake.plans import business, customers, experience, operations, sellers, silver
 from marketlake.sources.bronze import bronze_copy, load_state_regions
+from marketlake.sources.catalog import CatalogStore, SourceCatalog
 from marketlake.sources.readers import SourceFolder
 from marketlake.sources.schemas import BRONZE_TABLES
 from marketlake.sources.store import TableStore, shared_folder
@@ -55,39 +56,41 @@ def build_gold(stored_silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
     ratings = stored_silver["silver_reviews_aggregated"]
     sequenced = stored_silver["silver_customer_orders_sequenced"]
     return {
-        "gold_business_overview": business.gold_business_overview(enriched, details),
+        "gold_business_overview": business.gold_business_overview(enriched, details).select(*business.OVERVIEW_COLUMNS),
         "gold_customer_behaviour": customers.gold_customer_behaviour(sequenced, enriched),
         "gold_operations": operations.gold_operations(sequenced, enriched, details),
-        "gold_sellers_performance": sellers.gold_sellers_performance(details, enriched, ratings),
+        "gold_sellers_performance": sellers.gold_sellers_performance(details, enriched, ratings).select(*sellers.SELLER_COLUMNS),
         "gold_customer_experience": experience.gold_customer_experience(details, ratings, enriched),
     }
 
 
-def refresh_layers(sources: SourceFolder, store: TableStore) -> DataFrame:
-    """Store seed, bronze, silver and gold in dependency order; one row count per table.
+def build_layers(sources: SourceFolder | SourceCatalog, regions: DataFrame, store: TableStore | CatalogStore) -> list[tuple[str, str]]:
+    """Store seed, bronze, silver and gold in dependency order; returns the layer and name of each table.
 
     The tables of one layer are independent of each other and are written as concurrent jobs;
     a layer starts only after every table of the previous layer is stored.
     """
-    seed = store.write_all(
-        {"state_regions": load_state_regions(sources.spark, sources.path("state_regions"))}, "seed"
-    )
+    seed = store.write_all({"state_regions": regions}, "seed")
     bronze = store.write_all(
         {table: bronze_copy(sources.table(source), source) for source, table in BRONZE_TABLES.items()},
         "bronze",
     )
     stored_silver = store.write_all(build_silver(bronze, seed["state_regions"]), "silver")
     gold = store.write_all(build_gold(stored_silver), "gold")
+    layers = {"seed": seed, "bronze": bronze, "silver": stored_silver, "gold": gold}
+    return [(layer, name) for layer, tables in layers.items() for name in tables]
 
-    stored = [("seed", name) for name in seed] + [("bronze", name) for name in bronze]
-    stored += [("silver", name) for name in stored_silver] + [("gold", name) for name in gold]
+
+def refresh_layers(sources: SourceFolder, store: TableStore) -> DataFrame:
+    """Store every layer in full; one row count per table."""
+    regions = load_state_regions(sources.spark, sources.path("state_regions"))
     counts = [
         store.read(layer, table).agg(
             F.lit(layer).alias("layer"),
             F.lit(table).alias("table_name"),
             F.count(F.lit(1)).alias("row_count"),
         )
-        for layer, table in stored
+        for layer, table in build_layers(sources, regions, store)
     ]
     return reduce(DataFrame.unionByName, counts)
 

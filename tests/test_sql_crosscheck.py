@@ -9,8 +9,8 @@ import pytest
 from compare import diff_rows, duckdb_over
 
 from marketlake import jobs
-from marketlake.plans import analytics, business, customers, operations, quality
-from marketlake.plans import refresh, silver
+from marketlake.plans import addresses, analytics, business, customers, operations, payments
+from marketlake.plans import promises, quality, refresh, silver
 from marketlake.sources import bronze
 from marketlake.streaming import jobs as streams
 
@@ -28,6 +28,12 @@ CASES = [
 ]
 CASES += [(name, sql) for name, sql in quality.SQL_STATEMENTS.items()]
 CASES += [(name, sql) for name, sql in analytics.SQL_STATEMENTS.items()]
+CASES += [
+    ("item_paid_value", payments.ITEM_PAID_VALUE_SQL),
+    ("customer_address_history", addresses.CUSTOMER_ADDRESS_HISTORY_SQL),
+    ("state_code_repair", addresses.STATE_CODE_REPAIR_SQL),
+    ("delivery_promise_backtest", promises.DELIVERY_PROMISE_BACKTEST_SQL),
+]
 CASES += [
     ("seed_state_regions", bronze.SEED_STATE_REGIONS_SQL),
     ("bronze_orders", bronze.BRONZE_ORDERS_SQL),
