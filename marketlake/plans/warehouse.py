@@ -9,14 +9,19 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.plans.quality import DECLARED_CHECKS, quality_report
 from marketlake.sources.catalog import CatalogStore
 
 RELEASED = "released"
-_COUNT_ERROR = 0.01  # relative standard deviation of the estimated distinct values
+_SKETCH_SIZE = 14  # 2**14 registers: estimated distinct values have a standard error of 0.8%
+
+
+def _marked(name: str) -> Column:
+    """The column's values as text that is never empty, because sketches leave out empty text."""
+    return F.concat(F.lit("="), F.col(f"`{name}`").cast("string"))
 
 
 def column_profile(table: DataFrame, schema_name: str, table_name: str) -> DataFrame:
@@ -28,7 +33,7 @@ def column_profile(table: DataFrame, schema_name: str, table_name: str) -> DataF
             F.lit(kind).alias("data_type"),
             F.count(F.lit(1)).alias("row_count"),
             F.count(F.when(F.col(f"`{name}`").isNull(), 1)).alias("null_rows"),
-            F.approx_count_distinct(f"`{name}`", _COUNT_ERROR).alias("approx_distinct"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(_marked(name), _SKETCH_SIZE)).alias("approx_distinct"),
         )
         for position, (name, kind) in enumerate(table.dtypes, start=1)
     ]
