@@ -199,13 +199,14 @@ def benchmark_spans(
     of ``width`` words of an item, or the whole of a shorter one. ``leaked`` holds ``n_words``, ``spans`` (first
     word and last word + 1 of the merged occurrences, to be removed from training) and ``items`` (ids of the items
     with an occurring phrase, sorted as text; items without an id are not listed). Null and empty texts have no
-    words; items without words and an empty benchmark match nothing. All rows and columns of ``documents`` stay.
+    words; items without words and an empty benchmark match nothing. All rows and columns of ``documents`` stay,
+    but an earlier column ``leaked`` is replaced.
 
     The phrases are searched in blocks of bounded size, however large the benchmark is.
     """
     phrases = stored(benchmark_phrases(benchmark, width, item_id, item_text))
     blocks = max(1, -(-phrases.count() // _BLOCK_PHRASES))
-    rows = documents.select(F.struct(*documents.columns).alias("row"), F.col(text).alias("text"))
+    rows = documents.select(F.struct(F.lit(0).alias("_0"), *documents.drop("leaked").columns).alias("row"), F.col(text).alias("text"))
     for k in range(blocks):
         block = phrases.filter(F.pmod(F.xxhash64("item", "phrase"), F.lit(blocks)) == k).toArrow()
         searched = Phrases(block.column("item").to_pylist(), block.column("phrase").to_pylist())
@@ -215,4 +216,4 @@ def benchmark_spans(
             rows = both.select("row", "text", _joined(F.col("leaked"), F.col("more")).alias("leaked"))
         else:
             rows = rows.withColumn("leaked", found)
-    return rows.select("row.*", "leaked")
+    return rows.select("row.*", "leaked").drop("_0")

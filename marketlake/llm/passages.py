@@ -298,7 +298,7 @@ def remove_repeated_passages(
 
     ``cleaned`` holds ``text`` (the kept words joined by one space), ``n_words`` and ``n_removed``. Windows
     are judged on the input, so all occurrences of a passage go. A null or empty text has no words. All
-    rows and other columns stay as they are.
+    rows and other columns stay as they are, except that an earlier column ``cleaned`` is replaced.
     """
 
     @F.pandas_udf("text string, n_words long, n_removed long")
@@ -319,7 +319,7 @@ def remove_repeated_passages(
 
     spans = repeated_spans(documents, width, doc_id, text)
     key = F.xxhash64(F.col(text).cast("string"))
-    rows = documents.select(F.struct(*documents.columns).alias("row"), key.alias("key"), F.col(text).cast("string").alias("value"))
+    rows = documents.select(F.struct(F.lit(0).alias("_0"), *documents.drop("cleaned").columns).alias("row"), key.alias("key"), F.col(text).cast("string").alias("value"))
     joined = rows.join(spans, F.col("key") == F.col("text_key"), "left")
     once = without.asNondeterministic()  # later filters on the column must not repeat the work
-    return joined.select("row.*", once("value", "firsts", "masks").alias("cleaned"))
+    return joined.select("row.*", once("value", "firsts", "masks").alias("cleaned")).drop("_0")

@@ -155,8 +155,22 @@ class Scorer:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, total))))
 
 
+def _in_order(weights: np.ndarray) -> None:
+    """Lets the clause decide: what is aimed at somebody weighs most, what is denied or reported at most half.
+
+    A threat aimed at somebody weighs as much as such an insult at least. No charge speaks for a harmless text.
+    """
+    at = {kind: 1 + i for i, kind in enumerate(_KINDS)}
+    weights[1:] = np.maximum(weights[1:], 0.3)
+    weights[at["iy."]] = max(weights[at["iy."]], 1.25 * weights[at["i.."]])
+    weights[at["ty."]] = max(weights[at["ty."]], weights[at["iy."]], 1.25 * weights[at["t.."]])
+    for kind, i in at.items():
+        if kind[2] != ".":
+            weights[i] = min(weights[i], weights[at[kind[:2] + "."]] / 2)
+
+
 def _logistic(features: np.ndarray, labels: np.ndarray) -> list[float]:
-    """Weights of a logistic regression; charges never speak for a harmless text."""
+    """Weights of a logistic regression that keep the order of the kinds of charge."""
     x = np.column_stack([np.ones(len(features)), features])
     weights = np.array([-2.0] + [2.0] * features.shape[1])
     for _ in range(400):
@@ -164,7 +178,7 @@ def _logistic(features: np.ndarray, labels: np.ndarray) -> list[float]:
         curve = (x.T * (chance * (1 - chance) + 1e-4)) @ x / len(x) + 1e-3 * np.eye(x.shape[1])
         step = np.linalg.solve(curve, x.T @ (chance - labels) / len(x) + 1e-4 * weights)
         weights -= np.clip(step, -1, 1)
-        weights[1:] = np.maximum(weights[1:], 0.3)
+        _in_order(weights)
         if np.abs(step).max() < 1e-6:
             break
     return weights.tolist()

@@ -2,11 +2,13 @@
 
 A word is a run of characters other than space and the control characters tab to carriage return.
 Words are hashed straight from the UTF-8 buffer of the batch with a polynomial over prefix sums, so
-no Python string is made per word. Equal words have equal hashes in every task of every run.
+no Python string is made per word. Equal words have equal hashes in every task of every run. Such polynomials
+collide for certain very long words, so words of 512 bytes or more get a cryptographic digest instead.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -15,6 +17,7 @@ import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _CHUNK = 1 << 18
+_LONG = 512
 
 
 class Words(NamedTuple):
@@ -60,6 +63,7 @@ class WordHasher:
 
     def __init__(self, lower: bool = False, cut_marks: bool = False):
         self._cut_marks = cut_marks
+        self._lower = lower
         self._values = _LOWER_BYTE_VALUE if lower else _BYTE_VALUE
         self._up, self._down = _powers(_CHUNK)
 
@@ -92,8 +96,12 @@ class WordHasher:
         starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes)
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(self._values[data] * self._up[: len(data)], out=sums[1:])
-        hashes = (sums[ends] - sums[starts]) * self._down[starts]
-        return Words(mix(hashes), starts, ends, np.searchsorted(starts, bounds), data)
+        hashes = mix((sums[ends] - sums[starts]) * self._down[starts])
+        for i in np.flatnonzero(ends - starts >= _LONG).tolist():
+            word = data[starts[i] : ends[i]].tobytes()
+            digest = hashlib.blake2b(word.lower() if self._lower else word, digest_size=8)
+            hashes[i] = int.from_bytes(digest.digest(), "little")
+        return Words(hashes, starts, ends, np.searchsorted(starts, bounds), data)
 
 
 def windows(hashes: np.ndarray, width: int) -> np.ndarray:

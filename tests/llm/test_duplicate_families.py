@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from marketlake.llm import jaccard
+from marketlake.llm.words import WordHasher
 
 
 def _shingles(text: str, width: int) -> set:
@@ -50,3 +52,12 @@ def test_families_of_many_blocks_equal_comparing_all_pairs(spark, monkeypatch, c
     found = jaccard.jaccard_components(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), width=5, share=80)
     expected = _smallest_reached({i: _shingles(text, 5) for i, text in texts.items()}, 80)
     assert {row["doc_id"]: row["component_id"] for row in found.collect()} == expected
+
+
+def test_long_words_that_fool_polynomial_hashes_differ():
+    turns = [bin(i).count("1") % 2 for i in range(1024)]
+    words = ["".join("ab"[t] for t in turns), "".join("ba"[t] for t in turns)]
+    for lower in (False, True):
+        (_, found), = WordHasher(lower=lower).batches(pa.array([" ".join(words), words[0].upper()]))
+        assert found.hashes[0] != found.hashes[1]
+        assert (found.hashes[0] == found.hashes[2]) == lower
