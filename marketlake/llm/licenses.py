@@ -1,12 +1,12 @@
-"""License notices in texts: exact phrases, and blocks that contain most of a known notice.
-
-A text block matches a notice if it has at least ``threshold`` of the notice's distinct words. Blocks are
-the lines and, as notices are often wrapped, all runs of as many words as the notice has, wherever the
-lines break. Such runs are looked for within overlapping stretches of twice the longest notice. The blocks that do are found exactly, without comparing every block with every notice: the notices'
-words are ordered by how many documents have them, rarest first. To reach the threshold a block must
-share one of the notice's first few words, which makes an equality join; blocks with too few words, or
-whose shared word comes too late to leave room for enough others, are dropped before the sets are
-compared.
+"""License notices in texts: exact phrases, and stretches that contain most of a known notice.
+
+A text matches a notice if some run of as many words as the notice has contains at least ``threshold`` of its
+distinct words and the few phrases that tell it from similar notices. Line breaks play no part, as notices are often
+wrapped. Runs are looked for within overlapping stretches of twice the longest notice. The stretches that can hold
+one are found exactly, without comparing every stretch with every notice: the notices' words are ordered by how
+many documents have them, rarest first. To reach the threshold a stretch must share one of the notice's first few
+words, which makes an equality join; stretches with too few words, or whose shared word comes too late to leave
+room for enough others, are dropped before the sets are compared.
 """
 
 from __future__ import annotations
@@ -30,20 +30,26 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Wording that common licenses ask to be placed in covered works.
+# Wording that common licenses ask to be placed in covered works, with the phrases that tell it from others.
+_GPL = "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"
+_LGPL = _GPL.replace("GNU General", "GNU Lesser General")
 NOTICES = [
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("apache-2", "Licensed under the Apache License, Version 2.0"),
-    ("apache-2", "You may not use this file except in compliance with the License"),
-    ("gpl-2", "This program is licensed under the GNU General Public License, version 2"),
-    ("gpl-3", "This work is licensed under the GNU General Public License, version 3"),
-    ("lgpl", "This library is licensed under the GNU Lesser General Public License"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution ShareAlike 4.0 International License"),
-    ("cc0", "To the extent possible under law, the author has waived all copyright and related rights to this work"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", []),
+    ("apache-2", "Licensed under the Apache License, Version 2.0", []),
+    ("apache-2", "You may not use this file except in compliance with the License", []),
+    ("gpl-2", "This program is licensed under the GNU General Public License, version 2", ["gnu general", "version 2"]),
+    ("gpl-2", f"This program is free software; {_GPL}; either version 2 of the License", ["gnu general", "version 2"]),
+    ("gpl-3", "This work is licensed under the GNU General Public License, version 3", ["gnu general", "version 3"]),
+    ("gpl-3", f"This program is free software: {_GPL}, either version 3 of the License", ["gnu general", "version 3"]),
+    ("lgpl", "This library is licensed under the GNU Lesser General Public License", ["gnu lesser"]),
+    ("lgpl", f"This library is free software; {_LGPL}", ["gnu lesser"]),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted", []),
+    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", []),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License", ["attribution 4"]),
+    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution ShareAlike 4.0 International License", ["attribution sharealike"]),
+    ("cc0", "To the extent possible under law, the author has waived all copyright and related rights to this work", []),
 ]
+Notices = list[tuple[str, str, list[str]]]
 
 
 def _words(text: Column) -> Column:
@@ -54,18 +60,25 @@ def _literals(words: list[str]) -> Column:
     return F.array(*map(F.lit, words)) if words else F.array().cast("array<string>")
 
 
-def _notice_words(notices: list[tuple[str, str]]) -> list[tuple[int, str, list[str]]]:
-    return [(i, label, sorted(set(re.findall(WORD, text.lower())))) for i, (label, text) in enumerate(notices)]
+def _notice_words(notices: Notices) -> list[tuple[int, str, list[str]]]:
+    return [(i, label, sorted(set(re.findall(WORD, text.lower())))) for i, (label, text, _) in enumerate(notices)]
 
 
-def _lengths(notices: list[tuple[str, str]]) -> list[int]:
-    return [len(re.findall(WORD, text.lower())) for _, text in notices]
+def _lengths(notices: Notices) -> list[int]:
+    return [len(re.findall(WORD, text.lower())) for _, text, _ in notices]
 
 
-def _best_run(stretch: str, length: str, notice_words: str) -> Column:
-    """Most distinct words of a notice in any ``length`` words in a row of a stretch."""
-    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(stretch) - F.col(length) + 1))
-    return F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect(notice_words, F.slice(stretch, i, F.col(length))))))
+def _best_run() -> Column:
+    """Most distinct words of a notice in any run of its length that has all its telling phrases."""
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("stretch") - F.col("length") + 1))
+
+    def shared(start: Column) -> Column:
+        run = F.slice("stretch", start, F.col("length"))
+        row = F.concat(F.lit(" "), F.array_join(run, " "), F.lit(" "))
+        told = F.forall("telling", lambda phrase: F.contains(row, F.concat(F.lit(" "), phrase, F.lit(" "))))
+        return F.when(told, F.size(F.array_intersect("notice_words", run))).otherwise(0)
+
+    return F.array_max(F.transform(starts, shared))
 
 
 def _needed(words: list[str], threshold: float) -> int:
@@ -73,13 +86,13 @@ def _needed(words: list[str], threshold: float) -> int:
 
 
 def matched_blocks(
-    texts: DataFrame, notices: list[tuple[str, str]] = NOTICES, threshold: float = 0.9
+    texts: DataFrame, notices: Notices = NOTICES, threshold: float = 0.9
 ) -> DataFrame:
-    """Every block of ``texts`` that contains at least ``threshold`` of a notice's words.
+    """Every stretch of ``texts`` with a run that contains at least ``threshold`` of a notice's words.
 
     ``texts`` has ``key``, ``text`` (lower case; null where no notice can match) and ``present``, the
     words of notices that the text has. Returns ``key``, ``label`` and ``containment`` per matching
-    block and notice.
+    stretch and notice.
     """
     spark, notice_words, lengths = texts.sparkSession, _notice_words(notices), _lengths(notices)
     counted = texts.select(F.explode("present").alias("word")).groupBy("word").count()
@@ -91,32 +104,28 @@ def matched_blocks(
     for number, label, words in notice_words:
         words, needed = sorted(words, key=rank.get), _needed(words, threshold)
         for at, word in enumerate(words[: len(words) - needed + 1]):
-            heads.append((word, number, label, words, lengths[number], needed, len(words) - at - 1))
-    schema = "head string, notice int, label string, notice_words array<string>, length int, needed int, later int"
+            heads.append((word, label, words, notices[number][2], lengths[number], needed, len(words) - at - 1))
+    schema = "head string, label string, notice_words array<string>, telling array<string>, length int, needed int, later int"
     templates = spark.createDataFrame(heads, schema)
     kept, reach = texts.filter("text is not null"), max(lengths, default=1)
-    lines = kept.select("key", F.explode(F.split("text", "\n")).alias("line"))
-    lines = lines.select("key", _words(F.col("line")).alias("words"), F.lit(None).cast("array<string>").alias("stretch"))
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words")), F.lit(reach))
     stretches = kept.select("key", _words(F.col("text")).alias("words")).select(
-        "key", F.explode(F.transform(starts, lambda i: F.slice("words", i, 2 * reach))).alias("words")
+        "key", F.explode(F.transform(starts, lambda i: F.slice("words", i, 2 * reach))).alias("stretch")
     )
     least = min((needed for *_, needed, _ in heads), default=0)
     blocks = (
-        lines.union(stretches.select("key", "words", F.col("words").alias("stretch")))
-        .select("key", "stretch", F.array_intersect(_literals(ordered), "words").alias("block_words"))
+        stretches.select("key", "stretch", F.array_intersect(_literals(ordered), "stretch").alias("block_words"))
         .filter(F.size("block_words") >= least)
         .select("key", "stretch", "block_words", F.posexplode("block_words").alias("at", "word"))
     )
     room = F.least(F.size("block_words") - F.col("at") - 1, F.col("later"))
     shared = F.size(F.array_intersect("notice_words", "block_words"))
-    in_run = F.when(F.col("stretch").isNull(), F.col("shared")).otherwise(_best_run("stretch", "length", "notice_words"))
     return (
         blocks.join(F.broadcast(templates), F.col("word") == F.col("head"))  # a few rows per notice
         .filter((F.size("block_words") >= F.col("needed")) & (room + 1 + F.col("at") >= F.col("needed")))
         .withColumn("shared", shared)
         .filter("shared >= needed")
-        .select("key", "label", "needed", in_run.alias("shared"), F.size("notice_words").alias("size"))
+        .select("key", "label", "needed", _best_run().alias("shared"), F.size("notice_words").alias("size"))
         .filter("shared >= needed")
         .select("key", "label", (F.col("shared") / F.col("size")).alias("containment"))
     )
@@ -137,7 +146,7 @@ def _places(phrase: str) -> Column:
 def license_scan(
     documents: DataFrame,
     phrases: dict[str, str] = PHRASES,
-    notices: list[tuple[str, str]] = NOTICES,
+    notices: Notices = NOTICES,
     threshold: float = 0.9,
     doc_id: str = "doc_id",
     text: str = "text",

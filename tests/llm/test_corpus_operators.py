@@ -243,7 +243,7 @@ def test_wrapped_license_notices(spark):
         ("gpl-3", "This work is licensed under the\nGNU General Public License, version 3.\nThe program has 2 parts."),
         ("", "Permission is granted.\n" + "Free software of any person is hereby\n" + _text(5, 30) + "\nobtaining a copy to this charge"),
     ]
-    rows += [(label, _text(i, 11 * i) + "\n" + "\n".join(text.split())) for i, (label, text) in enumerate(licenses.NOTICES)]
+    rows += [(label, _text(i, 11 * i) + "\n" + "\n".join(text.split())) for i, (label, text, _) in enumerate(licenses.NOTICES)]
     table = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
     found = {row.doc_id: row for row in licenses.license_scan(table).collect()}
     assert [found[i].labels for i in range(5)] == [label for label, _ in rows[:5]]
