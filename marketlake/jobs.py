@@ -17,14 +17,19 @@ from marketlake.plans import (
     analytics,
     business,
     customers,
+    documents,
     estimates,
     experience,
     forecasts,
+    fulfilment,
     operations,
     payments,
+    privacy,
     promises,
     quality,
+    recommendations,
     refresh,
+    retention,
     sellers,
     silver,
     warehouse,
@@ -575,6 +580,62 @@ def delivery_promise_backtest(spark: SparkSession, source_dir: str) -> DataFrame
     return promises.delivery_promise_backtest(layers.located, layers.enriched)
 
 
+def installment_cash_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Installments due and still outstanding per month and payment type."""
+    s = Layers(spark, source_dir).sources
+    return payments.installment_cash_schedule(s.shop_orders, s.order_payments)
+
+
+def order_funnel_timing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours from purchase to approval, carrier and delivery per purchase month."""
+    return fulfilment.order_funnel_timing(Layers(spark, source_dir).sources.shop_orders)
+
+
+def open_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders on their way and overdue per state and day."""
+    layers = Layers(spark, source_dir)
+    return fulfilment.open_order_backlog(layers.located, layers.enriched)
+
+
+def seller_cohort_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sellers by month of first sale and how many of them sell again in later months."""
+    s = Layers(spark, source_dir).sources
+    return retention.seller_cohort_activity(s.order_items, s.shop_orders)
+
+
+def return_curve_by_first_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of people who buy again within so many days of a late or timely first delivery."""
+    layers = Layers(spark, source_dir)
+    return retention.return_curve_by_first_delivery(layers.located, layers.enriched)
+
+
+def category_review_sentiment_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean review score and share of low scores per category and purchase month."""
+    layers = Layers(spark, source_dir)
+    return experience.category_review_sentiment_trend(layers.details, layers.ratings, layers.enriched)
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five products to show beside each product of the catalogue."""
+    s = Layers(spark, source_dir).sources
+    categories = silver.product_category_translated(s.products, s.category_translation)
+    return recommendations.product_recommendations(s.order_items, categories)
+
+
+def order_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One nested document per order with its customer, items, payments and reviews."""
+    layers = Layers(spark, source_dir)
+    s = layers.sources
+    return documents.order_documents(layers.enriched, s.customers, layers.details, s.order_payments, s.order_reviews)
+
+
+def expired_customer_anonymization(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write customers, orders and reviews without what identifies people who last bought before 2022."""
+    layers = Layers(spark, source_dir)
+    s = layers.sources
+    return privacy.anonymize_expired_customers(s.customers, s.shop_orders, s.order_reviews, layers.store("privacy"))
+
+
 # ---------------------------------------------------------------- full and incremental builds
 
 

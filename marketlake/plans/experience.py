@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.expressions import half_up_mean, round_double, star_bucket
+from marketlake.functions.expressions import half_up_mean, month_label, percentage, round_double, star_bucket
 
 
 def category_orders(details: DataFrame, ratings: DataFrame, enriched: DataFrame) -> DataFrame:
-    """Reviewed orders per non-NULL category, with item count, mean score, bucket and delay."""
+    """Reviewed orders per non-NULL category, with item count, mean score, bucket, purchase time and delay."""
     per_order = (
         details.filter(F.col("product_category_english").isNotNull())
         .groupBy("product_category_english", "order_id")
@@ -22,7 +22,7 @@ def category_orders(details: DataFrame, ratings: DataFrame, enriched: DataFrame)
     )
     return (
         per_order.join(ratings.select("order_id", "avg_review_score"), "order_id")
-        .join(enriched.select("order_id", "delivery_delay_days"), "order_id")
+        .join(enriched.select("order_id", "purchased_at", "delivery_delay_days"), "order_id")
         .withColumn("bucket", star_bucket(F.col("avg_review_score")))
     )
 
@@ -88,6 +88,21 @@ def delay_by_category_rating(
     )
 
 
+def category_review_sentiment_trend(details: DataFrame, ratings: DataFrame, enriched: DataFrame, low: float = 2) -> DataFrame:
+    """Per category and purchase month: item-weighted mean score, and the share of items in orders scored ``low`` or less."""
+    score, items = F.col("avg_review_score"), F.col("items")
+    return (
+        category_orders(details, ratings, enriched)
+        .groupBy("product_category_english", month_label(F.col("purchased_at")).alias("order_month"))
+        .agg(
+            F.count(F.lit(1)).alias("reviewed_orders"),
+            F.sum("items").alias("scored_items"),
+            round_double(F.sum(items * score) / F.sum(F.when(score.isNotNull(), items))).alias("avg_review_score"),
+            percentage(F.coalesce(F.sum(F.when(score <= low, items)), F.lit(0)), F.sum("items")).alias("low_score_percentage"),
+        )
+    )
+
+
 def one_star_delay_benchmark(enriched: DataFrame, ratings: DataFrame, stars: int = 1) -> DataFrame:
     """One row: mean delay of the orders in the given star bucket, one per order."""
     bucketed = ratings.select("order_id", star_bucket(F.col("avg_review_score")).alias("bucket"))

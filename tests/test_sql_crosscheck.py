@@ -9,8 +9,8 @@ import pytest
 from compare import diff_rows, duckdb_over
 
 from marketlake import jobs
-from marketlake.plans import addresses, analytics, business, customers, operations, payments
-from marketlake.plans import promises, quality, refresh, silver
+from marketlake.plans import addresses, analytics, business, customers, fulfilment, operations, payments
+from marketlake.plans import promises, quality, recommendations, refresh, retention, silver
 from marketlake.sources import bronze
 from marketlake.streaming import jobs as streams
 
@@ -33,6 +33,12 @@ CASES += [
     ("customer_address_history", addresses.CUSTOMER_ADDRESS_HISTORY_SQL),
     ("state_code_repair", addresses.STATE_CODE_REPAIR_SQL),
     ("delivery_promise_backtest", promises.DELIVERY_PROMISE_BACKTEST_SQL),
+    ("installment_cash_schedule", payments.INSTALLMENT_CASH_SCHEDULE_SQL),
+    ("order_funnel_timing", fulfilment.ORDER_FUNNEL_TIMING_SQL),
+    ("open_order_backlog", fulfilment.OPEN_ORDER_BACKLOG_SQL),
+    ("seller_cohort_activity", retention.SELLER_COHORT_ACTIVITY_SQL),
+    ("return_curve_by_first_delivery", retention.RETURN_CURVE_BY_FIRST_DELIVERY_SQL),
+    ("product_recommendations", recommendations.PRODUCT_RECOMMENDATIONS_SQL),
 ]
 CASES += [
     ("seed_state_regions", bronze.SEED_STATE_REGIONS_SQL),
