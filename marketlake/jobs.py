@@ -32,12 +32,14 @@ from marketlake.plans import (
     retention,
     sellers,
     silver,
+    supply,
     warehouse,
 )
 from marketlake.plans.layers import Layers
 from marketlake.sources import bronze as bronze_layer
 from marketlake.sources.catalog import CatalogStore, SourceCatalog, register_sources
 from marketlake.sources.schemas import BRONZE_TABLES
+from marketlake.sources.store import lasting_folder
 from marketlake.streaming import jobs as streams
 
 
@@ -622,6 +624,13 @@ def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     return recommendations.product_recommendations(s.order_items, categories)
 
 
+def nearest_seller_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far items of each category travel to each state, and how near its closest seller is."""
+    layers = Layers(spark, source_dir)
+    s = layers.sources
+    return supply.nearest_seller_distance(layers.details, s.shop_orders, s.customers, s.sellers, s.geolocation)
+
+
 def order_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """One nested document per order with its customer, items, payments and reviews."""
     layers = Layers(spark, source_dir)
@@ -693,15 +702,16 @@ def _batch_rank(label: str) -> int:
 # ---------------------------------------------------------------- streams
 
 
-def _stream_workspace(layers: Layers, name: str) -> streams.StreamWorkspace:
-    return streams.StreamWorkspace(layers.store("stream").root, name)
+def _stream_workspace(spark: SparkSession, source_dir: str, name: str) -> streams.StreamWorkspace:
+    """Progress and output of a stream over ``source_dir``; a later run reads only files that are new there."""
+    return streams.StreamWorkspace(lasting_folder(spark, "streams", source_dir), name)
 
 
 def stream_monthly_order_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly orders, delivered orders and paid value kept current from an order stream."""
     layers = Layers(spark, source_dir)
     return streams.stream_monthly_order_metrics(
-        spark, source_dir, layers.sources.order_payments, _stream_workspace(layers, "monthly")
+        spark, source_dir, layers.sources.order_payments, _stream_workspace(spark, source_dir, "monthly")
     )
 
 
@@ -709,28 +719,28 @@ def stream_seller_daily_revenue(spark: SparkSession, source_dir: str) -> DataFra
     """Items, revenue and freight per seller and shipping-limit day from an item stream."""
     layers = Layers(spark, source_dir)
     return streams.stream_seller_daily_revenue(
-        spark, source_dir, _stream_workspace(layers, "seller_daily")
+        spark, source_dir, _stream_workspace(spark, source_dir, "seller_daily")
     )
 
 
 def stream_late_delivery_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """One alert per late delivered order, appended exactly once."""
     layers = Layers(spark, source_dir)
-    return streams.stream_late_delivery_alerts(spark, source_dir, _stream_workspace(layers, "alerts"))
+    return streams.stream_late_delivery_alerts(spark, source_dir, _stream_workspace(spark, source_dir, "alerts"))
 
 
 def stream_review_daily_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily review volume and scores from a review stream, repeats counted once."""
     layers = Layers(spark, source_dir)
     return streams.stream_review_daily_scores(
-        spark, source_dir, _stream_workspace(layers, "review_daily")
+        spark, source_dir, _stream_workspace(spark, source_dir, "review_daily")
     )
 
 
 def stream_payments_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streamed payment rows landed exactly once, repeats dropped."""
     layers = Layers(spark, source_dir)
-    return streams.stream_payments_dedup(spark, source_dir, _stream_workspace(layers, "payments"))
+    return streams.stream_payments_dedup(spark, source_dir, _stream_workspace(spark, source_dir, "payments"))
 
 
 # ---------------------------------------------------------------- predictions

@@ -11,11 +11,11 @@ from marketlake.operators.ranking import top_k_per_group
 def product_recommendations(items: DataFrame, categories: DataFrame, k: int = 5) -> DataFrame:
     """For every product the ``k`` best others: those bought with it most often, then its category's best sellers.
 
-    ``categories`` has one row per product of the catalogue with its ``product_category_english``. Ties go to the
+    ``categories`` holds the products of the catalogue with their ``product_category_english``. Ties go to the
     product in more orders, then to the smaller id. Equal baskets are counted before they are cut into pairs, and each
     category offers its ``k + 1`` best sellers only: a product with fewer than ``k`` partners never needs more.
     """
-    catalogue = categories.select("product_id", "product_category_english")
+    catalogue = categories.groupBy("product_id").agg(F.min("product_category_english").alias("product_category_english"))
     sold = items.select("order_id", "product_id").join(catalogue.select("product_id"), "product_id", "left_semi")
     popularity = sold.groupBy(F.col("product_id").alias("sold_id")).agg(F.count_distinct("order_id").alias("orders"))
     ranked = catalogue.join(popularity, F.col("product_id") == F.col("sold_id"), "left").select(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.expressions import MONEY, day_span
 from marketlake.functions.sql_text import with_silver
+from marketlake.operators.lookups import join_lookup
 from marketlake.operators.ranking import sequence_within
 
 DELIVERED = "delivered"
@@ -126,7 +127,7 @@ def silver_orders_enriched(
 
 
 def product_category_translated(products: DataFrame, translation: DataFrame) -> DataFrame:
-    """Each product with its English category, else its own category text, else NULL.
+    """Each products row with its English category, else its own category text, else NULL.
 
     The category text must equal a translation key exactly (case and spaces matter). The
     translation table is a small lookup; Spark broadcasts it through its own size check.
@@ -134,9 +135,9 @@ def product_category_translated(products: DataFrame, translation: DataFrame) ->
     t = translation.select("product_category_name", "product_category_name_english").dropDuplicates(
         ["product_category_name"]
     )
-    return products.select("product_id", "product_category_name").dropDuplicates(
-        ["product_id"]
-    ).join(t, "product_category_name", "left").select(
+    return products.select("product_id", "product_category_name").join(
+        t, "product_category_name", "left"
+    ).select(
         "product_id",
         F.coalesce("product_category_name_english", "product_category_name").alias(
             "product_category_english"
@@ -150,39 +151,22 @@ def silver_order_items_details(
     """Each order item with its seller's state and its English category.
 
     Items naming an unknown product or seller are kept with NULLs, and every item keeps exactly
-    one row: products and sellers are made distinct on their keys, which also lets Catalyst drop
-    these joins from plans that read no product or seller column. Products and sellers grow with
-    the data, so their join strategy is left to adaptive execution, which also splits the
-    partitions of a seller that holds a large share of the items.
+    one row. Both lookups are split by order, so the items of a seller or product with a large share
+    of all items are spread over many tasks.
     """
     categories = product_category_translated(products, translation)
-    return (
-        items.select(
-            "order_id",
-            "order_item_id",
-            "product_id",
-            "seller_id",
-            "price",
-            "freight_value",
-            "shipping_limit_date",
-        )
-        .join(categories, "product_id", "left")
-        .join(
-            sellers.select("seller_id", "seller_state").dropDuplicates(["seller_id"]),
-            "seller_id",
-            "left",
-        )
-        .select(
-            "order_id",
-            "order_item_id",
-            "product_id",
-            "seller_id",
-            "price",
-            "freight_value",
-            "shipping_limit_date",
-            "seller_state",
-            "product_category_english",
-        )
+    described = join_lookup(items, categories, "product_id", "product_category_english", "order_id", pieces=8)
+    located = join_lookup(described, sellers, "seller_id", "seller_state", "order_id", pieces=32)
+    return located.select(
+        "order_id",
+        "order_item_id",
+        "product_id",
+        "seller_id",
+        "price",
+        "freight_value",
+        "shipping_limit_date",
+        "seller_state",
+        "product_category_english",
     )
 
 

@@ -8,6 +8,7 @@ mode and no folder was configured.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -34,6 +35,16 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_folder(spark), "runs", f"{purpose}-{uuid.uuid4().hex}")
 
 
+def lasting_folder(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder in which every run of a job over the folder ``source`` goes on where the last one stopped.
+
+    It lies directly under ``spark.checkpoint.dir``, which outlives the session; Spark's own checkpoints get a new
+    sub-folder there per session. Without that setting it lasts as long as the session.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)
+    return os.path.join(root, purpose, hashlib.sha256(source.rstrip("/").encode("utf-8")).hexdigest()[:32])
+
+
 class TableStore:
     """Parquet tables under ``root/<layer>/<name>``, each replaced in full on write."""
 

@@ -9,11 +9,12 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import Window
+from pyspark.sql import Row, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.expressions import half_up_ratio, percentage
 from marketlake.operators import checks
+from marketlake.operators.lookups import join_lookup
 from marketlake.operators.percentiles import lower_percentiles
 from marketlake.operators.ranking import (
     PART,
@@ -204,3 +205,16 @@ def test_half_up_ratio_matches_decimal_on_random_pairs(spark, pairs):
     expected_scaled = [_half_up(n, d, 100) for n, d, f in pairs if f == 100]
     assert [r[0] for r in plain.collect()] == expected_plain
     assert [r[0] for r in scaled.collect()] == expected_scaled
+
+
+def test_lookup_spreads_the_rows_of_a_hot_key(spark):
+    rows = [("hot" if i % 3 else f"k{i % 30}", f"o{i}") for i in range(600)] + [(None, "n"), ("unknown", "u")]
+    table = spark.createDataFrame(rows, "seller string, order_id string")
+    lookup = spark.createDataFrame([("hot", "SP"), ("hot", "RJ"), ("k0", None)] + [(f"k{i}", "MG") for i in range(3, 30)], "seller string, state string")
+    joined = join_lookup(table, lookup, "seller", "state", "order_id", pieces=8)
+    state = lambda seller: {"hot": "RJ", "k0": None, "unknown": None, None: None}.get(seller, "MG")
+    assert sorted(map(str, joined.collect())) == sorted(str(Row(seller=s, order_id=o, state=state(s))) for s, o in rows)
+    # Without a broadcast, each piece of the hot key is a join key of its own.
+    hinted = join_lookup(table, lookup.hint("merge"), "seller", "state", "order_id", pieces=8)
+    assert hinted.count() == len(rows)
+    assert joined.select("order_id")._jdf.queryExecution().optimizedPlan().toString().count("Join") == 0

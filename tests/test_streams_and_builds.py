@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marketlake import jobs
 from marketlake.plans import quality, refresh, silver
 from marketlake.sources.readers import SourceFolder
-from marketlake.sources.store import TableStore
+from marketlake.sources.store import TableStore, lasting_folder
 from marketlake.streaming import jobs as streams
 
 
@@ -75,6 +75,19 @@ def test_payments_land_exactly_once(spark, landing):
     assert not diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
 
 
+def test_a_later_run_of_a_job_reads_only_new_files(spark, landing):
+    folder, sources = landing
+    payments = sources.order_payments.distinct()
+    halves = [payments.filter(F.xxhash64("order_id") % 2 == 0), payments.filter(F.xxhash64("order_id") % 2 != 0)]
+    for part, half in enumerate(halves, 1):
+        _land(half, folder, "order_payments", part)
+        found = jobs.stream_payments_dedup(spark, folder)
+    assert found.count() == payments.count()
+    progress = os.path.join(lasting_folder(spark, "streams", folder), "payments", "checkpoint", "sources", "0")
+    assert len([f for f in os.listdir(progress) if not f.startswith(".")]) == 2
+    assert jobs.stream_payments_dedup(spark, folder).count() == payments.count()
+
+
 def test_seller_daily_revenue_survives_restart(spark, landing):
     folder, sources = landing
     workspace = streams.StreamWorkspace(tempfile.mkdtemp(prefix="stream-"), "items")

@@ -1,4 +1,4 @@
-"""The pandas UDFs must run on executors that do not have this package installed."""
+"""Python code in tasks must run on executors that do not have this package installed."""
 
 from __future__ import annotations
 
@@ -18,10 +18,12 @@ spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "fal
 from marketlake import jobs
 print("terms", jobs.review_comment_terms(spark, {folder!r}).count())
 print("cities", jobs.city_name_standardization(spark, {folder!r}).count())
+print("sellers", len(jobs.nearest_seller_distance(spark, {folder!r}).collect()))
+print("tables", jobs.expired_customer_anonymization(spark, {folder!r}).count())
 """
 
 
-def test_text_udfs_run_where_workers_cannot_import_the_package(tiny):
+def test_task_code_runs_where_workers_cannot_import_the_package(tiny):
     root = os.path.dirname(os.path.dirname(os.path.abspath(marketlake.__file__)))
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
     result = subprocess.run(
@@ -33,4 +35,4 @@ def test_text_udfs_run_where_workers_cannot_import_the_package(tiny):
         timeout=600,
     )
     assert result.returncode == 0, result.stderr[-2000:]
-    assert "terms" in result.stdout and "cities" in result.stdout
+    assert all(name in result.stdout for name in ("terms", "cities", "sellers", "tables"))
