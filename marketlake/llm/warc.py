@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 import zstandard
 
+from marketlake.operators.lookups import join_lookup
 from marketlake.sources.store import new_run_folder
 
 _DICTIONARY_FRAME = 0x184D2A5D
@@ -154,15 +155,15 @@ def write_archives(
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), html.alias("html"))
     rows = rows.filter("page_id is not null").withColumn("payload_key", F.sha1("html"))
+    # A payload's copies are dealt over many tasks, however many there are.
     shared = (
         rows.filter(F.octet_length("html") >= least_bytes)
-        .groupBy(F.col("payload_key").alias("shared_key"))
+        .groupBy("payload_key")
         .agg(F.max("page_id").alias("stored_id"), F.count("*").alias("copies"))
         .filter("copies > 1")
-        .select("shared_key", "stored_id")
     )
     refers_to = F.when(F.col("stored_id") != F.col("page_id"), F.col("stored_id"))
-    rows = rows.join(shared, F.col("payload_key") == F.col("shared_key"), "left").select(
+    rows = join_lookup(rows, shared, "payload_key", "stored_id", "page_id", pieces=32).select(
         "page_id", "url", "html", refers_to.alias("refers_to")
     )
 
