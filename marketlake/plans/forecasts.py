@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.expressions import month_label
+from marketlake.sources.store import shared_folder
 
 CUTOFF = "2023-07-01"
 
@@ -24,6 +25,8 @@ def category_demand_forecast(details: DataFrame, orders: DataFrame, cutoff: str
     past = past.join(orders.filter(purchased < start.cast("timestamp")).select("order_id", purchased), "order_id")
     ago = F.months_between(start, F.trunc(purchased, "month")).cast("int")  # 1 is the month before the cut-off
     demand = past.groupBy("product_category_english", ago.alias("ago")).agg(F.count(F.lit(1)).alias("n"))
+    shared_folder(demand.sparkSession)
+    demand = demand.checkpoint(eager=True)  # a row per category and month, read five times below
 
     all_years = demand.groupBy("product_category_english").agg(
         F.sum("n").alias("ever"), F.coalesce(F.sum(F.when(F.col("ago") <= 24, F.col("n"))), F.lit(0)).alias("recent")

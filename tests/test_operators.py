@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.expressions import half_up_ratio, percentage
 from marketlake.operators import checks
-from marketlake.operators.lookups import join_lookup
+from marketlake.operators.lookups import has_few_rows, join_lookup
 from marketlake.operators.percentiles import lower_percentiles
 from marketlake.operators.ranking import (
     PART,
@@ -218,3 +218,16 @@ def test_lookup_spreads_the_rows_of_a_hot_key(spark):
     hinted = join_lookup(table, lookup.hint("merge"), "seller", "state", "order_id", pieces=8)
     assert hinted.count() == len(rows)
     assert joined.select("order_id")._jdf.queryExecution().optimizedPlan().toString().count("Join") == 0
+
+
+def test_repeated_lookup_is_not_broadcast(spark):
+    table = spark.range(100).selectExpr("id % 7 as seller", "id as order_id")
+    lookup = spark.range(5).selectExpr("id as seller", "cast(id as string) as state")
+    spread = join_lookup(table, lookup, "seller", "state", "order_id", pieces=32)
+    plan = spread._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    sent = join_lookup(table, lookup, "seller", "state", "order_id", pieces=32, small=True)
+    plan = sent._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "sequence" not in plan
+    assert sorted(sent.collect(), key=str) == sorted(spread.collect(), key=str)
+    assert has_few_rows(lookup, 5) and not has_few_rows(lookup, 4)
