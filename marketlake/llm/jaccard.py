@@ -2,7 +2,9 @@
 
 Two texts that link differ in few n-grams. Cut the space of n-gram hashes into more slices than they can
 differ in, and some slices must be equal in both; so texts of one size band that have that many equal
-slices are candidates, and no linked pair is missed. Candidates are compared in tiles ordered by size: first each block
+slices are candidates, and no linked pair is missed. To find them, the sets of a slice are first counted against
+its first set only, which joins nearly all copies of a text; then what these groups have in common is counted pair by
+pair. So the pairs grow with the number of different texts, not with the square of a text's copies. Candidates are compared in tiles ordered by size: first each block
 of a family of candidates with a few visitors that go to all its blocks, then, only in families that are
 not yet one group, what belongs to different groups. In a tile each
 set has a hashed bitmap: a bit that only one side has stands for an n-gram that only it has, so bit
@@ -139,6 +141,61 @@ def _sliced(documents: DataFrame, width: int, share: int) -> DataFrame:
     return documents.mapInArrow(sliced, "doc_id long, n_shingles long, node long, needed long, slices array<long>")
 
 
+def _shared_slices(batches):
+    """Slices that several sets have, each with the slice's first set, from rows sorted by slice and node."""
+    first, told, last = np.zeros((3, 0), np.int64), False, (None, None)
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = np.concatenate([first, np.stack([column.to_numpy() for column in batch.columns])], axis=1)
+        kept = first.shape[1]
+        starts = np.concatenate([[True], rows[0, 1:] != rows[0, :-1]])
+        lead = np.maximum.accumulate(np.where(starts, np.arange(len(starts)), 0))
+        repeated = np.concatenate([[False], (rows[:2, 1:] == rows[:2, :-1]).all(axis=0)])  # equal texts are one set
+        repeated[kept] |= tuple(rows[:2, kept].tolist()) == last
+        later = np.flatnonzero(~repeated & (rows[1] != rows[1, lead]))
+        leads = np.unique(lead[later])
+        shown = leads[1:] if told and len(leads) and leads[0] == 0 else leads
+        told = bool(len(leads) and leads[-1] == lead[-1]) or (told and lead[-1] == 0)
+        first, last = rows[:, lead[-1], None], tuple(rows[:2, -1].tolist())
+        at, of = np.concatenate([shown, later]), np.concatenate([shown, lead[later]])
+        columns = [*rows[:, at], rows[1, of], np.maximum(rows[2, at], rows[2, of])]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["slice", "node", "needed", "lead", "both_need"])
+
+
+def _candidates(sets: DataFrame) -> DataFrame:
+    """Families of sets that share as many slices as linked sets do: columns ``node`` and ``component``.
+
+    In the second pass the first set of a slice stands for its whole group, so copies that met different first
+    sets before meet the same one.
+    """
+    rows, hooks = sets.select(F.explode("slices").alias("slice"), "node", "needed"), []
+    for _ in range(2):
+        rows = rows.repartition("slice").sortWithinPartitions("slice", "node")
+        shared = stored(rows.mapInArrow(_shared_slices, "slice long, node long, needed long, lead long, both_need long"))
+        near = shared.filter("node != lead").groupBy("lead", "node").agg(F.count("*").alias("n"), F.min("both_need").alias("needed"))
+        groups = components(near.filter("n >= needed").select("lead", "node"))
+        hooks.append(groups.filter("node != component"))
+        rows = shared.join(groups.select(F.col("node").alias("member"), "component"), F.col("node") == F.col("member"), "left")
+        rows = rows.groupBy("slice", F.coalesce("component", "node").alias("node")).agg(F.min("needed").alias("needed"))
+    rows = rows.repartition("slice").sortWithinPartitions("slice", "node")
+    met = rows.mapInArrow(_meetings, "u long, v long, n long, needed long").groupBy("u", "v")
+    met = met.agg(F.sum("n").alias("n"), F.min("needed").alias("needed")).filter("n >= needed")
+    return components(met.select("u", "v").union(hooks[0]).union(hooks[1]))
+
+
+def _likely(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose id is in ``ids``, and few others, found without moving a text.
+
+    The ids' hashes are marked in a bitmap of 8 MB, however many there are.
+    """
+    slot = lambda name: F.pmod(F.xxhash64(name), F.lit(1 << 26))
+    marks = ids.groupBy(F.shiftright(slot("first_id"), 15).alias("page")).agg(F.bitmap_construct_agg(slot("first_id") % (1 << 15)).alias("marks"))
+    rows = texts.withColumn("at", slot("doc_id")).join(F.broadcast(marks), F.shiftright("at", 15) == F.col("page"))
+    byte = "cast(conv(hex(substring(marks, cast(at % 32768 div 8 as int) + 1, 1)), 16, 10) as int)"
+    return rows.filter(f"shiftright({byte}, cast(at % 8 as int)) & 1 = 1").select("doc_id", "text")
+
+
 def _met(slices: np.ndarray, nodes: np.ndarray, needed: np.ndarray) -> pa.RecordBatch:
     """Pairs of sets with the number of slices they share and the number they need to link.
 
@@ -260,22 +317,19 @@ def jaccard_components(
     """
     texts = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     sets = stored(_sliced(texts, width, share))
-    slices = sets.select(F.explode("slices").alias("slice"), "node", "needed").repartition("slice").sortWithinPartitions("slice", "node")
-    met = slices.mapInArrow(_meetings, "u long, v long, n long, needed long").groupBy("u", "v")
-    met = met.agg(F.sum("n").alias("n"), F.min("needed").alias("needed")).filter("n >= needed")
-    candidates = components(met.select("u", "v"))
+    candidates = _candidates(sets)
     first = sets.groupBy("node").agg(F.min("doc_id").alias("first_id"))
     members = stored(candidates.join(first, "node").select("node", F.col("component").alias("cluster"), "first_id"))
     compared = each_tile("cluster", _compared(width, share))
 
-    def in_tiles(dealt: DataFrame) -> DataFrame:
-        return gathered(dealt.join(texts, F.col("doc_id") == F.col("first_id")).drop("doc_id", "first_id"), "cluster")
+    def in_tiles(dealt: DataFrame, ids: DataFrame) -> DataFrame:
+        return gathered(dealt.join(_likely(texts, ids), F.col("doc_id") == F.col("first_id")).drop("doc_id", "first_id"), "cluster")
 
-    links = stored(in_tiles(_blocks(members)).mapInArrow(compared, "u long, v long"))
+    links = stored(in_tiles(_blocks(members), members).mapInArrow(compared, "u long, v long"))
     joined = components(links)
     apart = stored(_apart(members, joined))
     if not apart.isEmpty():
-        more = stored(in_tiles(apart).mapInArrow(compared, "u long, v long"))
+        more = stored(in_tiles(apart, apart).mapInArrow(compared, "u long, v long"))
         joined = components(links.union(more))
     joined = joined.withColumnRenamed("node", "member")
     grouped = sets.join(joined, F.col("node") == F.col("member"), "left").select(

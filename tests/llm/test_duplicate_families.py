@@ -61,3 +61,21 @@ def test_long_words_that_fool_polynomial_hashes_differ():
         (_, found), = WordHasher(lower=lower).batches(pa.array([" ".join(words), words[0].upper()]))
         assert found.hashes[0] != found.hashes[1]
         assert (found.hashes[0] == found.hashes[2]) == lower
+
+
+def test_sets_of_a_slice_are_counted_against_its_first_only():
+    # Slice, node and needed slices; slices and repeated nodes go on in the next batch.
+    rows = [(1, 3, 1), (2, 4, 2), (2, 4, 2), (2, 5, 1), (2, 5, 1), (2, 6, 3), (3, 4, 2), (3, 4, 2), (3, 9, 1), (4, 1, 1)]
+    expected = [(2, 4, 2, 4, 2), (2, 5, 1, 4, 2), (2, 6, 3, 4, 3), (3, 4, 2, 4, 2), (3, 9, 1, 4, 2)]
+    for size in range(1, len(rows) + 1):
+        parts = [rows[at : at + size] for at in range(0, len(rows), size)]
+        batches = [pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*part)], names=["slice", "node", "needed"]) for part in parts]
+        found = [tuple(row.values()) for batch in jaccard._shared_slices(batches) for row in batch.to_pylist()]
+        assert sorted(found) == expected
+
+
+def test_texts_are_chosen_by_the_marks_of_their_ids(spark):
+    texts = spark.range(-1000, 1000).selectExpr("id as doc_id", "'words' as text")
+    ids = spark.range(-1000, 1000, 10).selectExpr("id as first_id")
+    found = [row["doc_id"] for row in jaccard._likely(texts, ids).collect()]
+    assert set(range(-1000, 1000, 10)) <= set(found) and len(found) < 210
