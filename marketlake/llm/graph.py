@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.steps import stored
 
+_AT_ONCE = 500_000  # links that a task reduces together
+
 
 def forest(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The links of one task reduced to (node, smallest node it reaches), without the roots."""
@@ -39,13 +41,19 @@ def _contracted(batches):
         left.append(batch.column(0).to_numpy())
         right.append(batch.column(1).to_numpy())
         held += batch.num_rows
-        if held > 500_000:
+        if held > _AT_ONCE:
             yield flush()
             left, right, held = [], [], 0
     if held:
         yield flush()
 
 
+def _with_roots(edges: DataFrame) -> DataFrame:
+    """Every node of stars with its centre, the centre itself included."""
+    roots = edges.select(F.col("v").alias("u"), "v").distinct()
+    return edges.union(roots).select(F.col("u").alias("node"), F.col("v").alias("component"))
+
+
 def components(rows: DataFrame, links=iter) -> DataFrame:
     """Per linked node the smallest node reachable: columns ``node`` and ``component``.
 
@@ -53,11 +61,15 @@ def components(rows: DataFrame, links=iter) -> DataFrame:
     links already. Each partition first reduces its links to a forest, in the same pass; then every
     node's neighbours are hung on the smallest of them, alternately above and below the node, until
     all trees are stars. Each round is a few grouped minima and joins, so no task ever holds a
-    component. Nodes without links are absent from the result.
+    component. Links that are few enough for one forest need no such rounds. Nodes without links are
+    absent from the result.
     """
     u, v = F.col("u"), F.col("v")
     edges = stored(rows.mapInArrow(lambda batches: _contracted(links(batches)), "u long, v long").distinct())
     state = None
+    if edges.count() <= _AT_ONCE:
+        edges = stored(edges.coalesce(1).mapInArrow(_contracted, "u long, v long"))
+        return _with_roots(edges)
     while True:
         both = edges.union(edges.select(v, u))
         least = both.groupBy("u").agg(F.least(u, F.min("v")).alias("low"))
@@ -72,8 +84,7 @@ def components(rows: DataFrame, links=iter) -> DataFrame:
         )
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == state:
-            roots = edges.select(v.alias("u"), "v").distinct()
-            return edges.union(roots).select(u.alias("node"), v.alias("component"))
+            return _with_roots(edges)
         state = now
 
 

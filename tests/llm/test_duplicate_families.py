@@ -7,7 +7,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from marketlake.llm import jaccard
+from marketlake.llm import graph, jaccard
 from marketlake.llm.words import WordHasher
 
 
@@ -79,3 +79,15 @@ def test_texts_are_chosen_by_the_marks_of_their_ids(spark):
     ids = spark.range(-1000, 1000, 10).selectExpr("id as first_id")
     found = [row["doc_id"] for row in jaccard._likely(texts, ids).collect()]
     assert set(range(-1000, 1000, 10)) <= set(found) and len(found) < 210
+
+
+def test_few_links_are_joined_without_rounds(spark, monkeypatch):
+    kept, stored = [], graph.stored
+    monkeypatch.setattr(graph, "stored", lambda df: kept.append(df) or stored(df))
+    chain = spark.range(300).selectExpr("id as u", "id + 1 as v").repartition(8)
+    expected = {(node, 0) for node in range(301)}
+    assert {tuple(row) for row in graph.components(chain).collect()} == expected
+    assert len(kept) == 2
+    monkeypatch.setattr(graph, "_AT_ONCE", 10)
+    assert {tuple(row) for row in graph.components(chain).collect()} == expected
+    assert len(kept) > 4
