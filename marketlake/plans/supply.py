@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.expressions import round_double
 from marketlake.operators.geo import Box, great_circle_km, zip_centroids
 from marketlake.plans.silver import DELIVERED
+from marketlake.sources.store import shared_folder
 
 _AT_ONCE = 1 << 20  # distances held in memory
 
@@ -75,6 +76,8 @@ def nearest_seller_distance(
     demand = placed.join(delivered, "order_id").groupBy("customer_state", category, "lat", "lng").agg(
         F.sum("n").alias("items"), F.sum(F.col("n") * way).alias("km")
     )
+    shared_folder(demand.sparkSession)
+    demand = demand.checkpoint(eager=True)  # read for its places and for its items
     nearest = nearest_places(demand, placed.select(category, F.col("s_lat").alias("lat"), F.col("s_lng").alias("lng")), category)
     shortest = great_circle_km(F.col("near_lat"), F.col("near_lng"), F.col("lat"), F.col("lng"))
     return (
