@@ -195,3 +195,12 @@ def test_refresh_layers_is_repeatable(spark, tiny):
     assert first["silver_orders_enriched"] == sources.shop_orders.count()
     mart = store.read("gold", "gold_business_overview")
     assert mart.count() == first["gold_business_overview"]
+
+
+def test_payments_are_kept_by_the_month_of_their_order(spark, tmp_path):
+    orders = spark.sql("SELECT * FROM VALUES ('a', timestamp'2021-03-31 23:59:59'), ('a', timestamp'2021-03-31 23:59:59'), "
+                       "('b', timestamp'2021-04-01 00:00:00') AS t(order_id, order_purchase_timestamp)")
+    payments = spark.sql("SELECT * FROM VALUES ('a', 1), ('a', 1), ('b', 2), ('unknown', 3) AS t(order_id, payment_value)")
+    kept = refresh.payments_by_month(orders, payments, str(tmp_path / "payments"))
+    found = sorted((r["order_id"], r["payment_value"], r[refresh.MONTH_COLUMN]) for r in kept.collect())
+    assert found == [("a", 1, "2021-03"), ("a", 1, "2021-03"), ("b", 2, "2021-04")]
