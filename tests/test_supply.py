@@ -8,6 +8,7 @@ import pytest
 from compare import duckdb_over
 
 from marketlake import jobs
+from marketlake.plans.layers import Layers
 from marketlake.plans.supply import NEAREST_SELLER_DISTANCE_SQL
 
 
@@ -20,3 +21,11 @@ def test_nearest_sellers_equal_comparing_all_places(spark, data_dir, delivery):
     # Means on the edge between two hundredths may fall to either side, as sums differ in their last bits.
     assert all(km == pytest.approx(expected[key], abs=0.0101) for key, km in found.items())
     assert all(nearest <= way for way, nearest in found.values())
+
+
+def test_items_are_looked_up_without_broadcasting_repeated_tables(spark, tiny):
+    plan = Layers(spark, tiny).details._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join [" in line]
+    assert any("SortMergeJoin [product_id" in join and "_piece" in join for join in joins)
+    assert any("BroadcastHashJoin [seller_id" in join for join in joins)
+    assert not any("Broadcast" in join and "_piece" in join for join in joins)
