@@ -231,3 +231,11 @@ def test_repeated_lookup_is_not_broadcast(spark):
     assert "BroadcastHashJoin" in plan and "sequence" not in plan
     assert sorted(sent.collect(), key=str) == sorted(spread.collect(), key=str)
     assert has_few_rows(lookup, 5) and not has_few_rows(lookup, 4)
+
+
+def test_lookup_is_reduced_before_it_is_repeated(spark):
+    table = spark.range(100).selectExpr("id % 7 as seller", "id as order_id")
+    lookup = spark.range(50).selectExpr("id % 5 as seller", "cast(id as string) as state")
+    spread = join_lookup(table, lookup, "seller", "state", "order_id", pieces=8)
+    repeated = spread._jdf.queryExecution().optimizedPlan().toString().split("Generate")[1]
+    assert "Aggregate" in repeated
