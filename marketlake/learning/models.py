@@ -5,6 +5,9 @@ location, dates), assembled by a Spark ML pipeline and fed to gradient-boosted t
 train and score distributed over the cluster. Orders purchased before the cut-off date train the
 model; later orders are scored, so every evaluation is on held-out, later data.
 
+Every model passes over its training rows many times, so features and examples are stored before they are
+used again.
+
 Purchase-time features use only what is known when the order is placed: who buys, from whom,
 what, at which price and freight, when, and the promised date. Delivery facts are added only for
 the review model, which predicts something that happens after delivery.
@@ -21,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.expressions import day_span
+from marketlake.llm.steps import stored
 from marketlake.operators.geo import great_circle_km, zip_centroids
 from marketlake.plans.silver import DELIVERED, silver_reviews_aggregated
 
@@ -222,6 +226,7 @@ def with_delivery_history(features: DataFrame, orders: DataFrame) -> DataFrame:
     """Adds the mean delivery days of the order's seller-to-customer state lane and of its
     customer state, learned from delivered orders purchased before the cut-off only, and the
     slack between the promised days and the lane's usual time."""
+    features = stored(features)
     days = day_span(F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date"))
     history = (
         orders.filter(
@@ -232,13 +237,20 @@ def with_delivery_history(features: DataFrame, orders: DataFrame) -> DataFrame:
         .filter(F.col("days").isNotNull())
         .join(features.select("order_id", "customer_state", "seller_state"), "order_id")
     )
-    lanes = history.groupBy("customer_state", "seller_state").agg(
-        F.avg("days").alias("lane_days"), F.count(F.lit(1)).alias("lane_orders")
+    # One row per pair of states, so the lookups are small and no order moves to find its lane.
+    sums = stored(
+        history.groupBy("customer_state", "seller_state").agg(
+            F.sum("days").alias("days"), F.count(F.lit(1)).alias("lane_orders")
+        )
+    )
+    lanes = sums.select(
+        "customer_state", "seller_state", (F.col("days") / F.col("lane_orders")).alias("lane_days"), "lane_orders"
     )
-    states = history.groupBy("customer_state").agg(F.avg("days").alias("state_days"))
-    overall = history.agg(F.avg("days")).scalar()
-    enriched = features.join(lanes, ["customer_state", "seller_state"], "left").join(
-        states, "customer_state", "left"
+    mean_days = F.sum("days") / F.sum("lane_orders")
+    states = sums.groupBy("customer_state").agg(mean_days.alias("state_days"))
+    overall = sums.agg(mean_days).scalar()
+    enriched = features.join(F.broadcast(lanes), ["customer_state", "seller_state"], "left").join(
+        F.broadcast(states), "customer_state", "left"
     )
     state_days = F.coalesce(F.col("state_days"), overall)
     # Lanes seen fewer than 20 times fall back to their customer state's mean.
@@ -248,9 +260,11 @@ def with_delivery_history(features: DataFrame, orders: DataFrame) -> DataFrame:
     ).withColumn("slack_days", F.col("promised_days") - F.col("lane_days")).drop("lane_orders")
 
 
-def _split(features: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _split(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Orders to learn from and orders to score; stored."""
+    examples = stored(examples)
     before = F.col("order_purchase_timestamp") < F.to_timestamp(F.lit(CUTOFF))
-    return features.filter(before), features.filter(~before)
+    return examples.filter(before), examples.filter(~before)
 
 
 def _classifier(seed: int) -> GBTClassifier:

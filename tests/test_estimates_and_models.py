@@ -13,6 +13,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from marketlake import jobs
+from marketlake.learning import models
 from marketlake.operators.geo import weighted_kmeans
 from marketlake.plans import analytics
 from marketlake.sources.readers import SourceFolder
@@ -178,3 +179,19 @@ def test_prediction_jobs_meet_their_quality_bars(spark, small):
     reviews = SourceFolder(spark, small).order_reviews
     low = reviews.groupBy("order_id").agg((F.avg("review_score") <= 2).cast("double").alias("label"))
     assert _auc(jobs.review_score_low_model(spark, small).join(low, "order_id"), "p_low") >= 0.68
+
+
+def test_delivery_history_is_learned_from_stored_features(spark):
+    # Lanes a-b with 20 orders of 4 days, a-c with 10 of 10 days: the second falls back to the state's mean.
+    rows = [(f"o{i}", "a", "b" if i < 20 else "c", 9.0) for i in range(30)] + [("new", "z", "b", 9.0)]
+    features = spark.createDataFrame(rows, "order_id string, customer_state string, seller_state string, promised_days double")
+    orders = features.select(
+        "order_id",
+        F.lit("delivered").alias("order_status"),
+        F.to_timestamp(F.when(F.col("order_id") == "new", "2023-08-01").otherwise("2023-01-01")).alias("order_purchase_timestamp"),
+        F.to_timestamp(F.when(F.col("seller_state") == "b", "2023-01-05").otherwise("2023-01-11")).alias("order_delivered_customer_date"),
+    )
+    learned = models.with_delivery_history(features, orders)
+    assert learned.inputFiles()
+    found = {tuple(row) for row in learned.select("customer_state", "seller_state", "lane_days", "state_days", "slack_days").collect()}
+    assert found == {("a", "b", 4.0, 6.0, 5.0), ("a", "c", 6.0, 6.0, 3.0), ("z", "b", 6.0, 6.0, 3.0)}
