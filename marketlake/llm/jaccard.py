@@ -4,7 +4,8 @@ Two texts that link differ in few n-grams. Cut the space of n-gram hashes into m
 differ in, and some slices must be equal in both; so texts of one size band that have that many equal
 slices are candidates, and no linked pair is missed. To find them, the sets of a slice are first counted against
 its first set only, which joins nearly all copies of a text; then what these groups have in common is counted pair by
-pair. So the pairs grow with the number of different texts, not with the square of a text's copies. Candidates are compared in tiles ordered by size: first each block
+pair in slices that few of them have. Groups that could link by common slices alone are joined without counting. So the
+pairs grow with the number of texts, however many share a slice. Candidates are compared in tiles ordered by size: first each block
 of a family of candidates with a few visitors that go to all its blocks, then, only in families that are
 not yet one group, what belongs to different groups. In a tile each
 set has a hashed bitmap: a bit that only one side has stands for an n-gram that only it has, so bit
@@ -25,7 +26,7 @@ from marketlake.llm.words import WordHasher, mix, windows
 
 _BLOCK_ROWS = 1024
 _VISITORS = 32
-_CROWD = 128
+_CROWD = 8
 _BAND = 1.3
 
 
@@ -178,10 +179,28 @@ def _candidates(sets: DataFrame) -> DataFrame:
         hooks.append(groups.filter("node != component"))
         rows = shared.join(groups.select(F.col("node").alias("member"), "component"), F.col("node") == F.col("member"), "left")
         rows = rows.groupBy("slice", F.coalesce("component", "node").alias("node")).agg(F.min("needed").alias("needed"))
-    rows = rows.repartition("slice").sortWithinPartitions("slice", "node")
-    met = rows.mapInArrow(_meetings, "u long, v long, n long, needed long").groupBy("u", "v")
-    met = met.agg(F.sum("n").alias("n"), F.min("needed").alias("needed")).filter("n >= needed")
-    return components(met.select("u", "v").union(hooks[0]).union(hooks[1]))
+    return components(_met(stored(rows)).union(hooks[0]).union(hooks[1]))
+
+
+def _met(rows: DataFrame) -> DataFrame:
+    """Links ``u`` and ``v`` that connect all nodes that may have as many slices in common as they need.
+
+    Only slices that few nodes have are counted pair by pair; of the common ones, a pair shares at most as many as
+    either node has. A pair that shares only common slices needs that many of them, so the nodes that have enough
+    are hung on one node per slice. Both give a few links per row, however many nodes have a slice.
+    """
+    sizes = rows.groupBy(F.col("slice").alias("of")).agg(F.count("*").alias("nodes")).filter("nodes > 1")
+    sized = stored(rows.join(sizes, F.col("slice") == F.col("of")).drop("of"))
+    common = sized.groupBy(F.col("node").alias("member")).agg(F.count_if(F.col("nodes") > _CROWD).alias("common"), F.min("needed").alias("least"))
+    known = stored(sized.join(common, F.col("node") == F.col("member")).drop("member"))
+    rare = known.filter(F.col("nodes") <= _CROWD)
+    ends = [rare.select("slice", F.col("node").alias(n), F.col("least").alias(f"{n}_least"), F.col("common").alias(f"{n}_common")) for n in "uv"]
+    pairs = ends[0].join(ends[1], "slice").filter("u < v").groupBy("u", "v")
+    pairs = pairs.agg(F.count("*").alias("n"), F.min(F.greatest("u_least", "v_least")).alias("needed"), F.min(F.least("u_common", "v_common")).alias("common"))
+    able = known.filter((F.col("nodes") > _CROWD) & (F.col("common") >= F.col("least")))
+    heads = able.groupBy(F.col("slice").alias("of")).agg(F.min("node").alias("u"))
+    hung = able.join(heads, F.col("slice") == F.col("of")).select("u", F.col("node").alias("v")).filter("u != v")
+    return pairs.filter("n + common >= needed").select("u", "v").union(hung)
 
 
 def _likely(texts: DataFrame, ids: DataFrame) -> DataFrame:
@@ -196,57 +215,6 @@ def _likely(texts: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.filter(f"shiftright({byte}, cast(at % 8 as int)) & 1 = 1").select("doc_id", "text")
 
 
-def _met(slices: np.ndarray, nodes: np.ndarray, needed: np.ndarray) -> pa.RecordBatch:
-    """Pairs of sets with the number of slices they share and the number they need to link.
-
-    Sets of a slice that more than ``_CROWD`` have are only linked in a row and need nothing more.
-    """
-    starts = np.flatnonzero(np.concatenate([[True], slices[1:] != slices[:-1]]))
-    sizes = np.diff(starts, append=len(slices))
-    size = np.repeat(sizes, sizes)
-    kept = size > 1
-    slices, nodes, needed, size = slices[kept], nodes[kept], needed[kept], size[kept]
-    found = [np.zeros((4, 0), np.int64)]
-    for k in range(1, _CROWD):
-        at = np.flatnonzero(slices[k:] == slices[:-k])
-        at = at[(size[at] <= _CROWD) | (k == 1)]
-        if not len(at):
-            break
-        need = np.where(size[at] <= _CROWD, np.maximum(needed[at], needed[at + k]), 0)
-        found.append(np.stack([nodes[at], nodes[at + k], np.ones(len(at), np.int64), need]))
-    u, v, n, need = np.concatenate(found, axis=1)
-    order = np.lexsort([v, u])
-    u, v, n, need = (x[order] for x in (u, v, n, need))
-    first = np.flatnonzero(np.concatenate([[True], (u[1:] != u[:-1]) | (v[1:] != v[:-1])])) if len(u) else order
-    counts = np.add.reduceat(n, first) if len(u) else n
-    least = np.minimum.reduceat(need, first) if len(u) else need
-    columns = [u[first], v[first], counts, least]
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["u", "v", "n", "needed"])
-
-
-def _meetings(batches):
-    """Pairs of sets that have slices in common, from rows sorted by slice and node."""
-    held, count = [], 0
-    before = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        rows = np.stack([column.to_numpy() for column in batch.columns])
-        new = np.concatenate([[before != rows[:2, 0].tolist()], (rows[:2, 1:] != rows[:2, :-1]).any(axis=0)])
-        before = rows[:2, -1].tolist()
-        held.append(rows[:, new])  # equal texts are one set
-        count += held[-1].shape[1]
-        if count > 1_000_000:
-            rows = np.concatenate(held, axis=1)
-            last = int(np.searchsorted(rows[0], rows[0, -1]))  # its slice may go on
-            whole = last if len(rows[0]) - last <= _CROWD else len(rows[0])
-            yield _met(*rows[:, :whole])
-            held = [rows[:, min(whole, len(rows[0]) - _CROWD - 1) if whole > last else last :]]
-            count = held[0].shape[1]
-    if count:
-        yield _met(*np.concatenate(held, axis=1))
-
-
 def _blocks(members: DataFrame) -> DataFrame:
     """Families of candidates cut into blocks; about 32 rows of the first block visit all others too."""
     counted = members.groupBy(F.col("cluster").alias("of")).agg(F.count("*").alias("n")).filter("n > 1")

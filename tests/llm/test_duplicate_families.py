@@ -6,6 +6,7 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from marketlake.llm import graph, jaccard
 from marketlake.llm.words import WordHasher
@@ -74,6 +75,18 @@ def test_sets_of_a_slice_are_counted_against_its_first_only():
         assert sorted(found) == expected
 
 
+def test_texts_with_common_slices_are_linked_without_pairing_them_all(spark):
+    slices = spark.range(3).crossJoin(spark.range(1, 301).withColumnRenamed("id", "node"))
+    own = spark.range(10, 160).selectExpr("id", "explode(array(2 * id - 19, 2 * id - 18)) as node")  # one slice per two nodes
+    rows = slices.union(own).selectExpr("id as slice", "node")
+    joined = jaccard._met(rows.withColumn("needed", F.lit(3)))
+    assert joined.count() <= rows.count()
+    assert {tuple(row) for row in graph.components(joined).collect()} == {(node, 1) for node in range(1, 301)}
+    pairs = jaccard._met(rows.withColumn("needed", F.lit(4)))
+    assert {tuple(row) for row in pairs.collect()} == {(node, node + 1) for node in range(1, 301, 2)}
+    assert jaccard._met(rows.withColumn("needed", F.lit(5))).isEmpty()
+
+
 def test_texts_are_chosen_by_the_marks_of_their_ids(spark):
     texts = spark.range(-1000, 1000).selectExpr("id as doc_id", "'words' as text")
     ids = spark.range(-1000, 1000, 10).selectExpr("id as first_id")
