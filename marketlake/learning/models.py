@@ -6,7 +6,7 @@ train and score distributed over the cluster. Orders purchased before the cut-of
 model; later orders are scored, so every evaluation is on held-out, later data.
 
 Every model passes over its training rows many times, so features and examples are stored before they are
-used again.
+used again, and are dealt evenly to tasks whatever state or seller they belong to.
 
 Purchase-time features use only what is known when the order is placed: who buys, from whom,
 what, at which price and freight, when, and the promised date. Delivery facts are added only for
@@ -29,6 +29,7 @@ from marketlake.operators.geo import great_circle_km, zip_centroids
 from marketlake.plans.silver import DELIVERED, silver_reviews_aggregated
 
 CUTOFF = "2023-07-01 00:00:00"
+_TASK_ROWS = 100_000
 CATEGORICAL = ["customer_state", "seller_state", "category"]
 NUMERIC = [
     "items",
@@ -261,10 +262,12 @@ def with_delivery_history(features: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def _split(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Orders to learn from and orders to score; stored."""
+    """Orders to learn from and orders to score, stored; no task learns from more than about ``_TASK_ROWS``."""
     examples = stored(examples)
     before = F.col("order_purchase_timestamp") < F.to_timestamp(F.lit(CUTOFF))
-    return examples.filter(before), examples.filter(~before)
+    train, test = examples.filter(before), examples.filter(~before)
+    parts = train.count() // _TASK_ROWS + 1
+    return train.repartition(parts) if parts > train.rdd.getNumPartitions() else train, test
 
 
 def _classifier(seed: int) -> GBTClassifier:

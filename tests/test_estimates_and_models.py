@@ -195,3 +195,11 @@ def test_delivery_history_is_learned_from_stored_features(spark):
     assert learned.inputFiles()
     found = {tuple(row) for row in learned.select("customer_state", "seller_state", "lane_days", "state_days", "slack_days").collect()}
     assert found == {("a", "b", 4.0, 6.0, 5.0), ("a", "c", 6.0, 6.0, 3.0), ("z", "b", 6.0, 6.0, 3.0)}
+
+
+def test_no_task_learns_from_more_orders_than_the_others(spark, monkeypatch):
+    monkeypatch.setattr(models, "_TASK_ROWS", 50)
+    examples = spark.range(1000).select("id", F.to_timestamp(F.lit("2023-01-01")).alias("order_purchase_timestamp")).coalesce(1)
+    train, test = models._split(examples)
+    assert max(row["count"] for row in train.groupBy(F.spark_partition_id()).count().collect()) <= 60
+    assert train.count() == 1000 and test.isEmpty()
