@@ -204,3 +204,22 @@ def test_payments_are_kept_by_the_month_of_their_order(spark, tmp_path):
     kept = refresh.payments_by_month(orders, payments, str(tmp_path / "payments"))
     found = sorted((r["order_id"], r["payment_value"], r[refresh.MONTH_COLUMN]) for r in kept.collect())
     assert found == [("a", 1, "2021-03"), ("a", 1, "2021-03"), ("b", 2, "2021-04")]
+
+
+def test_marts_do_not_move_the_silver_tables_again_for_each_step_by_order(spark):
+    ids = spark.range(100).select(F.col("id").cast("string").alias("order_id"))
+    tables = {
+        name: ids.select(*["order_id" if c == "order_id" else F.lit(None).cast("int").alias(c) for c in columns])
+        for name, columns in refresh.MART_COLUMNS.items()
+    }
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with refresh.dealt_by_order(tables) as dealt:
+            items = dealt["silver_order_items_details"].groupBy("order_id", "seller_id").count()
+            joined = items.join(dealt["silver_orders_enriched"], "order_id")
+            assert joined.count() == 100
+            assert joined.rdd.toDebugString().decode().count("ShuffledRowRDD") == 2  # each table once
+        assert not dealt["silver_orders_enriched"].is_cached
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
