@@ -15,6 +15,8 @@ the review model, which predicts something that happens after delivery.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -30,6 +32,7 @@ from marketlake.plans.silver import DELIVERED, silver_reviews_aggregated
 
 CUTOFF = "2023-07-01 00:00:00"
 _TASK_ROWS = 100_000
+_TASK_VALUES = 8_000_000
 CATEGORICAL = ["customer_state", "seller_state", "category"]
 NUMERIC = [
     "items",
@@ -261,13 +264,18 @@ def with_delivery_history(features: DataFrame, orders: DataFrame) -> DataFrame:
     ).withColumn("slack_days", F.col("promised_days") - F.col("lane_days")).drop("lane_orders")
 
 
-def _split(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Orders to learn from and orders to score, stored; no task learns from more than about ``_TASK_ROWS``."""
+def _split(examples: DataFrame, one_hot: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Orders to learn from and orders to score, stored; no task learns from more than about ``_TASK_ROWS``.
+
+    Each value of the columns ``one_hot`` becomes a feature that every order carries, so the more values there are,
+    the fewer orders a task gets.
+    """
     examples = stored(examples)
     before = F.col("order_purchase_timestamp") < F.to_timestamp(F.lit(CUTOFF))
     train, test = examples.filter(before), examples.filter(~before)
-    parts = train.count() // _TASK_ROWS + 1
-    return train.repartition(parts) if parts > train.rdd.getNumPartitions() else train, test
+    orders, *values = train.agg(F.count(F.lit(1)), *[F.count_distinct(c) for c in one_hot]).first()
+    parts = max(orders // _TASK_ROWS, orders * sum(values) // _TASK_VALUES) + 1
+    return train.repartition(max(parts, train.rdd.getNumPartitions())) if parts > 1 else train, test
 
 
 def _classifier(seed: int) -> GBTClassifier:
@@ -304,7 +312,7 @@ def delivery_days_model(features: DataFrame, orders: DataFrame, seed: int = 7) -
     labels = orders.filter((F.col("order_status") == DELIVERED) & days.isNotNull()).select(
         "order_id", days.cast("double").alias("label")
     )
-    train, test = _split(with_delivery_history(features, orders).join(labels, "order_id"))
+    train, test = _split(with_delivery_history(features, orders).join(labels, "order_id"), CATEGORICAL)
     regressor = GBTRegressor(
         labelCol="label", featuresCol="features", maxIter=30, maxDepth=4, stepSize=0.15,
         lossType="absolute", seed=seed,
@@ -324,6 +332,6 @@ def review_score_low_model(
         .join(delivery_features(orders, payments), "order_id")
         .join(labels, "order_id")
     )
-    train, test = _split(full)
+    train, test = _split(full, CATEGORICAL)
     model = _pipeline(_classifier(seed), NUMERIC + DELIVERY_NUMERIC).fit(train)
     return model.transform(test).select("order_id", _probability().alias("p_low"))

@@ -203,3 +203,13 @@ def test_no_task_learns_from_more_orders_than_the_others(spark, monkeypatch):
     train, test = models._split(examples)
     assert max(row["count"] for row in train.groupBy(F.spark_partition_id()).count().collect()) <= 60
     assert train.count() == 1000 and test.isEmpty()
+
+
+def test_tasks_learn_from_fewer_orders_the_more_features_those_have(spark, monkeypatch):
+    monkeypatch.setattr(models, "_TASK_VALUES", 1000)
+    examples = spark.range(1000).select(
+        (F.col("id") % 20).alias("category"), F.to_timestamp(F.lit("2023-01-01")).alias("order_purchase_timestamp")
+    ).coalesce(1)
+    train, _ = models._split(examples, ["category"])
+    assert max(row["count"] for row in train.groupBy(F.spark_partition_id()).count().collect()) <= 60
+    assert train.count() == 1000
