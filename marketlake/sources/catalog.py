@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.sources.readers import require_columns
 from marketlake.sources.schemas import SOURCE_SCHEMAS
+from marketlake.sources.store import write_table
 
 RAW = "source"
 
@@ -77,7 +78,7 @@ class CatalogStore:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
         root = self.spark.catalog.getDatabase(schema).locationUri
         version = Version(schema, name, os.path.join(root, "versions", name, uuid.uuid4().hex))
-        df.write.parquet(version.path)
+        write_table(df, version.path)
         return version
 
     def staged(self, version: Version) -> DataFrame:

@@ -19,8 +19,10 @@ from marketlake.operators.percentiles import lower_percentiles
 from marketlake.operators.ranking import (
     PART,
     distributed_ntile,
+    frequent_values,
     first_per_group,
     pinned_ranges,
+    sequence_small_groups,
     sequence_within,
     tile_of,
     top_k_per_group,
@@ -79,6 +81,19 @@ def test_sequence_within_matches_row_number(skewed):
     )
 
 
+@pytest.mark.parametrize("large", [[], ["hot"], [None], ["hot", "k1", None]])
+def test_small_groups_are_numbered_like_row_number(skewed, large):
+    expected = skewed.withColumn("seq", F.row_number().over(Window.partitionBy("key").orderBy("v", "id")))
+    got = sequence_small_groups(skewed, "key", ["v", "id"], "seq", large)
+    assert sorted(map(tuple, got.select("id", "seq").collect())) == sorted(map(tuple, expected.select("id", "seq").collect()))
+
+
+def test_frequent_values_name_large_groups_and_null(spark, skewed):
+    assert frequent_values(skewed, "key", 100) == ["hot"]
+    assert frequent_values(skewed, "key", 5).count(None) == 0 and frequent_values(skewed, "key", 4)[-1] is None
+    assert frequent_values(skewed.limit(0), "key", 1) == []
+
+
 def test_global_sequence_matches_row_number(skewed):
     expected = skewed.withColumn("seq", F.row_number().over(Window.orderBy("v", "id")))
     got = sequence_within(skewed, [], ["v", "id"], "seq", num_partitions=5)

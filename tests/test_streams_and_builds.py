@@ -223,3 +223,32 @@ def test_marts_do_not_move_the_silver_tables_again_for_each_step_by_order(spark)
         assert not dealt["silver_orders_enriched"].is_cached
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+
+
+def test_stored_ids_take_little_more_than_their_information(spark, tmp_path):
+    ids = spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("order_id")).coalesce(1)
+    TableStore(spark, str(tmp_path)).write(ids, "silver", "ids")
+    size = sum(f.stat().st_size for f in (tmp_path / "silver" / "ids").glob("*.parquet"))
+    assert size < 24 * 20_000  # 16 bytes each, written as 32 hex digits
+
+
+def test_numbering_orders_moves_each_order_once(spark, tiny):
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    s = SourceFolder(spark, tiny)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        located = silver.customer_order_regions(s.customers, s.shop_orders, s.state_regions)
+        numbered = silver.silver_customer_orders_sequenced(s.customers, s.shop_orders, s.state_regions)
+        moves = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") for df in (located, numbered)]
+        assert moves[0] > 0 and moves[1] == moves[0] + 1
+        assert "Scan ExistingRDD" not in numbered._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+
+
+def test_bulk_buyers_are_found_by_person_and_by_customer_id(spark):
+    customers = spark.createDataFrame(
+        [(f"c{i}", "company" if i < 30 else f"p{i}") for i in range(60)], "customer_id string, customer_unique_id string"
+    )
+    orders = spark.createDataFrame([("c40" if i < 30 else f"c{i}",) for i in range(60)], "customer_id string")
+    assert sorted(silver.bulk_buyers(customers, orders, least=20)) == ["company", "p40"]
